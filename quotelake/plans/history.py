@@ -14,6 +14,70 @@ from quotelake.sources import catalog, raw
 
 COLUMNS = list(stock.REPORT_COLUMNS)
 
+# Reference SQL (DuckDB, tables as views) for the jobs of this module.
+_REPORT = ", ".join(stock.REPORT_COLUMNS)
+
+RAW_COLUMNS_SQL = f"SELECT {_REPORT} FROM raw_quotes"
+
+DISTINCT_RAW_SQL = f"SELECT {_REPORT} FROM (SELECT DISTINCT * FROM raw_quotes)"
+
+LATEST_PER_KEY_SQL = f"""
+SELECT {_REPORT} FROM raw_quotes
+QUALIFY rank() OVER (PARTITION BY papel ORDER BY process_date DESC NULLS LAST) = 1
+"""
+
+SECTOR_SUMMARY_SQL = f"""
+WITH s AS ({LATEST_PER_KEY_SQL.replace(_REPORT, '*')})
+SELECT setor, count(*) AS rows, count(DISTINCT papel) AS tickers,
+       avg(indicadores_fundamentalistas_pl)::DOUBLE AS avg_pl,
+       avg(indicadores_fundamentalistas_div_yield_perc)::DOUBLE AS avg_div_yield_perc,
+       sum(valor_de_mercado)::BIGINT AS market_value
+FROM s GROUP BY setor
+"""
+
+TOP_DIVIDEND_YIELD_SQL = f"""
+WITH s AS ({LATEST_PER_KEY_SQL}),
+     t AS (SELECT papel, max(indicadores_fundamentalistas_div_yield_perc) AS v FROM s
+           WHERE indicadores_fundamentalistas_div_yield_perc IS NOT NULL GROUP BY papel)
+SELECT (row_number() OVER (ORDER BY v DESC, papel))::INT AS rank, papel, v AS div_yield_perc
+FROM t ORDER BY v DESC, papel LIMIT 10
+"""
+
+TICKER_VERSION_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM raw_quotes),
+     v AS (SELECT papel, process_date, count(*) AS n FROM d GROUP BY papel, process_date),
+     t AS (SELECT papel, count(*) AS rows, min(process_date) AS first_version,
+                  max(process_date) AS last_version FROM raw_quotes GROUP BY papel),
+     x AS (SELECT papel, sum(n)::BIGINT AS distinct_rows, count(process_date) AS versions,
+                  count(*) FILTER (WHERE process_date IS NOT NULL AND n >= 2) AS tied_versions
+           FROM v GROUP BY papel)
+SELECT t.papel, rows, distinct_rows, versions, tied_versions, first_version, last_version
+FROM t JOIN x ON t.papel = x.papel
+"""
+
+PRICE_CHANGE_SERIES_SQL = """
+WITH v AS (SELECT papel, process_date, max(cotacao) AS cotacao FROM raw_quotes
+           WHERE papel IS NOT NULL AND process_date IS NOT NULL AND cotacao IS NOT NULL
+           GROUP BY papel, process_date),
+     l AS (SELECT *, lag(process_date) OVER w AS prev_process_date, lag(cotacao) OVER w AS prev_cotacao
+           FROM v WINDOW w AS (PARTITION BY papel ORDER BY process_date))
+SELECT papel, process_date, cotacao, prev_process_date, prev_cotacao,
+       (cotacao - prev_cotacao)::DECIMAL(11,2) AS change,
+       CASE WHEN prev_cotacao <> 0 THEN 100.0 * (cotacao - prev_cotacao)::DOUBLE / prev_cotacao::DOUBLE END AS change_pct
+FROM l
+"""
+
+DAILY_CLOSE_SQL = """
+WITH r AS (SELECT papel, process_date, cotacao, (process_date AT TIME ZONE 'UTC')::DATE AS day
+           FROM raw_quotes
+           WHERE papel IS NOT NULL AND process_date IS NOT NULL AND cotacao IS NOT NULL),
+     m AS (SELECT papel, day, max(process_date) AS last_version FROM r GROUP BY papel, day)
+SELECT r.papel, r.day, max(cotacao) FILTER (WHERE r.process_date = m.last_version) AS close,
+       min(cotacao) AS low, max(cotacao) AS high, count(DISTINCT r.process_date) AS versions
+FROM r JOIN m ON r.papel = m.papel AND r.day = m.day
+GROUP BY r.papel, r.day
+"""
+
 
 def raw_quotes_path(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/raw_quotes.parquet"
@@ -117,8 +181,8 @@ def sector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("setor").agg(
         F.count(F.lit(1)).alias("rows"),
         F.countDistinct(stock.KEY).alias("tickers"),
-        F.avg("indicadores_fundamentalistas_pl").cast("double").alias("avg_pl"),
-        F.avg("indicadores_fundamentalistas_div_yield_perc").cast("double").alias("avg_div_yield_perc"),
+        F.avg(F.col("indicadores_fundamentalistas_pl").cast("double")).alias("avg_pl"),
+        F.avg(F.col("indicadores_fundamentalistas_div_yield_perc").cast("double")).alias("avg_div_yield_perc"),
         F.sum("valor_de_mercado").cast("bigint").alias("market_value"),
     )
 

@@ -17,6 +17,30 @@ from quotelake.sources import topic
 from quotelake.tables import read_table
 
 
+# Reference SQL (DuckDB, tables as views) for the jobs of this module.
+PAGE_URLS_SQL = """
+SELECT request_id, i::INT AS position, string_split(stocks, ',')[i + 1] AS item,
+       replace(url_template, '{}', string_split(stocks, ',')[i + 1]) AS url
+FROM scrape_requests, range(len(string_split(stocks, ','))) AS r(i)
+"""
+
+FETCH_PAGES_SQL = """
+SELECT request_id, papel, url, attempts::INT AS attempts, http_status, fetched_at,
+       coalesce(http_status = 200, false) AS ok, CASE WHEN http_status = 200 THEN html END AS html
+FROM (SELECT *, count(*) OVER k AS attempts, row_number() OVER (k ORDER BY attempt DESC) AS last
+      FROM fund_pages WINDOW k AS (PARTITION BY request_id, papel))
+WHERE last = 1
+"""
+
+FETCH_FAILURE_REPORT_SQL = f"""
+WITH o AS ({FETCH_PAGES_SQL})
+SELECT papel, count(*) AS requests, count(*) FILTER (WHERE NOT ok) AS failed,
+       count(*) FILTER (WHERE attempts > 1) AS retried, sum(attempts)::BIGINT AS attempts,
+       first(http_status ORDER BY fetched_at DESC) AS last_status
+FROM o GROUP BY papel
+"""
+
+
 @dataclass(frozen=True)
 class PageModel:
     """The extraction of one set of pages, parsed once.

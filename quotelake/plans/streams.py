@@ -9,7 +9,7 @@ from quotelake.operators import upsert
 from quotelake.plans.common import quote_messages, stock_contract
 from quotelake.presets import stock
 from quotelake.session import run_dir, use_utc
-from quotelake.sources import topic
+from quotelake.sources import raw, topic
 from quotelake.streaming.ingest import IngestJob, Zones
 
 NAMESPACE = f"{stock.SOURCE}:{stock.DATASET}"
@@ -36,8 +36,6 @@ def ingest(
     job = IngestJob(contract, Zones(f"{root}/zones"), NAMESPACE, stock.KEY, stock.KEY, policy)
     folder = landed_topic(spark, tables_dir, f"{root}/topic/{stock.TOPIC}")
     if seed_raw is not None:
-        from quotelake.sources import raw
-
         raw.append_raw(seed_raw.select(*contract.names), job.zones.raw, "seed", job.partition_by)
     job.run(spark, folder)
     return job

@@ -75,6 +75,7 @@ class IngestJob:
     presence: bool = False
     version: str = "process_date"
     batch_col: str = "landing_file"
+    files_per_trigger: int = 16
     tag: str = field(default="")
 
     def __post_init__(self) -> None:
@@ -164,15 +165,17 @@ class IngestJob:
         topic_folder: str,
         available_now: bool = True,
         trigger_seconds: int = 2,
-        files_per_trigger: int = 16,
+        files_per_trigger: int | None = None,
     ):
         """Start the stream over a folder topic; with ``available_now`` it stops
         once every landed file is processed and this call waits for that.
 
         Routing is declared once on the stream; each trigger takes up to
-        ``files_per_trigger`` landed files and writes them in one pass.
+        ``files_per_trigger`` landed files (the job's setting by default) and
+        writes them in one pass.
         """
-        stream = self.route(read_topic_stream(spark, topic_folder, files_per_trigger))
+        files = files_per_trigger or self.files_per_trigger
+        stream = self.route(read_topic_stream(spark, topic_folder, files))
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.zones.checkpoint)
         if available_now:
             query = writer.trigger(availableNow=True).start()
