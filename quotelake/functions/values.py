@@ -26,10 +26,10 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = "^-?[0-9]+$"
+NUMBER_TEXT = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
 # yyyy-MM-dd, optionally followed by HH:mm:ss and a fraction of a second.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
+TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?$"
 
 _VARIANT_INTEGERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INTEGRAL_TYPES = (LongType, IntegerType, ShortType, ByteType)
@@ -60,40 +60,47 @@ def timestamp_from_text(s: Column) -> Column:
     return F.when(s.rlike(TIMESTAMP_TEXT), F.try_to_timestamp(s, F.lit(TIMESTAMP_PATTERN)))
 
 
-def from_variant(v: Column, dtype: DataType, kind: Column | None = None) -> Column:
-    """Convert one JSON value to a contract type; null when absent, null or unconvertible.
+_INTEGER_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
+_NUMBER_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'DOUBLE', 'FLOAT')"
+
+
+def variant_sql(v: str, dtype: DataType, kind: str | None = None) -> str:
+    """SQL converting the JSON value ``v`` (a VARIANT expression) to ``dtype``.
 
     bigint takes a JSON integer or a string of an optional '-' and digits,
-    within 64 bits. Decimals take a JSON number or a string holding one,
-    rounded half up from the decimal text. Timestamps take a
-    ``yyyy-MM-dd HH:mm:ss`` string (date only or fractional seconds too) in
-    UTC. Strings take a JSON string only.
+    within 64 bits. Decimals and doubles take a JSON number or a string
+    holding one, decimals rounded half up from the decimal text. Timestamps
+    take a ``yyyy-MM-dd HH:mm:ss`` string (date only or fractional seconds
+    too) that is a real time. Strings take a JSON string only. Absent, null
+    and unconvertible values give null. ``kind`` is the value's
+    ``schema_of_variant`` if already computed.
     """
-    kind = variant_kind(v) if kind is None else kind
-    text = F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
+    kind = kind or f"schema_of_variant({v})"
+    text = f"(CASE WHEN {kind} = 'STRING' THEN try_variant_get({v}, '$', 'string') END)"
+    name = dtype.simpleString()
     if isinstance(dtype, _INTEGRAL_TYPES):
-        name = dtype.simpleString()
-        return F.when(kind.isin(*_VARIANT_INTEGERS), F.try_variant_get(v, "$", name)).when(
-            text.rlike(INTEGER_TEXT), text.try_cast(name)
-        )
-    if isinstance(dtype, DecimalType):
-        name = dtype.simpleString()
-        return F.when(_is_number_kind(kind), v.try_cast(name)).when(
-            text.rlike(NUMBER_TEXT), text.try_cast(name)
+        return (
+            f"CASE WHEN {kind} IN {_INTEGER_KINDS} THEN try_variant_get({v}, '$', '{name}') "
+            f"WHEN {text} RLIKE '{INTEGER_TEXT}' THEN try_cast({text} AS {name}) END"
         )
-    if isinstance(dtype, (DoubleType, FloatType)):
-        name = dtype.simpleString()
-        return F.when(_is_number_kind(kind), v.try_cast(name)).when(
-            text.rlike(NUMBER_TEXT), text.try_cast(name)
+    if isinstance(dtype, (DecimalType, DoubleType, FloatType)):
+        return (
+            f"CASE WHEN {kind} IN {_NUMBER_KINDS} OR startswith({kind}, 'DECIMAL') THEN try_cast({v} AS {name}) "
+            f"WHEN {text} RLIKE '{NUMBER_TEXT}' THEN try_cast({text} AS {name}) END"
         )
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        parsed = timestamp_from_text(text)
-        return parsed if isinstance(dtype, TimestampType) else parsed.cast("timestamp_ntz")
+        parsed = f"CASE WHEN {text} RLIKE '{TIMESTAMP_TEXT}' THEN try_to_timestamp({text}, '{TIMESTAMP_PATTERN}') END"
+        return parsed if isinstance(dtype, TimestampType) else f"CAST({parsed} AS timestamp_ntz)"
     if isinstance(dtype, StringType):
         return text
     if isinstance(dtype, BooleanType):
-        return F.when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
-    return F.try_variant_get(v, "$", dtype.simpleString())
+        return f"CASE WHEN {kind} = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean') END"
+    return f"try_variant_get({v}, '$', '{name}')"
+
+
+def from_variant(v: str, dtype: DataType, kind: str | None = None) -> Column:
+    """Column form of :func:`variant_sql`; ``v`` and ``kind`` are SQL expressions."""
+    return F.expr(variant_sql(v, dtype, kind))
 
 
 def from_text(s: Column, dtype: DataType) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.contract import Contract
-from quotelake.functions.values import from_variant, is_present, variant_kind
+from quotelake.functions.values import is_present, variant_sql
 
 PARSED = "_msg"
 KEYS = "_keys"
@@ -56,6 +56,10 @@ def field_value(name: str) -> Column:
     return F.col(PARSED).getField(name)
 
 
+def _field_sql(name: str) -> str:
+    return f"`{PARSED}`.`{name}`"
+
+
 def _kind_name(i: int) -> str:
     return f"_kind{i}"
 
@@ -68,16 +72,22 @@ def with_typed(parsed: DataFrame, contract: Contract, names: list[str] | None =
     value is computed once per row and each generated method stays small.
     """
     names = contract.names if names is None else names
-    kinds = parsed.select("*", *[variant_kind(field_value(n)).alias(_kind_name(i)) for i, n in enumerate(names)])
-    typed = kinds.select(
-        *[c for c in parsed.columns],
+    kinds = parsed.selectExpr(
+        "*", *[f"schema_of_variant({_field_sql(n)}) AS `{_kind_name(i)}`" for i, n in enumerate(names)]
+    )
+    typed = kinds.selectExpr(
+        *[f"`{c}`" for c in parsed.columns],
         *[
-            from_variant(field_value(n), contract.type_of(n), F.col(_kind_name(i))).alias(n)
+            f"{variant_sql(_field_sql(n), contract.type_of(n), f'`{_kind_name(i)}`')} AS `{n}`"
             for i, n in enumerate(names)
         ],
     )
-    flags = [F.when(is_present(field_value(n)) & F.col(n).isNull(), F.lit(n)) for n in names]
-    return typed.withColumn(ERRORS, F.array_sort(F.array_compact(F.array(*flags))))
+    flags = ", ".join(
+        f"CASE WHEN {_field_sql(n)} IS NOT NULL AND NOT is_variant_null({_field_sql(n)}) AND `{n}` IS NULL "
+        f"THEN '{n}' END"
+        for n in names
+    )
+    return typed.withColumn(ERRORS, F.expr(f"array_sort(array_compact(array({flags})))"))
 
 
 def parse_payload(messages: DataFrame) -> DataFrame:

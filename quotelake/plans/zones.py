@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from quotelake.contract import Contract
-from quotelake.functions.values import from_text, from_variant, variant_kind
+from quotelake.functions.values import from_text, variant_kind
 from quotelake.operators import upsert, validate
 from quotelake.operators.payload import KEYS, PARSED, with_parsed
 from quotelake.plans import history
@@ -91,7 +91,7 @@ def _strict_value(v: Column, sql_type: str, hint: str | None) -> Column:
     if sql_type == "DOUBLE":
         numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
         return F.when(numeric, v.try_cast("double"))
-    return from_variant(v, StringType(), kind)
+    return F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
 
 
 def topic_view(spark: SparkSession, tables_dir: str) -> DataFrame:

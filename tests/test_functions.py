@@ -66,10 +66,10 @@ def test_from_variant_rules(spark):
         F.from_json("value", "struct<n:variant,d:variant,t:variant,s:variant>").alias("m")
     )
     out = df.select(
-        from_variant(F.col("m.n"), LongType()).alias("n"),
-        from_variant(F.col("m.d"), DecimalType(10, 2)).alias("d"),
-        from_variant(F.col("m.t"), TimestampType()).alias("t"),
-        from_variant(F.col("m.s"), StringType()).alias("s"),
+        from_variant("m.n", LongType()).alias("n"),
+        from_variant("m.d", DecimalType(10, 2)).alias("d"),
+        from_variant("m.t", TimestampType()).alias("t"),
+        from_variant("m.s", StringType()).alias("s"),
     ).collect()
     assert [tuple(r) for r in out] == [
         (7, Decimal("1.01"), dt.datetime(2020, 10, 9, 12), "x"),
