@@ -19,10 +19,8 @@ from pyspark.sql import functions as F
 from quotelake.functions.text import clean_cell_text, fold_accents, normalize_label
 from quotelake.presets.stock import BLANK_LABEL_KEYS, DATA_TABLE_CLASS, PAGE_LAYOUTS, TableLayout
 
-CELLS_SCHEMA = (
-    "page_id long, tables int, "
-    "cells array<struct<tbl:int,row:int,col:int,spans:array<string>>>"
-)
+CELL_TYPE = "struct<tbl:int,row:int,col:int,spans:array<string>>"
+CELLS_SCHEMA = f"page_id long, fetched_us long, tables int, cells array<{CELL_TYPE}>"
 
 
 class _CellParser(HTMLParser):
@@ -94,7 +92,11 @@ def page_cells(html: str | None, table_class: str = DATA_TABLE_CLASS) -> tuple[i
 
 
 def parse_pages(pages: DataFrame, table_class: str = DATA_TABLE_CLASS) -> DataFrame:
-    """One row per page with html: its data-table count and nested cells."""
+    """One row per page with html: fetch time, data-table count and nested cells.
+
+    The fetch time travels as microseconds so the page needs no join back
+    to its metadata after the parse.
+    """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -103,9 +105,26 @@ def parse_pages(pages: DataFrame, table_class: str = DATA_TABLE_CLASS) -> DataFr
                 n, found = page_cells(html, table_class)
                 tables.append(n)
                 cells.append(found)
-            yield pd.DataFrame({"page_id": batch["page_id"], "tables": tables, "cells": cells})
+            yield pd.DataFrame(
+                {"page_id": batch["page_id"], "fetched_us": batch["fetched_us"], "tables": tables, "cells": cells}
+            )
 
-    return pages.where(F.col("html").isNotNull()).select("page_id", "html").mapInPandas(parse, CELLS_SCHEMA)
+    source = pages.where(F.col("html").isNotNull()).select(
+        "page_id", F.unix_micros("fetched_at").alias("fetched_us"), "html"
+    )
+    return source.mapInPandas(parse, CELLS_SCHEMA)
+
+
+def page_rows(parsed_pages: DataFrame) -> DataFrame:
+    """One row per cell plus one marker row per page (its cell columns null).
+
+    Page-level columns ride on every row, so records can be assembled in one
+    pass from the parse, without joining back to the pages.
+    """
+    marker = F.array(F.lit(None).cast(CELL_TYPE))
+    return parsed_pages.select(
+        "page_id", "fetched_us", "tables", F.inline_outer(F.concat("cells", marker))
+    )
 
 
 def html_cells(parsed_pages: DataFrame) -> DataFrame:
@@ -134,7 +153,9 @@ def _affixed(layouts: tuple[TableLayout, ...], raw: Column) -> Column:
     return F.concat(_by_table(layouts, prefix), raw, _by_table(layouts, suffix))
 
 
-def pair_cells(cells: DataFrame, layouts: tuple[TableLayout, ...] | TableLayout) -> DataFrame:
+def pair_cells(
+    cells: DataFrame, layouts: tuple[TableLayout, ...] | TableLayout, markers: bool = False
+) -> DataFrame:
     """Pair label and value cells of page tables into field names and values.
 
     Each layout names a table position, the header rows it skips and the
@@ -143,19 +164,26 @@ def pair_cells(cells: DataFrame, layouts: tuple[TableLayout, ...] | TableLayout)
     previous label. Odd cells are values: the last span that is non-empty
     once cleaned, then folded; a value cell without one gives no pair, and
     so does a value before any label. All layouts are paired in one pass
-    over the cells; tables without a layout are not read.
+    over the cells; tables without a layout are not read. With ``markers``
+    the page marker rows of :func:`page_rows` pass through with a null field,
+    and every page-level column is kept.
     """
     layouts = (layouts,) if isinstance(layouts, TableLayout) else tuple(layouts)
     first_row = _by_table(layouts, lambda layout: F.lit(layout.first_row))
-    rows = cells.where(F.col("tbl").isin(*[layout.tbl for layout in layouts]) & (F.col("row") >= first_row))
+    in_layout = F.col("tbl").isin(*[layout.tbl for layout in layouts]) & (F.col("row") >= first_row)
+    is_marker = F.col("tbl").isNull()
+    rows = cells.where(in_layout | is_marker) if markers else cells.where(in_layout)
+    page_cols = [c for c in ("fetched_us", "tables") if markers and c in cells.columns]
     is_label = F.col("col") % 2 == 0
     last_span = F.when(F.size("spans") > 0, F.element_at("spans", -1))
     cleaned = F.filter(F.transform("spans", lambda s: clean_cell_text(s)), lambda s: s.isNotNull())
     staged = rows.select(
         "page_id",
+        *page_cols,
         "tbl",
         "row",
         "col",
+        is_marker.alias("_is_marker"),
         is_label.alias("_is_label"),
         F.when(is_label, _affixed(layouts, last_span)).alias("_label_raw"),
         F.when(~is_label & (F.size(cleaned) > 0), F.element_at(cleaned, -1)).alias("_value_raw"),
@@ -165,8 +193,11 @@ def pair_cells(cells: DataFrame, layouts: tuple[TableLayout, ...] | TableLayout)
     )
     window = Window.partitionBy("page_id", "tbl").orderBy("row", "col").rowsBetween(Window.unboundedPreceding, 0)
     current = named.withColumn("field", F.last("_label", ignorenulls=True).over(window))
-    return current.where(~F.col("_is_label") & F.col("_value").isNotNull() & F.col("field").isNotNull()).select(
-        "page_id", "tbl", "row", "col", "field", F.col("_value").alias("value")
+    is_pair = ~F.col("_is_label") & F.col("_value").isNotNull() & F.col("field").isNotNull()
+    keep = (is_pair | F.col("_is_marker")) if markers else is_pair
+    return current.where(keep).select(
+        "page_id", *page_cols, "tbl", "row", "col", F.when(is_pair, F.col("field")).alias("field"),
+        F.col("_value").alias("value")
     )
 
 
@@ -179,9 +210,11 @@ def assemble_records(pairs: DataFrame) -> DataFrame:
     """One value per (page, field): the pair latest in (tbl, row, col) order.
 
     A partial aggregate, so repeated labels collapse before the shuffle.
+    Page-level columns (and marker rows, with a null field) pass through.
     """
+    page_cols = [F.first(c).alias(c) for c in ("fetched_us", "tables") if c in pairs.columns]
     return pairs.groupBy("page_id", "field").agg(
-        F.max_by("value", F.struct("tbl", "row", "col")).alias("value")
+        F.max_by("value", F.struct("tbl", "row", "col")).alias("value"), *page_cols
     )
 
 
@@ -192,29 +225,30 @@ def drop_blank_labels(fields: DataFrame, blank_keys: tuple[str, ...] = BLANK_LAB
 
 def apply_template(
     fields: DataFrame,
-    pages: DataFrame,
     template: tuple[str, ...],
     version: str = "process_date",
 ) -> DataFrame:
     """One record per page with a data table: every template key plus extras.
 
-    ``fields`` is (page_id, field, value); ``pages`` is (page_id, tables,
-    fetched_at). ``record`` maps each template name except ``version`` to its
-    value or null; ``extras`` holds the page's other fields; the version is
-    the fetch time truncated to the second.
+    ``fields`` is (page_id, field, value, fetched_us, tables) with one marker
+    row per page (null field). ``record`` maps each template name except
+    ``version`` to its value or null; ``extras`` holds the page's other
+    fields; the version is the fetch time truncated to the second.
     """
     names = [n for n in template if n != version]
+    entry = F.when(F.col("field").isNotNull(), F.struct("field", "value"))
     per_page = fields.groupBy("page_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("_fields")
+        F.map_from_entries(F.collect_list(entry)).alias("_fields"),
+        F.max("tables").alias("tables"),
+        F.max("fetched_us").alias("fetched_us"),
     )
     known = F.array(*[F.lit(n) for n in names])
-    with_data = pages.where(F.col("tables") > 0).join(per_page, "page_id", "left")
-    page_fields = F.coalesce(F.col("_fields"), F.create_map().cast("map<string,string>"))
+    page_fields = F.col("_fields")
     record = F.map_from_arrays(known, F.transform(known, lambda n: F.try_element_at(page_fields, n)))
     extras = F.map_filter(page_fields, lambda k, v: ~F.array_contains(known, k))
-    return with_data.select(
+    return per_page.where(F.col("tables") > 0).select(
         "page_id",
         record.alias("record"),
         extras.alias("extras"),
-        F.date_trunc("second", "fetched_at").alias(version),
+        F.date_trunc("second", F.timestamp_micros("fetched_us")).alias(version),
     )

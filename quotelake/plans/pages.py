@@ -14,7 +14,7 @@ from quotelake.plans.common import fund_pages, stock_contract
 from quotelake.presets import stock
 from quotelake.session import run_dir, use_utc
 from quotelake.sources import topic
-from quotelake.tables import read_table
+from quotelake.tables import read_table, spread
 
 
 # Reference SQL (DuckDB, tables as views) for the jobs of this module.
@@ -45,40 +45,45 @@ FROM o GROUP BY papel
 class PageModel:
     """The extraction of one set of pages, parsed once.
 
-    ``parsed`` is hash-partitioned by page_id, so the pairing window and the
-    per-page and per-field aggregates above it reuse that one shuffle and
-    the HTML is parsed only once, however many branches read it.
+    The parse's rows are hash-partitioned by page_id and carry their page's
+    fetch time and table count, so every job above them (cells, pairs,
+    fields, records) is one linear pipeline over a single parse.
     """
 
     pages: DataFrame
     parsed: DataFrame
 
     @property
-    def cells(self) -> DataFrame:
-        return extract.html_cells(self.parsed)
+    def rows(self) -> DataFrame:
+        return extract.page_rows(self.parsed).repartition("page_id")
 
     @property
-    def page_info(self) -> DataFrame:
-        meta = self.pages.select("page_id", "fetched_at")
-        return self.parsed.select("page_id", "tables").join(meta, "page_id")
+    def cells(self) -> DataFrame:
+        return self.rows.where(F.col("tbl").isNotNull()).select("page_id", "tbl", "row", "col", "spans")
 
     def pairs(self, layouts=stock.PAGE_LAYOUTS) -> DataFrame:
         return extract.pair_cells(self.cells, layouts)
 
+    def _fields(self) -> DataFrame:
+        return extract.assemble_records(extract.pair_cells(self.rows, stock.PAGE_LAYOUTS, markers=True))
+
     @property
     def fields(self) -> DataFrame:
-        return extract.assemble_records(self.pairs())
+        return self._fields().where(F.col("field").isNotNull()).select("page_id", "field", "value")
 
     @property
     def kept_fields(self) -> DataFrame:
         return extract.drop_blank_labels(self.fields)
 
-    def template(self, fields: DataFrame) -> DataFrame:
-        return extract.apply_template(fields, self.page_info, stock.TEMPLATE_FIELDS, stock.VERSION)
+    def template(self, drop_blank: bool) -> DataFrame:
+        fields = self._fields()
+        if drop_blank:
+            fields = fields.where(F.col("field").isNull() | ~F.col("field").isin(*stock.BLANK_LABEL_KEYS))
+        return extract.apply_template(fields, stock.TEMPLATE_FIELDS, stock.VERSION)
 
     @property
     def records(self) -> DataFrame:
-        out = self.template(self.kept_fields)
+        out = self.template(drop_blank=True)
         return out.select(
             "page_id",
             F.try_element_at("record", F.lit(stock.KEY)).alias(stock.KEY),
@@ -87,11 +92,14 @@ class PageModel:
             stock.VERSION,
         )
 
+    @property
+    def page_info(self) -> DataFrame:
+        return self.parsed.select("page_id", "tables")
+
 
 def page_model(spark: SparkSession, tables_dir: str) -> PageModel:
     pages = fund_pages(spark, tables_dir)
-    parsed = extract.parse_pages(pages).repartition("page_id")
-    return PageModel(pages, parsed)
+    return PageModel(pages, extract.parse_pages(spread(pages)))
 
 
 def html_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,8 +139,7 @@ def drop_blank_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_template(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page record with all template keys, extras and its scrape time."""
-    model = page_model(spark, tables_dir)
-    return model.template(model.fields)
+    return page_model(spark, tables_dir).template(drop_blank=False)
 
 
 def extract_records(spark: SparkSession, tables_dir: str) -> DataFrame:

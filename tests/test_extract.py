@@ -63,11 +63,10 @@ def test_page_record_and_typing(spark):
         [(1, PAGE, dt.datetime(2020, 10, 9, 12, 0, 0, 500000)), (2, "<p>not found</p>", dt.datetime(2020, 10, 9))],
         "page_id long, html string, fetched_at timestamp",
     )
-    parsed = extract.parse_pages(pages)
-    cells = extract.html_cells(parsed)
-    fields = extract.drop_blank_labels(extract.assemble_records(extract.all_pairs(cells)))
-    info = parsed.select("page_id", "tables").join(pages.select("page_id", "fetched_at"), "page_id")
-    records = extract.apply_template(fields, info, stock.TEMPLATE_FIELDS)
+    rows = extract.page_rows(extract.parse_pages(pages))
+    fields = extract.assemble_records(extract.pair_cells(rows, stock.PAGE_LAYOUTS, markers=True))
+    kept = fields.where(fields.field.isNull() | ~fields.field.isin(*stock.BLANK_LABEL_KEYS))
+    records = extract.apply_template(kept, stock.TEMPLATE_FIELDS)
     rows = records.collect()
     assert [r["page_id"] for r in rows] == [1]
     record = rows[0]["record"]
