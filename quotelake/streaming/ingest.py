@@ -75,7 +75,7 @@ class IngestJob:
     presence: bool = False
     version: str = "process_date"
     batch_col: str = "landing_file"
-    files_per_trigger: int = 16
+    files_per_trigger: int = 64
     tag: str = field(default="")
 
     def __post_init__(self) -> None:
