@@ -63,7 +63,10 @@ _SQL_TYPES = {"BIGINT": LongType(), "DOUBLE": DoubleType(), "VARCHAR": StringTyp
 
 
 def _descriptor_fields(spark: SparkSession, tables_dir: str, descriptor: str) -> list:
-    """The fields of one SQL descriptor, in position order (small configuration rows)."""
+    """The fields of one SQL descriptor in position order, one per field name.
+
+    Descriptors are small configuration rows, read on the driver once.
+    """
     rows = (
         read_table(spark, tables_dir, "field_descriptors")
         .where((F.col("descriptor") == descriptor) & (F.col("schema_name") == stock.SOURCE))
@@ -71,7 +74,16 @@ def _descriptor_fields(spark: SparkSession, tables_dir: str, descriptor: str) ->
         .orderBy("position")
         .collect()
     )
-    return rows
+    seen: set[str] = set()
+    fields = []
+    for row in rows:
+        if row["field_name"] not in seen:
+            seen.add(row["field_name"])
+            fields.append(row)
+    return fields
+
+
+_SQL_NAMES = {"BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "TIMESTAMP": "timestamp"}
 
 
 def _hint_pattern(hint: str | None) -> str:
@@ -98,12 +110,16 @@ def topic_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unvalidated topic as a typed table, one column per topic descriptor field."""
     fields = _descriptor_fields(spark, tables_dir, "topic")
     messages = quote_messages(spark, tables_dir).select("msg_partition", "msg_offset", "value")
-    keys = StructType([StructField(f["mapping"], StringType()) for f in fields])
+    mapped = sorted({f["mapping"] for f in fields if f["mapping"] is not None})
+    keys = StructType([StructField(m, StringType()) for m in mapped])
     mapping_contract = Contract(stock.SOURCE, stock.DATASET, keys)
     parsed = with_parsed(messages, mapping_contract)
     columns = []
     for f in fields:
-        value = _strict_value(F.col(PARSED).getField(f["mapping"]), f["sql_type"], f["format_hint"])
+        if f["mapping"] is None:
+            value = F.lit(None).cast(_SQL_NAMES.get(f["sql_type"], "string"))
+        else:
+            value = _strict_value(F.col(PARSED).getField(f["mapping"]), f["sql_type"], f["format_hint"])
         columns.append(F.when(F.col(KEYS).isNotNull(), value).alias(f["field_name"]))
     return parsed.select("msg_partition", "msg_offset", *columns)
 
@@ -121,9 +137,12 @@ def state_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     under = entries.where(F.col("redis_key").startswith(prefix))
     columns = [F.col("redis_key").alias("_key")]
     for f in fields:
-        if f["mapping"] is None:
+        if f["data_format"] == "raw":
             columns.append(F.substring("redis_key", len(prefix) + 1, 1 << 30).alias(f["field_name"]))
             continue
+        if f["mapping"] is None:
+            columns.append(F.lit(None).cast(_SQL_NAMES.get(f["sql_type"], "string")).alias(f["field_name"]))
+            continue
         text = F.try_element_at("fields", F.lit(f["mapping"]))
         columns.append(from_text(text, _SQL_TYPES.get(f["sql_type"], StringType())).alias(f["field_name"]))
     return under.select(*columns)
