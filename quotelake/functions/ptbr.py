@@ -1,8 +1,9 @@
 """pt-BR text to typed values, as the quote site writes them.
 
 Thousands separators are dots, the decimal separator is a comma, dates are
-day/month/year and a lone dash means no value. All rules are JVM column
-expressions; a value that does not fit its rule is null.
+day/month/year and a lone dash means no value. Each rule is one SQL
+expression (the ``*_sql`` functions take the SQL of the text and return the
+SQL of the typed value); a value that does not fit its rule is null.
 """
 
 from __future__ import annotations
@@ -11,37 +12,52 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SENTINEL = "-"
-_DMY = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_INTEGER = r"^-?[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DMY = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_INTEGER = "^-?[0-9]+$"
+_NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _sql(c: str) -> str:
+    return f"`{c}`"
+
+
+def null_sentinel_sql(text: str) -> str:
+    return f"nullif({text}, '{SENTINEL}')"
+
+
+def parse_date_sql(text: str) -> str:
+    return f"CASE WHEN {text} RLIKE '{_DMY}' THEN try_to_timestamp({text}, 'd/M/yyyy') END"
+
+
+def parse_integer_sql(text: str) -> str:
+    t = f"translate({text}, '.', '')"
+    return f"CASE WHEN {t} RLIKE '{_INTEGER}' THEN try_cast({t} AS bigint) END"
+
+
+def parse_decimal_sql(text: str, dtype: str = "decimal(10,2)") -> str:
+    t = f"translate(translate({text}, '.%', ''), ',', '.')"
+    return f"CASE WHEN {t} RLIKE '{_NUMBER}' THEN try_cast({t} AS {dtype}) END"
 
 
 def null_sentinel(c: Column | str) -> Column:
     """Null when the text is exactly '-'; every other text unchanged."""
-    return F.nullif(_col(c), F.lit(SENTINEL))
+    return F.nullif(F.col(c) if isinstance(c, str) else c, F.lit(SENTINEL))
 
 
-def parse_date(c: Column | str) -> Column:
+def parse_date(name: str) -> Column:
     """d/M/yyyy (one or two digit day and month) to midnight; impossible dates null."""
-    c = _col(c)
-    return F.when(c.rlike(_DMY), F.try_to_timestamp(c, F.lit("d/M/yyyy")))
+    return F.expr(parse_date_sql(_sql(name)))
 
 
-def parse_integer(c: Column | str) -> Column:
+def parse_integer(name: str) -> Column:
     """Delete dots, then an optional '-' and digits as a 64-bit integer."""
-    t = F.translate(_col(c), ".", "")
-    return F.when(t.rlike(_INTEGER), t.try_cast("bigint"))
+    return F.expr(parse_integer_sql(_sql(name)))
 
 
-def parse_decimal(c: Column | str, dtype: str = "decimal(10,2)") -> Column:
+def parse_decimal(name: str, dtype: str = "decimal(10,2)") -> Column:
     """Delete dots and '%', read ',' as the decimal point, round half up.
 
     Percentages stay in points ('12,5%' is 12.50); text that is not a number
     or does not fit the type is null.
     """
-    t = F.translate(F.translate(_col(c), ".%", ""), ",", ".")
-    return F.when(t.rlike(_NUMBER), t.try_cast(dtype))
+    return F.expr(parse_decimal_sql(_sql(name), dtype))

@@ -103,19 +103,24 @@ def from_variant(v: str, dtype: DataType, kind: str | None = None) -> Column:
     return F.expr(variant_sql(v, dtype, kind))
 
 
-def from_text(s: Column, dtype: DataType) -> Column:
-    """Convert stored text (as kept in the current-state store) to a contract type."""
+def text_sql(s: str, dtype: DataType) -> str:
+    """SQL converting stored text ``s`` (as the current-state store keeps it) to ``dtype``."""
+    name = dtype.simpleString()
     if isinstance(dtype, _INTEGRAL_TYPES):
-        return F.when(s.rlike(INTEGER_TEXT), s.try_cast(dtype.simpleString()))
+        return f"CASE WHEN {s} RLIKE '{INTEGER_TEXT}' THEN try_cast({s} AS {name}) END"
     if isinstance(dtype, (DecimalType, DoubleType, FloatType)):
-        return F.when(s.rlike(NUMBER_TEXT), s.try_cast(dtype.simpleString()))
-    if isinstance(dtype, TimestampType):
-        return timestamp_from_text(s)
-    if isinstance(dtype, TimestampNTZType):
-        return timestamp_from_text(s).cast("timestamp_ntz")
+        return f"CASE WHEN {s} RLIKE '{NUMBER_TEXT}' THEN try_cast({s} AS {name}) END"
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        parsed = f"CASE WHEN {s} RLIKE '{TIMESTAMP_TEXT}' THEN try_to_timestamp({s}, '{TIMESTAMP_PATTERN}') END"
+        return parsed if isinstance(dtype, TimestampType) else f"CAST({parsed} AS timestamp_ntz)"
     if isinstance(dtype, StringType):
         return s
-    return s.try_cast(dtype.simpleString())
+    return f"try_cast({s} AS {name})"
+
+
+def from_text(s: str, dtype: DataType) -> Column:
+    """Column form of :func:`text_sql`; ``s`` is an SQL expression."""
+    return F.expr(text_sql(s, dtype))
 
 
 def to_utc_text(ts: Column) -> Column:

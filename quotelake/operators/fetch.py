@@ -77,14 +77,16 @@ def fetch_pages(urls: DataFrame, transport: Transport | None = None, max_attempt
     return urls.select("url").mapInPandas(fetch, FETCH_LOG_SCHEMA)
 
 
-def resolve_fetches(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def resolve_fetches(log: DataFrame, keys: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """One outcome per requested ticker from the attempt log.
 
     ``attempts`` counts logged attempts; status, time and page are the last
-    attempt's; ``ok`` is a 200 status. A partial aggregate per key.
+    attempt's; ``ok`` is a 200 status. ``carry`` adds more columns of the
+    last attempt. A partial aggregate per key.
     """
     keys = ["request_id", "papel"] if keys is None else keys
-    last = F.max_by(F.struct("http_status", "fetched_at", "html", "url"), "attempt")
+    carry = [] if carry is None else carry
+    last = F.max_by(F.struct("http_status", "fetched_at", "html", "url", *carry), "attempt")
     out = log.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("attempts"), last.alias("_last"))
     status = F.col("_last.http_status")
     return out.select(
@@ -95,4 +97,5 @@ def resolve_fetches(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
         F.col("_last.fetched_at").alias("fetched_at"),
         F.coalesce(status == 200, F.lit(False)).alias("ok"),
         F.when(status == 200, F.col("_last.html")).alias("html"),
+        *[F.col(f"_last.{c}").alias(c) for c in carry],
     )

@@ -7,12 +7,11 @@ rule is one column expression, so a bad value nulls only its own field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DecimalType
 
 from quotelake.contract import Contract
-from quotelake.functions.ptbr import null_sentinel, parse_date, parse_decimal, parse_integer
+from quotelake.functions.ptbr import null_sentinel_sql, parse_date_sql, parse_decimal_sql, parse_integer_sql
 from quotelake.presets.stock import TypingRules
 
 PERC = "_perc"
@@ -29,14 +28,14 @@ def rule_of(name: str, rules: TypingRules) -> str:
     return "text"
 
 
-def typed_text(text: Column, rule: str, decimal_type: str = "decimal(10,2)") -> Column:
-    """Apply one rule to text that already had its sentinel removed."""
+def typed_text_sql(text: str, rule: str, decimal_type: str = "decimal(10,2)") -> str:
+    """SQL applying one rule to the SQL of a text that had its sentinel removed."""
     if rule == "date":
-        return parse_date(text)
+        return parse_date_sql(text)
     if rule == "integer":
-        return parse_integer(text)
+        return parse_integer_sql(text)
     if rule == "decimal":
-        return parse_decimal(text, decimal_type)
+        return parse_decimal_sql(text, decimal_type)
     return text
 
 
@@ -65,15 +64,15 @@ def treat_fields(
     comes from the record's own scrape time. ``keep`` columns pass through.
     """
     keep = ["page_id"] if keep is None else keep
-    record = F.col(record_col)
     columns = []
     for field in contract.names:
         if field == version:
-            columns.append(F.col(version).alias(field))
+            columns.append(f"`{version}` AS `{field}`")
             continue
         dtype = contract.type_of(field)
-        text = null_sentinel(F.try_element_at(record, F.lit(scraped_name(field, rules))))
+        key = scraped_name(field, rules)
+        text = null_sentinel_sql(f"try_element_at(`{record_col}`, '{key}')")
         decimal = dtype.simpleString() if isinstance(dtype, DecimalType) else "decimal(10,2)"
-        value = typed_text(text, rule_of(scraped_name(field, rules), rules), decimal)
-        columns.append(value.cast(dtype).alias(field))
-    return records.select(*keep, *columns)
+        value = typed_text_sql(text, rule_of(key, rules), decimal)
+        columns.append(f"CAST({value} AS {dtype.simpleString()}) AS `{field}`")
+    return records.selectExpr(*[f"`{c}`" for c in keep], *columns)

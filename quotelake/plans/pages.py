@@ -241,10 +241,7 @@ def page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = fund_pages(spark, tables_dir)
-    last_page = F.max_by("page_id", "attempt").alias("page_id")
-    pages = log.groupBy("request_id", "papel").agg(last_page)
-    return fetch.resolve_fetches(log).join(pages, ["request_id", "papel"])
+    return fetch.resolve_fetches(fund_pages(spark, tables_dir), carry=["page_id"])
 
 
 def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

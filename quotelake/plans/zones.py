@@ -143,7 +143,7 @@ def state_view(spark: SparkSession, tables_dir: str) -> DataFrame:
         if f["mapping"] is None:
             columns.append(F.lit(None).cast(_SQL_NAMES.get(f["sql_type"], "string")).alias(f["field_name"]))
             continue
-        text = F.try_element_at("fields", F.lit(f["mapping"]))
+        text = f"try_element_at(`fields`, '{f['mapping']}')"
         columns.append(from_text(text, _SQL_TYPES.get(f["sql_type"], StringType())).alias(f["field_name"]))
     return under.select(*columns)
 
@@ -155,7 +155,7 @@ def current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_vs_processed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker, whether the current state or the processed snapshot is newer."""
     state_side = state_view(spark, tables_dir).select(
-        stock.KEY, from_text(F.col(stock.VERSION), TimestampType()).alias("state_process_date")
+        stock.KEY, from_text(f"`{stock.VERSION}`", TimestampType()).alias("state_process_date")
     )
     # The snapshot's greatest version per ticker is the history's greatest version.
     processed = history.raw_history(spark, tables_dir).groupBy(stock.KEY).agg(

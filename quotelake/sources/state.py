@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.contract import Contract
-from quotelake.functions.values import from_text
+from quotelake.functions.values import text_sql
 
 _VERSION = re.compile(r"version=(\d+)$")
 
@@ -80,8 +80,8 @@ def entries_to_rows(
     columns = []
     for name in contract.names:
         if name == key:
-            columns.append(F.substring(F.col(key_col), len(prefix) + 1, 1 << 30).alias(name))
+            columns.append(f"substring(`{key_col}`, {len(prefix) + 1}) AS `{name}`")
         else:
-            text = F.try_element_at(F.col(fields_col), F.lit(name))
-            columns.append(from_text(text, contract.type_of(name)).alias(name))
-    return under.select(*columns)
+            text = f"try_element_at(`{fields_col}`, '{name}')"
+            columns.append(f"{text_sql(text, contract.type_of(name))} AS `{name}`")
+    return under.selectExpr(*columns)

@@ -49,12 +49,19 @@ def render_messages(df: DataFrame, contract: Contract, extras: str | None = None
     return F.when(F.coalesce(F.size(extras), F.lit(0)) > 0, with_extras).otherwise(plain)
 
 
-def write_messages(messages: DataFrame, folder: str, batch: str | None = None) -> None:
-    """Append messages to a folder topic as one landed file (or one per ``landing_file``)."""
+def write_messages(messages: DataFrame, folder: str, batch: str | None = None, one_file: bool = False) -> None:
+    """Append messages to a folder topic as landed batch ``batch`` (or by ``landing_file``).
+
+    Each writer task adds its own file to the batch's directory; readers
+    take the batch from the directory name. ``one_file`` puts each landed
+    batch in a single file, for batches of bounded size.
+    """
     staged = messages if batch is None else messages.withColumn("landing_file", F.lit(batch))
     if "landing_file" not in staged.columns:
         staged = staged.withColumn("landing_file", F.lit("batch-0000000.json"))
-    staged.repartition("landing_file").write.mode("append").partitionBy("landing_file").parquet(folder)
+    if one_file:
+        staged = staged.repartition("landing_file")
+    staged.write.mode("append").partitionBy("landing_file").parquet(folder)
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,10 +72,10 @@ def read_messages(spark: SparkSession, folder: str) -> DataFrame:
 def land_topic(messages: DataFrame, folder: str) -> None:
     """Write topic records (as ``quote_messages`` holds them) back as landed files.
 
-    Each ``landing_file`` becomes one Parquet file in its own directory,
-    which a file-stream reader then takes as one micro-batch.
+    Each ``landing_file`` (a few hundred messages) becomes one Parquet file
+    in its own directory, which a file-stream reader takes as one unit.
     """
-    write_messages(messages.select(*MESSAGE_COLUMNS, "landing_file"), folder)
+    write_messages(messages.select(*MESSAGE_COLUMNS, "landing_file"), folder, one_file=True)
 
 
 def read_topic_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:

@@ -14,7 +14,7 @@ from quotelake.functions.values import from_variant
 
 def one_col(spark, values, fn, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
-    return [r[0] for r in df.select(fn(F.col("v"))).collect()]
+    return [r[0] for r in df.select(fn("v")).collect()]
 
 
 def test_fold_and_normalize_labels(spark):
