@@ -72,22 +72,32 @@ def with_typed(parsed: DataFrame, contract: Contract, names: list[str] | None =
     value is computed once per row and each generated method stays small.
     """
     names = contract.names if names is None else names
+    typed = add_typed(parsed, contract, names)
+    flags = ", ".join(
+        f"CASE WHEN {_field_sql(n)} IS NOT NULL AND NOT is_variant_null({_field_sql(n)}) AND `{n}` IS NULL "
+        f"THEN '{n}' END"
+        for n in names
+    )
+    return typed.withColumn(ERRORS, F.expr(f"array_sort(array_compact(array({flags})))"))
+
+
+def add_typed(parsed: DataFrame, contract: Contract, names: list[str]) -> DataFrame:
+    """Add the typed contract columns ``names`` read from the parsed message.
+
+    Each field's kind is one column of its own projection, used by its
+    conversion; a job that selects only some of the columns computes only
+    those.
+    """
     kinds = parsed.selectExpr(
         "*", *[f"schema_of_variant({_field_sql(n)}) AS `{_kind_name(i)}`" for i, n in enumerate(names)]
     )
-    typed = kinds.selectExpr(
+    return kinds.selectExpr(
         *[f"`{c}`" for c in parsed.columns],
         *[
             f"{variant_sql(_field_sql(n), contract.type_of(n), f'`{_kind_name(i)}`')} AS `{n}`"
             for i, n in enumerate(names)
         ],
     )
-    flags = ", ".join(
-        f"CASE WHEN {_field_sql(n)} IS NOT NULL AND NOT is_variant_null({_field_sql(n)}) AND `{n}` IS NULL "
-        f"THEN '{n}' END"
-        for n in names
-    )
-    return typed.withColumn(ERRORS, F.expr(f"array_sort(array_compact(array({flags})))"))
 
 
 def parse_payload(messages: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from quotelake.tables import settle
 from quotelake.operators.payload import (
     ERRORS,
     KEYS,
+    PARSED,
     POSITION,
+    add_typed,
     field_value,
     is_object,
     with_parsed,
@@ -82,7 +84,7 @@ def routed(
     keep = list(messages.columns) if keep is None else keep
     source = messages.select(*dict.fromkeys([*keep, "value"]))
     keep = [c for c in keep if c not in contract.names]
-    parsed = with_typed(with_parsed(source, contract), contract, None if typed else contract.required)
+    parsed = with_typed(with_parsed(source, contract), contract, contract.required)
     required = F.array(*[F.lit(n) for n in contract.required])
     checks = parsed.select(
         "*",
@@ -105,9 +107,11 @@ def routed(
         reason = reason.when(test, F.lit(name))
         columns = columns.when(test, cols)
     columns = columns.otherwise(F.array().cast("array<string>"))
-    extra = contract.names if typed else []
-    out = checks.select(*keep, reason.alias("reason"), columns.alias("columns"), *extra)
-    return settle(out.withColumn("accepted", F.col("reason").isNull()))
+    out = checks.select(*keep, reason.alias("reason"), columns.alias("columns"), F.col(PARSED))
+    judged = settle(out.withColumn("accepted", F.col("reason").isNull()))
+    if not typed:
+        return judged.drop(PARSED)
+    return add_typed(judged, contract, contract.names).drop(PARSED)
 
 
 def route_records(messages: DataFrame, contract: Contract) -> DataFrame:
