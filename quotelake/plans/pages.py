@@ -262,14 +262,22 @@ def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scraped_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One typed JSON message per successful fetch whose page has a data table."""
+    """One typed JSON message per successful fetch whose page has a data table.
+
+    ``papel`` is the ticker as requested; the message carries the page's own
+    typed record.
+    """
     contract = stock_contract(spark, tables_dir)
     model = page_model(spark, tables_dir)
     typed = treat.treat_fields(model.records, contract, stock.STOCK_RULES, keep=["page_id", "extras"])
-    outcomes = _outcomes(spark, tables_dir).where("ok").select("request_id", "papel", "page_id")
-    joined = outcomes.join(typed.withColumnRenamed(stock.KEY, "_papel"), "page_id")
-    value = topic.render_messages(joined.withColumnRenamed("_papel", stock.KEY), contract, extras="extras")
-    return joined.select("request_id", "papel", value.alias("value"))
+    outcomes = (
+        _outcomes(spark, tables_dir)
+        .where("ok")
+        .select("request_id", F.col("papel").alias("_requested"), "page_id")
+    )
+    joined = outcomes.join(typed, "page_id")
+    value = topic.render_messages(joined, contract, extras="extras")
+    return joined.select("request_id", F.col("_requested").alias("papel"), value.alias("value"))
 
 
 def scrape_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
