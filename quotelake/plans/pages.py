@@ -7,7 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.ptbr import null_sentinel, parse_date, parse_decimal, parse_integer
+from quotelake.functions.ptbr import (
+    null_sentinel,
+    null_sentinel_sql,
+    parse_date,
+    parse_date_sql,
+    parse_decimal,
+    parse_decimal_sql,
+    parse_integer,
+    parse_integer_sql,
+)
 from quotelake.functions import text as textfn
 from quotelake.operators import extract, fetch, treat
 from quotelake.plans.common import fund_pages, stock_contract
@@ -75,10 +84,13 @@ class PageModel:
     def kept_fields(self) -> DataFrame:
         return extract.drop_blank_labels(self.fields)
 
-    def template(self, drop_blank: bool) -> DataFrame:
+    def kept_fields_with_markers(self) -> DataFrame:
+        """Assembled fields without blank-label keys, with each page's marker row."""
         fields = self._fields()
-        if drop_blank:
-            fields = fields.where(F.col("field").isNull() | ~F.col("field").isin(*stock.BLANK_LABEL_KEYS))
+        return fields.where(F.col("field").isNull() | ~F.col("field").isin(*stock.BLANK_LABEL_KEYS))
+
+    def template(self, drop_blank: bool) -> DataFrame:
+        fields = self.kept_fields_with_markers() if drop_blank else self._fields()
         return extract.apply_template(fields, stock.TEMPLATE_FIELDS, stock.VERSION)
 
     @property
@@ -299,30 +311,44 @@ def missing_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return missing.select("request_id", "papel", reason.alias("reason"))
 
 
+def _any_field(prefixes: tuple[str, ...], bad) -> str:
+    """SQL: some page field whose name starts with a prefix has text failing ``bad``."""
+    starts = " OR ".join(f"startswith(e.key, '{p}')" for p in prefixes)
+    text = null_sentinel_sql("e.value")
+    return f"exists(map_entries(`_fields`), e -> ({starts}) AND {text} IS NOT NULL AND {bad(text)} IS NULL)"
+
+
 def page_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetched pages that extract badly, with every problem found."""
+    """Fetched pages that extract badly, with every problem found.
+
+    Errors come from the one-pass per-page field map (which carries the
+    page's data-table count), so the pages are parsed once.
+    """
     model = page_model(spark, tables_dir)
-    pages = model.pages.where(F.col("http_status") == 200).select("page_id", "request_id", "papel")
-    info = model.parsed.select("page_id", "tables")
-    records = model.records
-    fields = _fields_of(records)
-    dates = fields.where(F.col("field").isin(*stock.DATE_FIELDS) & F.col("text").isNotNull() & parse_date("text").isNull())
-    ints = fields.where(
-        _starts_with_any(F.col("field"), stock.INTEGER_PREFIXES) & F.col("text").isNotNull() & parse_integer("text").isNull()
-    )
-    decs = fields.where(
-        _starts_with_any(F.col("field"), stock.DECIMAL_PREFIXES) & F.col("text").isNotNull() & parse_decimal("text").isNull()
+    fields = model.kept_fields_with_markers()
+    per_page = fields.groupBy("page_id").agg(
+        F.map_from_entries(F.collect_list(F.when(F.col("field").isNotNull(), F.struct("field", "value")))).alias(
+            "_fields"
+        ),
+        F.max("tables").alias("tables"),
     )
-    flagged = (
-        info.select("page_id", F.when(F.col("tables") == 0, "not_found").when(F.col("tables") > 5, "extra_table").alias("error"))
-        .unionByName(dates.select("page_id", F.lit("bad_date").alias("error")))
-        .unionByName(ints.select("page_id", F.lit("bad_integer").alias("error")))
-        .unionByName(decs.select("page_id", F.lit("bad_decimal").alias("error")))
-        .unionByName(records.where(F.col(stock.KEY).isNull()).select("page_id", F.lit("missing_papel").alias("error")))
-        .where(F.col("error").isNotNull())
+    dates = " OR ".join(
+        f"({null_sentinel_sql(f'try_element_at(`_fields`, {chr(39)}{n}{chr(39)})')} IS NOT NULL AND "
+        f"{parse_date_sql(null_sentinel_sql(f'try_element_at(`_fields`, {chr(39)}{n}{chr(39)})'))} IS NULL)"
+        for n in stock.DATE_FIELDS
     )
-    errors = flagged.groupBy("page_id").agg(F.array_sort(F.collect_set("error")).alias("errors"))
-    return pages.join(errors, "page_id").select("page_id", "request_id", "papel", "errors")
+    checks = [
+        ("not_found", "tables = 0"),
+        ("extra_table", "tables > 5"),
+        ("bad_date", f"tables > 0 AND ({dates})"),
+        ("bad_integer", f"tables > 0 AND {_any_field(stock.INTEGER_PREFIXES, parse_integer_sql)}"),
+        ("bad_decimal", f"tables > 0 AND {_any_field(stock.DECIMAL_PREFIXES, parse_decimal_sql)}"),
+        ("missing_papel", f"tables > 0 AND try_element_at(`_fields`, '{stock.KEY}') IS NULL"),
+    ]
+    flags = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in checks)
+    errors = per_page.select("page_id", F.expr(f"array_sort(array_compact(array({flags})))").alias("errors"))
+    pages = model.pages.where(F.col("http_status") == 200).select("page_id", "request_id", "papel")
+    return pages.join(errors.where(F.size("errors") > 0), "page_id").select("page_id", "request_id", "papel", "errors")
 
 
 def label_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
