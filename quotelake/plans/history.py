@@ -253,15 +253,36 @@ def _versions(history: DataFrame) -> DataFrame:
 
 
 def price_change_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Price change between consecutive versions of each ticker."""
-    versions = _versions(raw_history(spark, tables_dir))
-    window = Window.partitionBy(stock.KEY).orderBy(stock.VERSION)
-    with_prev = versions.select(
+    """Price change between consecutive versions of each ticker.
+
+    The previous version is found in two levels, so no task holds a whole
+    ticker's history: inside one (ticker, UTC day) by a window, and for a
+    day's first version from the last version of the ticker's previous day,
+    taken from a window over one row per (ticker, day).
+    """
+    versions = (
+        _versions(raw_history(spark, tables_dir))
+        .withColumn("_day", F.to_date(stock.VERSION))
+        .repartition(stock.KEY, "_day")
+    )
+    in_day = Window.partitionBy(stock.KEY, "_day").orderBy(stock.VERSION)
+    rows = versions.select(
+        "*",
+        F.lag(F.struct(F.col(stock.VERSION).alias("v"), F.col("cotacao").alias("c"))).over(in_day).alias("_prev"),
+    )
+    last_of_day = versions.groupBy(stock.KEY, "_day").agg(
+        F.max_by(F.struct(F.col(stock.VERSION).alias("v"), F.col("cotacao").alias("c")), stock.VERSION).alias("_last")
+    )
+    by_day = Window.partitionBy(stock.KEY).orderBy("_day")
+    before_day = last_of_day.select(stock.KEY, "_day", F.lag("_last").over(by_day).alias("_day_prev"))
+    joined = rows.join(before_day, [stock.KEY, "_day"])
+    prev = F.coalesce(F.col("_prev"), F.col("_day_prev"))
+    with_prev = joined.select(
         stock.KEY,
         stock.VERSION,
         "cotacao",
-        F.lag(stock.VERSION).over(window).alias("prev_process_date"),
-        F.lag("cotacao").over(window).alias("prev_cotacao"),
+        prev.getField("v").alias("prev_process_date"),
+        prev.getField("c").alias("prev_cotacao"),
     )
     change = (F.col("cotacao") - F.col("prev_cotacao")).cast("decimal(11,2)")
     pct = F.when(F.col("prev_cotacao") != 0, F.lit(100.0) * change.cast("double") / F.col("prev_cotacao").cast("double"))

@@ -102,3 +102,36 @@ def test_typed_conversion_cases():
     assert to_type(decimal.Decimal("7.0"), LongType()) is None
     assert str(to_type(decimal.Decimal("1.005"), DecimalType(10, 2))) == "1.01"
     assert to_type("2020-02-31 00:00:00", TimestampType()) is None
+
+
+def _same_value(text, value):
+    if value is None:
+        return text is None
+    if isinstance(value, bool):
+        return text == ("true" if value else "false")
+    if isinstance(value, (int, decimal.Decimal)):
+        return text is not None and decimal.Decimal(text) == decimal.Decimal(value)
+    if isinstance(value, str):
+        return text == value
+    return text is not None and json.loads(text) == json.loads(json.dumps(value, default=str), parse_float=decimal.Decimal)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_parse_payload_keeps_keys_and_values(spark, tables, scale):
+    folder = tables(scale)
+    got = {(r.msg_partition, r.msg_offset): (list(r["keys"]), r["fields"]) for r in quotes.parse_payload(spark, folder).collect()}
+    count = 0
+    for m in _messages(spark, folder):
+        try:
+            obj = json.loads(m["value"], parse_float=decimal.Decimal) if m["value"] is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            continue
+        count += 1
+        keys, fields = got[(m["msg_partition"], m["msg_offset"])]
+        assert keys == list(obj)
+        assert set(fields) == set(obj)
+        for k, v in obj.items():
+            assert _same_value(fields[k], v), (k, fields[k], v)
+    assert count == quotes.parse_payload(spark, folder).count()
