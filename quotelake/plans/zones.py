@@ -202,3 +202,43 @@ def sql_over_zones(spark: SparkSession, tables_dir: str, sql: str = ZONES_SQL) -
     """Ad-hoc SQL over the topic view, the current state view and the processed table."""
     register_zone_views(spark, tables_dir)
     return spark.sql(sql)
+
+
+LEGACY_SEPARATOR = "."
+
+
+def legacy_state_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State entries still under the legacy dotted namespace (``quotesrc.stock.<papel>``).
+
+    Per legacy entry: its ticker, how many contract fields it lacks, its
+    version, the current entry's version (``quotesrc:stock:<papel>``) and a
+    status: orphan (no current entry), legacy_newer, current_newer or
+    same_version. Null versions count as older than any version.
+    """
+    use_utc(spark)
+    contract = stock_contract(spark, tables_dir)
+    entries = read_table(spark, tables_dir, "state_entries")
+    legacy_prefix = LEGACY_SEPARATOR.join([stock.SOURCE, stock.DATASET]) + LEGACY_SEPARATOR
+    version_text = f"try_element_at(`fields`, '{stock.VERSION}')"
+    field_names = F.array(*[F.lit(n) for n in contract.names if n != stock.KEY])
+    legacy = entries.where(F.col("redis_key").startswith(legacy_prefix)).select(
+        F.col("redis_key").alias("legacy_key"),
+        F.expr(f"substring(redis_key, {len(legacy_prefix) + 1})").alias(stock.KEY),
+        F.size(F.array_except(field_names, F.map_keys("fields"))).alias("missing_fields"),
+        from_text(version_text, TimestampType()).alias("legacy_process_date"),
+    )
+    current = state_rows(spark, tables_dir, contract).select(
+        stock.KEY, F.col(stock.VERSION).alias("current_process_date"), F.lit(True).alias("_current")
+    )
+    joined = legacy.join(current, stock.KEY, "left")
+    old, new = F.col("legacy_process_date"), F.col("current_process_date")
+    status = (
+        F.when(F.col("_current").isNull(), "orphan")
+        .when(old.isNull() & new.isNull(), "same_version")
+        .when(new.isNull() | (old > new), "legacy_newer")
+        .when(old.isNull() | (new > old), "current_newer")
+        .otherwise("same_version")
+    )
+    return joined.select(
+        stock.KEY, "legacy_key", "missing_fields", "legacy_process_date", "current_process_date", status.alias("status")
+    )

@@ -141,3 +141,26 @@ def test_upsert_current_by_version(spark, tables, scale):
     got = {r.papel: tuple(r[c] for c in COLUMNS) for r in zones.upsert_current(spark, folder).collect()}
     assert got == expected
     assert all(r._key == "quotesrc:stock:" + r.papel for r in zones.upsert_current(spark, folder).collect())
+
+
+def test_legacy_state_keys_statuses(spark, tables, tmp_path):
+    import shutil
+
+    folder = tables("sf0.001")
+    target = tmp_path / "tables"
+    target.mkdir()
+    for name in ("dataset_contracts.parquet",):
+        shutil.copy(f"{folder}/{name}", target / name)
+    # Made-up state entries: one orphan, one older and one newer legacy entry.
+    rows = [
+        ("quotesrc:stock:AAAA3", {"process_date": "2020-09-01 10:00:00.0", "empresa": "A"}),
+        ("quotesrc.stock.AAAA3", {"process_date": "2020-08-01 10:00:00.0"}),
+        ("quotesrc:stock:BBBB4", {"process_date": "2020-09-01 10:00:00.0"}),
+        ("quotesrc.stock.BBBB4", {"process_date": "2020-09-02 10:00:00.0"}),
+        ("quotesrc.stock.CCCC3", {}),
+    ]
+    spark.createDataFrame(rows, "redis_key string, fields map<string,string>").write.parquet(
+        str(target / "state_entries.parquet")
+    )
+    got = {r.papel: r.status for r in zones.legacy_state_keys(spark, str(target)).collect()}
+    assert got == {"AAAA3": "current_newer", "BBBB4": "legacy_newer", "CCCC3": "orphan"}
