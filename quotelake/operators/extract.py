@@ -201,11 +201,6 @@ def pair_cells(
     )
 
 
-def all_pairs(cells: DataFrame, layouts: tuple[TableLayout, ...] = PAGE_LAYOUTS) -> DataFrame:
-    """Pairs of every known table layout; tables past the last layout are not read."""
-    return pair_cells(cells, layouts)
-
-
 def assemble_records(pairs: DataFrame) -> DataFrame:
     """One value per (page, field): the pair latest in (tbl, row, col) order.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.contract import Contract
-from quotelake.functions.values import is_present, variant_sql
+from quotelake.functions.values import variant_sql
 
 PARSED = "_msg"
 KEYS = "_keys"

@@ -143,27 +143,23 @@ def route_batch(messages: DataFrame, contract: Contract, batch_col: str = "landi
     return judge_batches(rows, batch_col).select(batch_col, "rows", "invalid", "accepted", "reasons")
 
 
-def apply_batch_policy(routed_rows: DataFrame, batch_col: str | None = None) -> DataFrame:
-    """Give valid rows of a rejected batch the reason batch_rejected.
-
-    With ``batch_col`` the batches are groups of a static table, judged by one
-    aggregate joined back on the batch column; the per-batch verdicts are one
-    row per batch. Without it the whole frame is one micro-batch.
+def apply_batch_policy(routed_rows: DataFrame, batch_col: str, broadcast_verdicts: bool = False) -> DataFrame:
+    """All or nothing per batch: valid rows of a rejected batch get batch_rejected.
+
+    Batches are the values of ``batch_col``; each is judged by one partial
+    aggregate joined back on the batch column. ``broadcast_verdicts`` is for
+    callers that know the number of batches is small (a stream trigger takes
+    a bounded number of files); otherwise the join is left to adaptive
+    execution, which broadcasts the verdicts only when they measure small.
     """
-    if batch_col is None:
-        bad = routed_rows.where(~F.col("accepted")).limit(1).count() > 0
-        if not bad:
-            return routed_rows
-        return routed_rows.withColumn("reason", F.coalesce("reason", F.lit(BATCH_REJECTED))).withColumn(
-            "accepted", F.lit(False)
-        )
     verdict = routed_rows.groupBy(batch_col).agg(F.bool_and("accepted").alias("_batch_ok"))
-    joined = routed_rows.join(verdict, batch_col, "left")
-    return (
-        joined.withColumn(
-            "reason",
-            F.when(~F.col("_batch_ok"), F.coalesce("reason", F.lit(BATCH_REJECTED))).otherwise(F.col("reason")),
-        )
-        .withColumn("accepted", F.col("_batch_ok"))
-        .drop("_batch_ok")
+    if broadcast_verdicts:
+        verdict = F.broadcast(verdict)
+    joined = routed_rows.join(verdict, batch_col)
+    return joined.select(
+        *[c for c in routed_rows.columns if c not in ("reason", "accepted")],
+        F.when(F.col("_batch_ok"), F.col("reason"))
+        .otherwise(F.coalesce("reason", F.lit(BATCH_REJECTED)))
+        .alias("reason"),
+        F.col("_batch_ok").alias("accepted"),
     )

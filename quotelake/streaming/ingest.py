@@ -93,21 +93,13 @@ class IngestJob:
     def judge(self, routed: DataFrame) -> DataFrame:
         """Apply the batch policy: every landed file is accepted or rejected whole.
 
-        A trigger may hold several landed files; each is judged on its own by
-        one aggregate per file, joined back by broadcast (one row per file,
-        bounded by the files a trigger takes).
+        A trigger may hold several landed files; each is judged on its own,
+        and the verdicts (one per file, bounded by the files a trigger
+        takes) are broadcast back.
         """
         if self.policy != "batch":
             return routed
-        verdict = routed.groupBy(self.batch_col).agg(F.bool_and("accepted").alias("_file_ok"))
-        joined = routed.join(F.broadcast(verdict), self.batch_col)
-        return joined.select(
-            *[c for c in routed.columns if c not in ("reason", "accepted")],
-            F.when(F.col("_file_ok"), F.col("reason"))
-            .otherwise(F.coalesce("reason", F.lit(validate.BATCH_REJECTED)))
-            .alias("reason"),
-            F.col("_file_ok").alias("accepted"),
-        )
+        return validate.apply_batch_policy(routed, self.batch_col, broadcast_verdicts=True)
 
     def process_batch(self, routed: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of routed rows to the zones (replay-safe)."""
