@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.text import clean_cell_text, fold_accents, normalize_label
-from quotelake.presets.stock import BLANK_LABEL_KEYS, DATA_TABLE_CLASS, PAGE_LAYOUTS, TableLayout
+from quotelake.presets.stock import BLANK_LABEL_KEYS, DATA_TABLE_CLASS, TableLayout
 
 CELL_TYPE = "struct<tbl:int,row:int,col:int,spans:array<string>>"
 CELLS_SCHEMA = f"page_id long, fetched_us long, tables int, cells array<{CELL_TYPE}>"
