@@ -18,6 +18,7 @@ from quotelake.operators.latest import latest_per_key
 from quotelake.plans import history
 from quotelake.plans.common import raw_quotes, stock_contract
 from quotelake.plans.streams import ingest
+from quotelake.plans.zones import state_rows
 from quotelake.presets import stock
 from quotelake.sources import catalog
 from quotelake.tables import read_table
@@ -92,9 +93,18 @@ def table_name(spec: DatasetSpec) -> str:
 
 
 def run_dataset(spark: SparkSession, tables_dir: str, spec_name: str = "stock-ingest") -> DataFrame:
-    """Ingest the topic into a raw zone seeded with the existing history, then snapshot it."""
+    """Ingest the topic into a raw zone and current state seeded with the existing
+    history and store, then snapshot the raw zone into the processed table."""
     spec = load_spec(spark, tables_dir, spec_name)
-    job = ingest(spark, tables_dir, "batch", f"dataset-{spec.spec_name}", seed_raw=raw_quotes(spark, tables_dir))
+    contract = stock_contract(spark, tables_dir, spec.dataset)
+    job = ingest(
+        spark,
+        tables_dir,
+        "batch",
+        f"dataset-{spec.spec_name}",
+        seed_raw=raw_quotes(spark, tables_dir),
+        seed_state=state_rows(spark, tables_dir, contract),
+    )
     snapshot = transform_for(spec)(job.raw_history(spark))
     catalog.publish_table(snapshot, spec.source, table_name(spec), history.warehouse(spark))
     return catalog.read_table_by_name(spark, spec.source, table_name(spec), COLUMNS)

@@ -28,8 +28,13 @@ def ingest(
     policy: str,
     name: str,
     seed_raw: DataFrame | None = None,
+    seed_state: DataFrame | None = None,
 ) -> IngestJob:
-    """Land the topic, then run the ingest stream over it to the end."""
+    """Land the topic, then run the ingest stream over it to the end.
+
+    ``seed_raw`` and ``seed_state`` are typed rows the raw zone and the
+    current state start from.
+    """
     use_utc(spark)
     contract = stock_contract(spark, tables_dir)
     root = run_dir(spark, name)
@@ -37,6 +42,8 @@ def ingest(
     folder = landed_topic(spark, tables_dir, f"{root}/topic/{stock.TOPIC}")
     if seed_raw is not None:
         raw.append_raw(seed_raw.select(*contract.names), job.zones.raw, "seed", job.partition_by)
+    if seed_state is not None:
+        job.seed_state(seed_state)
     job.run(spark, folder)
     return job
 
