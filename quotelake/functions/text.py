@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-# Unicode white space at either end of a text, and the newline deleted inside it.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode white space (with the separators U+001C to U+001F) at either end of a text.
+_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
 
 @lru_cache(maxsize=65536)
@@ -29,6 +29,12 @@ def fold_text(text: str) -> str:
     return kept.replace(".", "")
 
 
+def clean_text(text: str) -> str | None:
+    """Python form of :func:`clean_cell_text`, for code already running in Python."""
+    cleaned = text.replace("\n", "").strip()
+    return cleaned or None
+
+
 @pandas_udf(StringType())
 def _fold_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else fold_text(t))

@@ -16,10 +16,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.text import clean_cell_text, fold_accents, normalize_label
+from quotelake.functions.text import clean_text, fold_text, normalize_label
 from quotelake.presets.stock import BLANK_LABEL_KEYS, DATA_TABLE_CLASS, TableLayout
 
-CELL_TYPE = "struct<tbl:int,row:int,col:int,spans:array<string>>"
+CELL_TYPE = "struct<tbl:int,row:int,col:int,spans:array<string>,label:string,value:string>"
 CELLS_SCHEMA = f"page_id long, fetched_us long, tables int, cells array<{CELL_TYPE}>"
 
 
@@ -82,12 +82,22 @@ class _CellParser(HTMLParser):
 
 
 def page_cells(html: str | None, table_class: str = DATA_TABLE_CLASS) -> tuple[int, list[dict]]:
-    """Parse one page: the number of data tables and their cells in document order."""
+    """Parse one page: the number of data tables and their cells in document order.
+
+    Each cell also carries its folded label text (the last span) and its
+    folded value text (the last span that is non-empty once cleaned), the
+    two texts pairing needs, so no later step calls back into Python.
+    """
     if html is None:
         return 0, []
     parser = _CellParser(table_class)
     parser.feed(html)
     parser.close()
+    for cell in parser.cells:
+        spans = cell["spans"]
+        cell["label"] = fold_text(spans[-1]) if spans else None
+        cleaned = [c for c in (clean_text(t) for t in spans) if c is not None]
+        cell["value"] = fold_text(cleaned[-1]) if cleaned else None
     return parser.tables, parser.cells
 
 
@@ -129,7 +139,7 @@ def page_rows(parsed_pages: DataFrame) -> DataFrame:
 
 def html_cells(parsed_pages: DataFrame) -> DataFrame:
     """One row per data-table cell: page_id, tbl, row, col and span texts."""
-    return parsed_pages.select("page_id", F.inline("cells"))
+    return parsed_pages.select("page_id", F.inline("cells")).select("page_id", "tbl", "row", "col", "spans")
 
 
 def _by_table(layouts: tuple[TableLayout, ...], value) -> Column:
@@ -163,8 +173,11 @@ def pair_cells(
     folded and normalised; a label cell without spans keeps the table's
     previous label. Odd cells are values: the last span that is non-empty
     once cleaned, then folded; a value cell without one gives no pair, and
-    so does a value before any label. All layouts are paired in one pass
-    over the cells; tables without a layout are not read. With ``markers``
+    so does a value before any label. The folded texts come with the cells
+    (see :func:`page_cells`); affixes are plain ASCII without dots, so
+    folding the affixed label equals affixing the folded one. All layouts
+    are paired in one pass over the cells, with no shuffle beyond the
+    cells' own partitioning by page; tables without a layout are not read. With ``markers``
     the page marker rows of :func:`page_rows` pass through with a null field,
     and every page-level column is kept.
     """
@@ -175,9 +188,7 @@ def pair_cells(
     rows = cells.where(in_layout | is_marker) if markers else cells.where(in_layout)
     page_cols = [c for c in ("fetched_us", "tables") if markers and c in cells.columns]
     is_label = F.col("col") % 2 == 0
-    last_span = F.when(F.size("spans") > 0, F.element_at("spans", -1))
-    cleaned = F.filter(F.transform("spans", lambda s: clean_cell_text(s)), lambda s: s.isNotNull())
-    staged = rows.select(
+    named = rows.select(
         "page_id",
         *page_cols,
         "tbl",
@@ -185,11 +196,8 @@ def pair_cells(
         "col",
         is_marker.alias("_is_marker"),
         is_label.alias("_is_label"),
-        F.when(is_label, _affixed(layouts, last_span)).alias("_label_raw"),
-        F.when(~is_label & (F.size(cleaned) > 0), F.element_at(cleaned, -1)).alias("_value_raw"),
-    )
-    named = staged.withColumn("_label", normalize_label(fold_accents("_label_raw"))).withColumn(
-        "_value", fold_accents("_value_raw")
+        F.when(is_label, normalize_label(_affixed(layouts, F.col("label")))).alias("_label"),
+        F.when(~is_label, F.col("value")).alias("_value"),
     )
     window = Window.partitionBy("page_id", "tbl").orderBy("row", "col").rowsBetween(Window.unboundedPreceding, 0)
     current = named.withColumn("field", F.last("_label", ignorenulls=True).over(window))

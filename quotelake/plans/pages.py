@@ -71,7 +71,7 @@ class PageModel:
         return self.rows.where(F.col("tbl").isNotNull()).select("page_id", "tbl", "row", "col", "spans")
 
     def pairs(self, layouts=stock.PAGE_LAYOUTS) -> DataFrame:
-        return extract.pair_cells(self.cells, layouts)
+        return extract.pair_cells(self.rows.where(F.col("tbl").isNotNull()), layouts)
 
     def _fields(self) -> DataFrame:
         return extract.assemble_records(extract.pair_cells(self.rows, stock.PAGE_LAYOUTS, markers=True))

@@ -77,3 +77,10 @@ def test_from_variant_rules(spark):
         (None, None, None, None),
         (None, None, None, None),
     ]
+
+
+def test_cell_cleaning_agrees_with_python(spark):
+    # Made-up cell texts with every kind of edge white space.
+    spaces = "\t\n\x0b\x0c\r \x1c\x1d\x1e\x1f\x85\xa0        　"
+    values = [f"{c}x y{c}" for c in spaces] + [spaces, "​x"]
+    assert one_col(spark, values, text.clean_cell_text) == [text.clean_text(v) for v in values]
