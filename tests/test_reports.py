@@ -164,3 +164,36 @@ def test_legacy_state_keys_statuses(spark, tables, tmp_path):
     )
     got = {r.papel: r.status for r in zones.legacy_state_keys(spark, str(target)).collect()}
     assert got == {"AAAA3": "current_newer", "BBBB4": "legacy_newer", "CCCC3": "orphan"}
+
+
+def _versions_in_order(spark, folder, contract, by_arrival):
+    """State entries and accepted messages, each with its merge order."""
+    out = []
+    for r in _state_rows(spark, folder, contract):
+        order = (0, dt.datetime.min, -1, -1) if by_arrival else (r["process_date"] or dt.datetime.min, 0, dt.datetime.min, -1, -1)
+        out.append((order, r))
+    _, routed = _routed(spark, folder)
+    for m, reason, _, t in routed:
+        if reason is None:
+            arrival = (m["msg_time"], m["msg_partition"], m["msg_offset"])
+            order = (1, *arrival) if by_arrival else (t["process_date"], 1, *arrival)
+            out.append((order, t))
+    return sorted(out, key=lambda x: x[0])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_upsert_current_fields_and_arrival(spark, tables, scale):
+    folder = tables(scale)
+    contract = stock_contract(spark, folder)
+    fields_want, arrival_want = {}, {}
+    for _, row in _versions_in_order(spark, folder, contract, by_arrival=False):
+        merged = fields_want.setdefault(row["papel"], {c: None for c in COLUMNS})
+        for c in COLUMNS:
+            if row[c] is not None:
+                merged[c] = row[c]
+    for _, row in _versions_in_order(spark, folder, contract, by_arrival=True):
+        arrival_want[row["papel"]] = {c: row[c] for c in COLUMNS}
+    got_fields = {r.papel: {c: r[c] for c in COLUMNS} for r in zones.upsert_current_fields(spark, folder).collect()}
+    got_arrival = {r.papel: {c: r[c] for c in COLUMNS} for r in zones.upsert_current_arrival(spark, folder).collect()}
+    assert got_fields == fields_want
+    assert got_arrival == arrival_want
