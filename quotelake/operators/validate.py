@@ -155,7 +155,7 @@ def apply_batch_policy(routed_rows: DataFrame, batch_col: str, broadcast_verdict
     verdict = routed_rows.groupBy(batch_col).agg(F.bool_and("accepted").alias("_batch_ok"))
     if broadcast_verdicts:
         verdict = F.broadcast(verdict)
-    joined = routed_rows.join(verdict, batch_col)
+    joined = routed_rows.join(verdict, routed_rows[batch_col].eqNullSafe(verdict[batch_col])).drop(verdict[batch_col])
     return joined.select(
         *[c for c in routed_rows.columns if c not in ("reason", "accepted")],
         F.when(F.col("_batch_ok"), F.col("reason"))

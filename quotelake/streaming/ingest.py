@@ -167,7 +167,17 @@ class IngestJob:
         writes them in one pass.
         """
         files = files_per_trigger or self.files_per_trigger
-        stream = self.route(read_topic_stream(spark, topic_folder, files))
+        return self.start(read_topic_stream(spark, topic_folder, files), available_now, trigger_seconds)
+
+    def start(self, messages: DataFrame, available_now: bool = True, trigger_seconds: int = 2):
+        """Start the ingest over any streaming frame with the topic's columns
+        (a folder topic, or a Kafka subscription from ``read_kafka_stream``).
+
+        Under the batch policy a Kafka trigger has no landed files; its rows
+        then carry a null batch column and the whole trigger is judged as
+        one batch.
+        """
+        stream = self.route(messages)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.zones.checkpoint)
         if available_now:
             query = writer.trigger(availableNow=True).start()
