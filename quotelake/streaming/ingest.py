@@ -14,6 +14,7 @@ checkpoint; a restarted stream resumes after the last committed batch.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -26,6 +27,25 @@ from quotelake.sources import raw, state
 from quotelake.sources.topic import read_topic_stream
 
 POSITION_COLUMNS = ["msg_partition", "msg_offset", "msg_time"]
+
+
+def run_concurrently(jobs: list) -> None:
+    """Run independent Spark writes from driver threads and wait for all of them.
+
+    The sinks of one micro-batch do not depend on each other, so their jobs
+    share the cluster instead of queueing; the first failure is raised once
+    all have finished (every sink is replay-safe, so a retry repairs it).
+    """
+    if len(jobs) <= 1:
+        for job in jobs:
+            job()
+        return
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        errors = [f.exception() for f in futures]
+    for error in errors:
+        if error is not None:
+            raise error
 DEAD_LETTER_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "value", "reason", "columns"]
 
 
@@ -112,14 +132,18 @@ class IngestJob:
             if totals["rows"] == 0:
                 return
             name = self.batch_name(batch_id)
+            sinks = []
             if totals["bad"] < totals["rows"]:
                 accepted = cached.where("accepted")
-                raw.append_raw(accepted.select(*self.contract.names), self.zones.raw, name, self.partition_by)
-                self._update_state(spark, accepted, batch_id)
+                sinks.append(
+                    lambda: raw.append_raw(accepted.select(*self.contract.names), self.zones.raw, name, self.partition_by)
+                )
+                sinks.append(lambda: self._update_state(spark, accepted, batch_id))
             if totals["bad"] > 0:
                 rejected = cached.where(~F.col("accepted"))
-                self._write_dead_letters(rejected, name)
-                self._update_counts(spark, rejected, batch_id)
+                sinks.append(lambda: self._write_dead_letters(rejected, name))
+                sinks.append(lambda: self._update_counts(spark, rejected, batch_id))
+            run_concurrently(sinks)
         finally:
             cached.unpersist()
 
