@@ -48,6 +48,7 @@ class Contract:
 
 
 def contract_from_json(source: str, dataset: str, schema_json: str) -> Contract:
+    """A contract from the JSON text of a Spark struct schema."""
     return Contract(source, dataset, StructType.fromJson(json.loads(schema_json)))
 
 

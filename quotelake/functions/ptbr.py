@@ -22,19 +22,23 @@ def _sql(c: str) -> str:
 
 
 def null_sentinel_sql(text: str) -> str:
+    """SQL: null when the text is exactly the dash sentinel."""
     return f"nullif({text}, '{SENTINEL}')"
 
 
 def parse_date_sql(text: str) -> str:
+    """SQL: day/month/year text to a midnight timestamp, null unless a real date."""
     return f"CASE WHEN {text} RLIKE '{_DMY}' THEN try_to_timestamp({text}, 'd/M/yyyy') END"
 
 
 def parse_integer_sql(text: str) -> str:
+    """SQL: dots deleted, then an optional minus and digits as a bigint."""
     t = f"translate({text}, '.', '')"
     return f"CASE WHEN {t} RLIKE '{_INTEGER}' THEN try_cast({t} AS bigint) END"
 
 
 def parse_decimal_sql(text: str, dtype: str = "decimal(10,2)") -> str:
+    """SQL: dots and percent signs deleted, comma as decimal point, rounded half up."""
     t = f"translate(translate({text}, '.%', ''), ',', '.')"
     return f"CASE WHEN {t} RLIKE '{_NUMBER}' THEN try_cast({t} AS {dtype}) END"
 

@@ -49,10 +49,12 @@ def with_parsed(messages: DataFrame, contract: Contract) -> DataFrame:
 
 
 def is_object() -> Column:
+    """True for rows whose text parsed as a JSON object."""
     return F.col(KEYS).isNotNull()
 
 
 def field_value(name: str) -> Column:
+    """The VARIANT value of one contract field of the parsed message (null when absent)."""
     return F.col(PARSED).getField(name)
 
 

@@ -47,6 +47,7 @@ def scraped_name(field: str, rules: TypingRules) -> str:
 
 
 def renamed(key: str, rules: TypingRules) -> str:
+    """The typed field name of a record key: percent fields gain the _perc suffix."""
     return key + PERC if key in rules.percent_fields else key
 
 

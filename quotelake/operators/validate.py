@@ -54,14 +54,17 @@ def _objects(messages: DataFrame, contract: Contract) -> DataFrame:
 
 
 def check_required(messages: DataFrame, contract: Contract) -> DataFrame:
+    """Per JSON-object message, the sorted required fields absent or null."""
     return _objects(messages, contract).select(*POSITION, missing_required(contract).alias("missing"))
 
 
 def check_unexpected(messages: DataFrame, contract: Contract) -> DataFrame:
+    """Per JSON-object message, the sorted keys the contract does not name."""
     return _objects(messages, contract).select(*POSITION, unexpected_keys(contract).alias("unexpected"))
 
 
 def check_presence(messages: DataFrame, contract: Contract) -> DataFrame:
+    """Per JSON-object message, the sorted contract fields that are not keys at all."""
     return _objects(messages, contract).select(*POSITION, absent_fields(contract).alias("absent"))
 
 

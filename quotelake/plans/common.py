@@ -11,6 +11,7 @@ from quotelake.tables import read_table, spread
 
 
 def stock_contract(spark: SparkSession, tables_dir: str, dataset: str = stock.DATASET) -> Contract:
+    """The stock source's contract for ``dataset`` from the contracts table."""
     return load_contract(read_table(spark, tables_dir, "dataset_contracts"), stock.SOURCE, dataset)
 
 
@@ -22,11 +23,13 @@ def quote_messages(spark: SparkSession, tables_dir: str, parse: bool = True) ->
 
 
 def raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The existing raw history as stored, with its own column types."""
     use_utc(spark)
     return read_table(spark, tables_dir, "raw_quotes")
 
 
 def fund_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fetch log: one row per attempt, with the page when it succeeded."""
     use_utc(spark)
     return read_table(spark, tables_dir, "fund_pages")
 

@@ -28,6 +28,8 @@ COLUMNS = list(stock.REPORT_COLUMNS)
 
 @dataclass(frozen=True)
 class DatasetSpec:
+    """One dataset's ingest and snapshot settings."""
+
     spec_name: str
     kafka_topic: str
     source: str
@@ -82,6 +84,7 @@ TRANSFORMS: dict[str, Callable[..., DataFrame]] = {
 
 
 def transform_for(spec: DatasetSpec) -> Callable[[DataFrame], DataFrame]:
+    """The spec's snapshot transform with its arguments bound."""
     fn = latest_snapshot if spec.script is None else TRANSFORMS[spec.script]
     kwargs = parse_arguments(spec.script_arguments)
     return lambda rows: fn(rows, spec.key, **kwargs)

@@ -80,10 +80,12 @@ GROUP BY r.papel, r.day
 
 
 def raw_quotes_path(tables_dir: str) -> str:
+    """Where the existing raw history lies among the input tables."""
     return f"{tables_dir.rstrip('/')}/raw_quotes.parquet"
 
 
 def warehouse(spark: SparkSession) -> str:
+    """The processed zone's database folder, below the shared folder."""
     return f"{shared_root(spark)}/warehouse/{stock.SOURCE}.db"
 
 
@@ -115,10 +117,12 @@ def snapshot(history: DataFrame, key: str = stock.KEY, ties: str = "all") -> Dat
 
 
 def publish_snapshot(spark: SparkSession, rows: DataFrame) -> None:
+    """Replace the processed table with ``rows``."""
     catalog.publish_table(rows, stock.SOURCE, stock.DATASET, warehouse(spark))
 
 
 def processed(spark: SparkSession) -> DataFrame:
+    """The processed table read back by name, compact columns selected by name."""
     return catalog.read_table_by_name(spark, stock.SOURCE, stock.DATASET, COLUMNS)
 
 

@@ -110,6 +110,7 @@ class PageModel:
 
 
 def page_model(spark: SparkSession, tables_dir: str) -> PageModel:
+    """The pages of the fetch log, parsed once, ready for every page job."""
     pages = fund_pages(spark, tables_dir)
     return PageModel(pages, extract.parse_pages(spread(pages)))
 
@@ -236,6 +237,7 @@ def rename_percent_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_records(spark: SparkSession, tables_dir: str, model: PageModel | None = None) -> DataFrame:
+    """Every page record typed into all contract columns, extras kept beside."""
     contract = stock_contract(spark, tables_dir)
     model = model or page_model(spark, tables_dir)
     return treat.treat_fields(model.records, contract, stock.STOCK_RULES, keep=["page_id", "extras"])

@@ -125,6 +125,7 @@ def topic_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed topic view with the topic position and the compact columns."""
     return topic_view(spark, tables_dir).select("msg_partition", "msg_offset", *COLUMNS)
 
 
@@ -149,6 +150,7 @@ def state_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current-state view with its internal key and the compact columns."""
     return state_view(spark, tables_dir).select("_key", *COLUMNS)
 
 

@@ -50,6 +50,7 @@ def read_raw(spark: SparkSession, root: str, contract: Contract) -> DataFrame:
 
 
 def zone_exists(spark: SparkSession, root: str) -> bool:
+    """Whether anything was written to the zone yet."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -40,10 +40,12 @@ def versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def version_path(root: str, version: int) -> str:
+    """The folder of snapshot ``version``."""
     return f"{root.rstrip('/')}/version={version:012d}"
 
 
 def latest_version(spark: SparkSession, root: str, at_most: int | None = None) -> int | None:
+    """The newest finished version no newer than ``at_most``, or None."""
     done = [v for v in versions(spark, root) if at_most is None or v <= at_most]
     return done[-1] if done else None
 
