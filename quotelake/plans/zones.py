@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from quotelake.contract import Contract
-from quotelake.functions.values import from_text, variant_kind
+from quotelake.functions.values import from_text
 from quotelake.operators import upsert, validate
 from quotelake.operators.payload import KEYS, PARSED, with_parsed
 from quotelake.plans import history
@@ -91,37 +91,47 @@ def _hint_pattern(hint: str | None) -> str:
     return (hint or "yyyy-MM-dd HH:mm:ss").replace("YYYY", "yyyy")
 
 
-def _strict_value(v: Column, sql_type: str, hint: str | None) -> Column:
-    """A JSON value read as the descriptor's SQL type: BIGINT a JSON integer,
+_INTS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
+_NUMS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT', 'DOUBLE', 'FLOAT')"
+
+
+def _strict_sql(v: str, kind: str, sql_type: str, hint: str | None) -> str:
+    """SQL reading a JSON value as the descriptor's SQL type: BIGINT a JSON integer,
     DOUBLE a JSON number, VARCHAR a JSON string, TIMESTAMP a string in the hint."""
-    kind = variant_kind(v)
+    text = f"(CASE WHEN {kind} = 'STRING' THEN try_variant_get({v}, '$', 'string') END)"
     if sql_type == "TIMESTAMP":
-        text = F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-        return F.try_to_timestamp(text, F.lit(_hint_pattern(hint)))
+        return f"try_to_timestamp({text}, '{_hint_pattern(hint)}')"
     if sql_type == "BIGINT":
-        return F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(v, "$", "bigint"))
+        return f"CASE WHEN {kind} IN {_INTS} THEN try_variant_get({v}, '$', 'bigint') END"
     if sql_type == "DOUBLE":
-        numeric = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
-        return F.when(numeric, v.try_cast("double"))
-    return F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
+        return f"CASE WHEN {kind} IN {_NUMS} OR startswith({kind}, 'DECIMAL') THEN try_cast({v} AS double) END"
+    return text
 
 
 def topic_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The unvalidated topic as a typed table, one column per topic descriptor field."""
+    """The unvalidated topic as a typed table, one column per topic descriptor field.
+
+    A value that is absent or does not convert is null, and so is every
+    field of a message that is not a JSON object.
+    """
     fields = _descriptor_fields(spark, tables_dir, "topic")
     messages = quote_messages(spark, tables_dir).select("msg_partition", "msg_offset", "value")
     mapped = sorted({f["mapping"] for f in fields if f["mapping"] is not None})
     keys = StructType([StructField(m, StringType()) for m in mapped])
-    mapping_contract = Contract(stock.SOURCE, stock.DATASET, keys)
-    parsed = with_parsed(messages, mapping_contract)
+    parsed = with_parsed(messages, Contract(stock.SOURCE, stock.DATASET, keys))
+    kinds = parsed.selectExpr(
+        "*", *[f"schema_of_variant(`{PARSED}`.`{m}`) AS `_kind{i}`" for i, m in enumerate(mapped)]
+    )
+    kind_of = {m: f"`_kind{i}`" for i, m in enumerate(mapped)}
     columns = []
     for f in fields:
         if f["mapping"] is None:
-            value = F.lit(None).cast(_SQL_NAMES.get(f["sql_type"], "string"))
+            value = f"CAST(NULL AS {_SQL_NAMES.get(f['sql_type'], 'string')})"
         else:
-            value = _strict_value(F.col(PARSED).getField(f["mapping"]), f["sql_type"], f["format_hint"])
-        columns.append(F.when(F.col(KEYS).isNotNull(), value).alias(f["field_name"]))
-    return parsed.select("msg_partition", "msg_offset", *columns)
+            v = f"`{PARSED}`.`{f['mapping']}`"
+            value = _strict_sql(v, kind_of[f["mapping"]], f["sql_type"], f["format_hint"])
+        columns.append(f"CASE WHEN `{KEYS}` IS NOT NULL THEN {value} END AS `{f['field_name']}`")
+    return kinds.selectExpr("msg_partition", "msg_offset", *columns)
 
 
 def topic_table(spark: SparkSession, tables_dir: str) -> DataFrame:

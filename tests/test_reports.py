@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import json
+import shutil
 from collections import Counter, defaultdict
 
 import pytest
@@ -144,8 +146,6 @@ def test_upsert_current_by_version(spark, tables, scale):
 
 
 def test_legacy_state_keys_statuses(spark, tables, tmp_path):
-    import shutil
-
     folder = tables("sf0.001")
     target = tmp_path / "tables"
     target.mkdir()
@@ -197,3 +197,63 @@ def test_upsert_current_fields_and_arrival(spark, tables, scale):
     got_arrival = {r.papel: {c: r[c] for c in COLUMNS} for r in zones.upsert_current_arrival(spark, folder).collect()}
     assert got_fields == fields_want
     assert got_arrival == arrival_want
+
+
+def _strict(v, sql_type):
+    if v is None:
+        return None
+    if sql_type == "BIGINT":
+        return v if isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63 else None
+    if sql_type == "DOUBLE":
+        return float(v) if isinstance(v, (int, float, decimal.Decimal)) and not isinstance(v, bool) else None
+    if sql_type == "TIMESTAMP":
+        if not isinstance(v, str):
+            return None
+        try:
+            return dt.datetime.strptime(v, "%Y-%m-%d %H:%M:%S") if len(v) == 19 else None
+        except ValueError:
+            return None
+    return v if isinstance(v, str) else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_topic_table_reads_by_descriptor(spark, tables, scale):
+    folder = tables(scale)
+    types = {"papel": "VARCHAR", "process_date": "TIMESTAMP", "empresa": "VARCHAR", "setor": "VARCHAR",
+             "cotacao": "DOUBLE", "nro_acoes": "BIGINT", "data_ult_cot": "TIMESTAMP",
+             "indicadores_fundamentalistas_div_yield_perc": "DOUBLE"}
+    want = Counter()
+    for m in read_table(spark, folder, "quote_messages").collect():
+        try:
+            obj = json.loads(m["value"], parse_float=decimal.Decimal) if m["value"] is not None else None
+        except ValueError:
+            obj = None
+        obj = obj if isinstance(obj, dict) else {}
+        want[(m["msg_partition"], m["msg_offset"], *[_strict(obj.get(c), types[c]) for c in COLUMNS])] += 1
+    got = Counter((r.msg_partition, r.msg_offset, *[r[c] for c in COLUMNS]) for r in zones.topic_table(spark, folder).collect())
+    assert got == want
+
+
+def test_current_table_reads_by_descriptor(spark, tables):
+    folder = tables("odd")
+    want = {}
+    for e in read_table(spark, folder, "state_entries").collect():
+        if not e["redis_key"].startswith("quotesrc:stock:"):
+            continue
+        f = e["fields"] or {}
+
+        def num(t, kind):
+            if t is None:
+                return None
+            try:
+                return int(t) if kind is int and t.lstrip("-").isdigit() else (float(t) if kind is float else None)
+            except ValueError:
+                return None
+
+        want[e["redis_key"]] = (
+            e["redis_key"][len("quotesrc:stock:"):], f.get("process_date"), f.get("empresa"), f.get("setor"),
+            num(f.get("cotacao"), float), num(f.get("nro_acoes"), int), f.get("data_ult_cot"),
+            num(f.get("indicadores_fundamentalistas_div_yield_perc"), float),
+        )
+    got = {r._key: tuple(r[c] for c in COLUMNS) for r in zones.current_table(spark, folder).collect()}
+    assert got == want
