@@ -363,3 +363,40 @@ def label_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min(stock.VERSION).alias("first_seen"),
         F.max(stock.VERSION).alias("last_seen"),
     )
+
+
+def request_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scrape request: how much of its ticker list became topic messages.
+
+    ``items`` counts list items as written (empty ones included) and
+    ``tickers`` the distinct non-empty trimmed codes; ``fetched`` counts the
+    request's fetch outcomes, ``ok`` the successful ones and ``messages`` the
+    outcomes whose page held a data table (one message each).
+    """
+    use_utc(spark)
+    requests = read_table(spark, tables_dir, "scrape_requests")
+    items = fetch.page_urls(requests).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("items"),
+        F.count_distinct(F.when(F.trim("item") != "", F.trim("item"))).alias("tickers"),
+    )
+    model = page_model(spark, tables_dir)
+    with_table = model.page_info.where(F.col("tables") > 0).select("page_id", F.lit(True).alias("_table"))
+    outcomes = _outcomes(spark, tables_dir).join(with_table, "page_id", "left")
+    per_request = outcomes.groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("fetched"),
+        F.count_if("ok").alias("ok"),
+        F.count_if(F.col("ok") & F.col("_table").isNotNull()).alias("messages"),
+    )
+    return (
+        requests.select("request_id", "requested_at", "spec_name")
+        .join(items, "request_id", "left")
+        .join(per_request, "request_id", "left")
+        .select(
+            "request_id", "requested_at", "spec_name",
+            F.coalesce("items", F.lit(0)).alias("items"),
+            F.coalesce("tickers", F.lit(0)).alias("tickers"),
+            F.coalesce("fetched", F.lit(0)).alias("fetched"),
+            F.coalesce("ok", F.lit(0)).alias("ok"),
+            F.coalesce("messages", F.lit(0)).alias("messages"),
+        )
+    )

@@ -105,3 +105,18 @@ def test_page_urls_keep_items_as_written(spark):
         (3, "ZQXA3", "https://site.test/p=ZQXA3"),
         (4, "", "https://site.test/p="),
     ]
+
+
+def test_request_coverage_agrees_with_the_jobs(spark, tables):
+    folder = tables("odd")
+    coverage = {r.request_id: r for r in pages.request_coverage(spark, folder).collect()}
+    sent = {r.request_id: r["count"] for r in pages.scrape_to_topic(spark, folder).groupBy("request_id").count().collect()}
+    outcomes = pages.fetch_pages(spark, folder)
+    fetched = {r.request_id: r["count"] for r in outcomes.groupBy("request_id").count().collect()}
+    ok = {r.request_id: r["count"] for r in outcomes.where("ok").groupBy("request_id").count().collect()}
+    items = {r.request_id: r["count"] for r in pages.page_urls(spark, folder).groupBy("request_id").count().collect()}
+    for request_id, row in coverage.items():
+        assert row.messages == sent.get(request_id, 0)
+        assert row.fetched == fetched.get(request_id, 0)
+        assert row.ok == ok.get(request_id, 0)
+        assert row.items == items.get(request_id, 0)
