@@ -26,3 +26,10 @@ def test_raw_scan_prunes_columns(spark, tables):
     plan = plan_text(history.read_raw(spark, tables("sf0.001")))
     scanned = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     assert len(scanned.split(",")) == 8
+
+
+def test_each_message_is_parsed_once(spark, tables):
+    for job in (quotes.latest_valid_quote, quotes.route_records, quotes.cast_to_contract):
+        plan = plan_text(job(spark, tables("sf0.001")))
+        assert plan.count("from_json(") == 1, job.__name__
+        assert plan.count("jsonObjectKeys") == 1, job.__name__
