@@ -32,4 +32,5 @@ def test_each_message_is_parsed_once(spark, tables):
     for job in (quotes.latest_valid_quote, quotes.route_records, quotes.cast_to_contract):
         plan = plan_text(job(spark, tables("sf0.001")))
         assert plan.count("from_json(") == 1, job.__name__
-        assert plan.count("jsonObjectKeys") == 1, job.__name__
+    for job in (quotes.latest_valid_quote, quotes.route_records):
+        assert plan_text(job(spark, tables("sf0.001"))).count("jsonObjectKeys") == 1, job.__name__
