@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import html
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql.types import DecimalType, LongType, TimestampType
 
 from quotelake.operators import extract, treat
@@ -80,8 +81,9 @@ def render_page(row: dict, contract) -> str:
     return _table(t0, 0) + _table(t1, 0) + _table(t2, 1) + _table(t3, 1) + _table(t4, 2)
 
 
-def test_pages_round_trip_to_stored_rows(spark, tables):
-    folder = tables("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_pages_round_trip_to_stored_rows(spark, tables, scale):
+    folder = tables(scale)
     contract = stock_contract(spark, folder)
     rows = [
         r.asDict()
