@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import json
 from collections import Counter
@@ -9,6 +10,7 @@ from collections import Counter
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from quotelake.functions import ptbr
 from quotelake.operators import payload, validate
 from quotelake.plans.common import stock_contract
 from tests.brute import route
@@ -67,3 +69,33 @@ def test_generated_messages_route_like_the_rules(spark, tables, objs, junk):
     assert got_route == want_route
     assert got_cast == want_cast
     assert sum(want_route.values()) == len(rows)
+
+
+def _grouped(n: int) -> str:
+    return f"{abs(n):,}".replace(",", ".")
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    decimals=st.lists(st.decimals(min_value=-99999999, max_value=99999999, places=2, allow_nan=False), min_size=1, max_size=40),
+    integers=st.lists(st.integers(min_value=-(2**63) + 1, max_value=2**63 - 1), min_size=1, max_size=40),
+    dates=st.lists(st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2030, 12, 31)), min_size=1, max_size=40),
+    percent=st.booleans(),
+    padded=st.booleans(),
+)
+def test_ptbr_text_round_trips(spark, decimals, integers, dates, percent, padded):
+    def dec_text(d):
+        whole, _, frac = f"{abs(d):.2f}".partition(".")
+        return ("-" if d < 0 else "") + _grouped(int(whole)) + "," + frac + ("%" if percent else "")
+
+    def date_text(d):
+        return d.strftime("%d/%m/%Y") if padded else f"{d.day}/{d.month}/{d.year}"
+
+    rows = [(dec_text(d), None, None) for d in decimals]
+    rows += [(None, ("-" if n < 0 else "") + _grouped(n), None) for n in integers]
+    rows += [(None, None, date_text(d)) for d in dates]
+    df = spark.createDataFrame(rows, "d string, i string, t string")
+    out = df.select(ptbr.parse_decimal("d").alias("d"), ptbr.parse_integer("i").alias("i"), ptbr.parse_date("t").alias("t")).collect()
+    assert [r.d for r in out[: len(decimals)]] == [decimal.Decimal(d).quantize(decimal.Decimal("0.01")) for d in decimals]
+    assert [r.i for r in out[len(decimals) : len(decimals) + len(integers)]] == integers
+    assert [r.t for r in out[len(decimals) + len(integers) :]] == [dt.datetime(d.year, d.month, d.day) for d in dates]
