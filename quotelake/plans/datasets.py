@@ -83,6 +83,21 @@ TRANSFORMS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def register_transform(script: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Register a snapshot transform under the script name specs use.
+
+    The transform takes the raw history, the spec's key and the spec's
+    script arguments (``--name value`` as ``name=value``) and returns the
+    rows to publish.
+    """
+
+    def add(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        TRANSFORMS[script] = fn
+        return fn
+
+    return add
+
+
 def transform_for(spec: DatasetSpec) -> Callable[[DataFrame], DataFrame]:
     """The spec's snapshot transform with its arguments bound."""
     fn = latest_snapshot if spec.script is None else TRANSFORMS[spec.script]
@@ -107,6 +122,8 @@ def run_dataset(spark: SparkSession, tables_dir: str, spec_name: str = "stock-in
         f"dataset-{spec.spec_name}",
         seed_raw=raw_quotes(spark, tables_dir),
         seed_state=state_rows(spark, tables_dir, contract),
+        key=spec.key,
+        partition_by=spec.partition_by,
     )
     snapshot = transform_for(spec)(job.raw_history(spark))
     catalog.publish_table(snapshot, spec.source, table_name(spec), history.warehouse(spark))

@@ -29,16 +29,19 @@ def ingest(
     name: str,
     seed_raw: DataFrame | None = None,
     seed_state: DataFrame | None = None,
+    key: str = stock.KEY,
+    partition_by: str = stock.KEY,
 ) -> IngestJob:
     """Land the topic, then run the ingest stream over it to the end.
 
     ``seed_raw`` and ``seed_state`` are typed rows the raw zone and the
-    current state start from.
+    current state start from; ``key`` is the upsert key and ``partition_by``
+    the raw zone's directory column.
     """
     use_utc(spark)
     contract = stock_contract(spark, tables_dir)
     root = run_dir(spark, name)
-    job = IngestJob(contract, Zones(f"{root}/zones"), NAMESPACE, stock.KEY, stock.KEY, policy)
+    job = IngestJob(contract, Zones(f"{root}/zones"), NAMESPACE, key, partition_by, policy)
     folder = landed_topic(spark, tables_dir, f"{root}/topic/{stock.TOPIC}")
     if seed_raw is not None:
         raw.append_raw(seed_raw.select(*contract.names), job.zones.raw, "seed", job.partition_by)

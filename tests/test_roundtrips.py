@@ -120,3 +120,20 @@ def test_request_coverage_agrees_with_the_jobs(spark, tables):
         assert row.fetched == fetched.get(request_id, 0)
         assert row.ok == ok.get(request_id, 0)
         assert row.items == items.get(request_id, 0)
+
+
+def test_spec_transforms_and_partitioning(spark, tables):
+    from quotelake.plans import datasets
+
+    folder = tables("sf0.001")
+    spec = datasets.load_spec(spark, folder, "stock-by-sector")
+    assert spec.partition_by == "setor" and datasets.parse_arguments(spec.script_arguments) == {"ties": "first"}
+    rows = datasets.custom_transform(spark, folder)
+    assert rows.count() == rows.select("papel").distinct().count()
+
+    @datasets.register_transform("made_up_for_the_test.py")
+    def keyed_rows(history, key):
+        return history.where(history[key].isNotNull())
+
+    assert "made_up_for_the_test.py" in datasets.TRANSFORMS
+    datasets.TRANSFORMS.pop("made_up_for_the_test.py")
