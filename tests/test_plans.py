@@ -34,3 +34,12 @@ def test_each_message_is_parsed_once(spark, tables):
         assert plan.count("from_json(") == 1, job.__name__
     for job in (quotes.latest_valid_quote, quotes.route_records):
         assert plan_text(job(spark, tables("sf0.001"))).count("jsonObjectKeys") == 1, job.__name__
+
+
+def test_page_records_need_one_shuffle_and_one_parse(spark, tables):
+    from quotelake.plans import pages
+
+    plan = plan_text(pages.extract_records(spark, tables("sf0.001")))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
+    assert plan.count("MapInPandas") == 1
+    assert "ArrowEvalPython" not in plan
