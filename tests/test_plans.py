@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from quotelake.plans import history, quotes
+from quotelake.plans import history, pages, quotes
 
 
 def plan_text(df) -> str:
@@ -37,8 +37,6 @@ def test_each_message_is_parsed_once(spark, tables):
 
 
 def test_page_records_need_one_shuffle_and_one_parse(spark, tables):
-    from quotelake.plans import pages
-
     plan = plan_text(pages.extract_records(spark, tables("sf0.001")))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
     assert plan.count("MapInPandas") == 1

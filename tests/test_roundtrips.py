@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from quotelake.operators import fetch, payload, upsert, validate
-from quotelake.plans import history, pages, reports, streams, zones
+from quotelake.plans import datasets, history, pages, reports, streams, zones
 from quotelake.plans.common import stock_contract
 from quotelake.presets import stock
 
@@ -123,8 +123,6 @@ def test_request_coverage_agrees_with_the_jobs(spark, tables):
 
 
 def test_spec_transforms_and_partitioning(spark, tables):
-    from quotelake.plans import datasets
-
     folder = tables("sf0.001")
     spec = datasets.load_spec(spark, folder, "stock-by-sector")
     assert spec.partition_by == "setor" and datasets.parse_arguments(spec.script_arguments) == {"ties": "first"}
