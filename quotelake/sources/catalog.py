@@ -30,12 +30,21 @@ def publish_table(
     table: str,
     database_location: str | None = None,
 ) -> str:
-    """Replace ``database.table`` in full with ``df``; returns the new version's path."""
+    """Replace ``database.table`` in full with ``df``; returns the new version's path.
+
+    With an unchanged schema the swap is one catalog update. A new schema
+    re-creates the table (dropping an external table keeps its files), which
+    readers may briefly see as missing.
+    """
     spark = df.sparkSession
     ensure_database(spark, database, database_location)
     version = f"{_table_location(spark, database)}/{table}/version-{uuid.uuid4().hex}"
     name = f"`{database}`.`{table}`"
-    if spark.catalog.tableExists(f"{database}.{table}"):
+    exists = spark.catalog.tableExists(f"{database}.{table}")
+    if exists and _shape(spark.table(name).schema) != _shape(df.schema):
+        spark.sql(f"DROP TABLE {name}")
+        exists = False
+    if exists:
         df.write.mode("errorifexists").parquet(version)
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(f"{database}.{table}")
@@ -44,6 +53,10 @@ def publish_table(
     return version
 
 
+def _shape(schema) -> set[tuple[str, str]]:
+    return {(f.name, f.dataType.simpleString()) for f in schema.fields}
+
+
 def read_table_by_name(spark: SparkSession, database: str, table: str, columns: list[str]) -> DataFrame:
     """Read a published table, selecting columns by name whatever their file order."""
     return spark.table(f"`{database}`.`{table}`").select(*columns)
