@@ -151,5 +151,5 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         training_positions(docs, F.col("words"))
         .select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
-        .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
+        .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id")
     )
