@@ -143,6 +143,8 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     groups = suspects.groupBy(content).agg(
         F.max(F.struct(F.col(doc_id).alias("id"), F.col("_row").alias("row"))).alias("_keep"), F.count("*").alias("_size")
     )
+    groups.write.parquet(f"{folder}-groups")  # so that the join deals both sides anew and can split a large group
+    groups = spark.read.parquet(f"{folder}-groups")
     verified = suspects.join(groups, F.coalesce(suspects[text], F.lit("")) == groups["_content"]).select(
         *[suspects[c] for c in own],
         F.col("_keep.id").alias("keep_id"),
