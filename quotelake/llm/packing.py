@@ -14,8 +14,8 @@ from quotelake.llm.tokens import default_vocabulary, encoded
 from quotelake.tables import read_table
 
 #: A block is packed at once, in one worker's memory.
-BLOCK_PIECES = 16_384
-BLOCK_BYTES = 96 << 20
+BLOCK_PIECES = 8192
+BLOCK_BYTES = 48 << 20
 _PAIR_REACH = 6
 
 

@@ -9,13 +9,15 @@ from struct import pack
 
 import numpy as np
 
+from quotelake.llm.memory import hold
+
 #: A run of white space and the word after it. (Python counts U+001C to U+001F
 #: as white space; the tokenizers library doesn't.)
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 #: A plain word: what stands before it, Latin letters, closing punctuation.
 _PLAIN = re.compile(r"([\0\n]?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
-_REMEMBERED = 800_000
+_REMEMBERED = 600_000
 _LONGEST = 40
 
 
@@ -115,6 +117,7 @@ _encoders: dict[str, Encoder] = {}
 
 def encoder(vocabulary: str) -> Encoder:
     """This worker's encoder for a vocabulary file, loaded once."""
+    hold("tokens", _encoders.clear)
     if vocabulary not in _encoders:
         _encoders[vocabulary] = Encoder(vocabulary)
     return _encoders[vocabulary]

@@ -13,6 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from quotelake.llm.memory import hold
+
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -89,6 +91,7 @@ def word_hashes(
     Whole texts are read, in slices cut where a word ends, so a text of any
     length needs memory for its hashes only.
     """
+    hold("words", _powers.clear)
     data, offsets = text_buffer(texts)
     first, last = int(offsets[0]), int(offsets[-1])
     hashes, places = [], []
