@@ -102,7 +102,7 @@ def mark_suspects(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     spark = docs.sparkSession
     folder = run_dir(spark, "fingerprints")
-    hashed = docs.withColumn("_fingerprint", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    hashed = docs.withColumn("__fingerprint", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
     rows = hashed.rdd
     total = max(1, docs.count())
     bits, owners = min(63, total.bit_length() + _SPARE_BITS), -(-total // _OWNED)
@@ -119,7 +119,7 @@ def mark_suspects(docs: DataFrame, text: str = "text") -> DataFrame:
         for row in partition:
             yield (*row[:-1], ((row[-1] % (1 << 64)) >> (64 - bits)) in duplicated)
 
-    schema = StructType(list(docs.schema.fields)).add("_suspect", BooleanType(), False)
+    schema = StructType(list(docs.schema.fields)).add("__suspect", BooleanType(), False)
     return spark.createDataFrame(rows.mapPartitionsWithIndex(mark), schema, verifySchema=False)
 
 
@@ -137,21 +137,21 @@ def find_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     marked = mark_suspects(docs.select(own), text)
     spark = docs.sparkSession
     folder = run_dir(spark, "suspects")
-    content = F.coalesce(F.col(text), F.lit("")).alias("_content")
-    marked.filter("_suspect").drop("_suspect").withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    content = F.coalesce(F.col(text), F.lit("")).alias("__content")
+    marked.filter("__suspect").drop("__suspect").withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
     suspects = spark.read.parquet(folder)
     groups = suspects.groupBy(content).agg(
-        F.max(F.struct(F.col(doc_id).alias("id"), F.col("_row").alias("row"))).alias("_keep"), F.count("*").alias("_size")
+        F.max(F.struct(F.col(doc_id).alias("id"), F.col("__row").alias("row"))).alias("__keep"), F.count("*").alias("__size")
     )
     groups.write.parquet(f"{folder}-groups")  # so that the join deals both sides anew and can split a large group
     groups = spark.read.parquet(f"{folder}-groups")
-    verified = suspects.join(groups, F.coalesce(suspects[text], F.lit("")) == groups["_content"]).select(
+    verified = suspects.join(groups, F.coalesce(suspects[text], F.lit("")) == groups["__content"]).select(
         *[suspects[c] for c in own],
-        F.col("_keep.id").alias("keep_id"),
-        F.col("_size").alias("group_size"),
-        (F.col("_keep.row") == F.col("_row")).alias("kept"),
+        F.col("__keep.id").alias("keep_id"),
+        F.col("__size").alias("group_size"),
+        (F.col("__keep.row") == F.col("__row")).alias("kept"),
     )
-    unique = marked.filter("NOT _suspect").select(
+    unique = marked.filter("NOT __suspect").select(
         *own, F.col(doc_id).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept")
     )
     return unique.unionByName(verified)

@@ -59,9 +59,9 @@ def fit_weights(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id", text:
     ``docs`` is counted whole. ``good`` lists ids of target documents; their
     number must be bounded, as they are sent to every task.
     """
-    wanted = good.select(F.col(doc_id).alias("_good")).dropna().distinct()
-    flagged = docs.join(F.broadcast(wanted), docs[doc_id] == wanted["_good"], "left").select(
-        F.col(text).cast("string"), F.col("_good").isNotNull()
+    wanted = good.select(F.col(doc_id).alias("__good")).dropna().distinct()
+    flagged = docs.join(F.broadcast(wanted), docs[doc_id] == wanted["__good"], "left").select(
+        F.col(text).cast("string"), F.col("__good").isNotNull()
     )
     counts = (
         flagged.mapInArrow(_count, "place long, raw long, target long")
@@ -81,21 +81,21 @@ def score(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, sums = batch.column(batch.schema.get_field_index("_scored")), []
+            texts, sums = batch.column(batch.schema.get_field_index("__scored")), []
             for start, end in slices(texts):
                 places, rows = _features(texts[start:end])
                 total = np.zeros(end - start, np.int64)
                 np.add.at(total, rows, weights[places])
                 sums.append(total)
             found = np.concatenate(sums) * _STEP if sums else np.empty(0)
-            kept = [i for i, name in enumerate(batch.schema.names) if name != "_scored"]
+            kept = [i for i, name in enumerate(batch.schema.names) if name != "__scored"]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(i) for i in kept], pa.array(found)], [*[batch.schema.names[i] for i in kept], "log_weight"]
             )
 
     own = docs.drop("log_weight")
     schema = own.schema.add("log_weight", "double")
-    return own.withColumn("_scored", F.col(text).cast("string")).mapInArrow(add, schema)
+    return own.withColumn("__scored", F.col(text).cast("string")).mapInArrow(add, schema)
 
 
 def gumbel_key(doc_id: str = "doc_id", seed: int = 0) -> Column:
@@ -161,11 +161,11 @@ def select_quality(
         .limit(labelled)
     )
     weights = fit_weights(docs, good.filter(part != 0), doc_id, text)
-    known = good.filter(part == 0).select(F.col(doc_id).alias("_good"))
+    known = good.filter(part == 0).select(F.col(doc_id).alias("__good"))
     keys = run_dir(docs.sparkSession, "importance")
     scored = score(docs.select(F.col(doc_id), F.col(text)), weights, text).drop(text)
-    scored.join(F.broadcast(known), scored[doc_id] == known["_good"], "left").select(
-        "log_weight", gumbel_key(doc_id).alias("sampling_key"), F.col("_good").isNotNull().alias("good")
+    scored.join(F.broadcast(known), scored[doc_id] == known["__good"], "left").select(
+        "log_weight", gumbel_key(doc_id).alias("sampling_key"), F.col("__good").isNotNull().alias("good")
     ).write.parquet(keys)
     keys = docs.sparkSession.read.parquet(keys)
     least = keys.filter("good").agg(F.percentile_approx("log_weight", F.lit(lost), F.lit(10_000))).first()[0]

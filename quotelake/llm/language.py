@@ -143,14 +143,14 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", text: str = "text",
 
     Rows without text or language teach nothing; None if no row is left.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("_key"), "_key")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("__key"), "__key")
     usable = labelled.filter(F.col(text).isNotNull() & F.col(lang).isNotNull() & (F.col(text) != ""))
-    named = usable.select(F.col(key).alias("_key"), F.col(lang).cast("string").alias("lang"))
-    chosen = named.distinct().withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= PER_LANGUAGE)
-    chosen = chosen.select(F.col("_key").alias("_chosen"), "lang")
+    named = usable.select(F.col(key).alias("__key"), F.col(lang).cast("string").alias("lang"))
+    chosen = named.distinct().withColumn("__rank", F.row_number().over(order)).filter(F.col("__rank") <= PER_LANGUAGE)
+    chosen = chosen.select(F.col("__key").alias("__chosen"), "lang")
     sample = (
-        usable.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("_lang"))
-        .join(F.broadcast(chosen), F.col("_key").eqNullSafe(F.col("_chosen")) & (F.col("_lang") == F.col("lang")))
+        usable.select(F.col(key).alias("__key"), F.col(text).cast("string").alias("text"), F.col(lang).cast("string").alias("__lang"))
+        .join(F.broadcast(chosen), F.col("__key").eqNullSafe(F.col("__chosen")) & (F.col("__lang") == F.col("lang")))
         .select("text", "lang")
         .mapInArrow(_training_windows, "window binary, lang string")
         .orderBy("lang", "window")
@@ -192,7 +192,7 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, text: str =
             )
 
     schema = own.schema.add("lang_pred", "string").add("score", "double")
-    return own.withColumn("_read", F.when(letters, F.col(text).cast("string"))).mapInArrow(add, schema)
+    return own.withColumn("__read", F.when(letters, F.col(text).cast("string"))).mapInArrow(add, schema)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

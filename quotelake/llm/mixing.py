@@ -47,22 +47,22 @@ def source_targets(sizes: DataFrame, shares: Sequence[Share] = CURRICULUM, most_
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     weights = F.array(*[F.lit(float(share.weight)) for share in shares])
-    named = sizes.withColumn("_share", (F.row_number().over(by_name) - 1) % len(shares)).withColumn(
-        "_weight", weights[F.col("_share")]
+    named = sizes.withColumn("__share", (F.row_number().over(by_name) - 1) % len(shares)).withColumn(
+        "__weight", weights[F.col("__share")]
     )
     most = F.col("source_size") * most_repeats
     whole = Window.partitionBy()
-    by_level = Window.orderBy(most / F.col("_weight"), F.col("source").asc_nulls_last())
+    by_level = Window.orderBy(most / F.col("__weight"), F.col("source").asc_nulls_last())
     before = by_level.rowsBetween(Window.unboundedPreceding, -1)
     left = F.sum("source_size").over(whole) - F.coalesce(F.sum(most).over(before), F.lit(0))
-    weight_left = F.sum("_weight").over(whole) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0))
-    level = named.withColumn("_level", left / weight_left)
-    open_level = F.when(F.col("_level") * F.col("_weight") <= most, F.col("_level"))
-    return level.withColumn("_level", F.max(open_level).over(whole)).select(
+    weight_left = F.sum("__weight").over(whole) - F.coalesce(F.sum("__weight").over(before), F.lit(0.0))
+    level = named.withColumn("__level", left / weight_left)
+    open_level = F.when(F.col("__level") * F.col("__weight") <= most, F.col("__level"))
+    return level.withColumn("__level", F.max(open_level).over(whole)).select(
         "source",
         "source_size",
-        F.least(most.cast("double"), F.col("_level") * F.col("_weight")).alias("target"),
-        F.col("_share").alias("share"),
+        F.least(most.cast("double"), F.col("__level") * F.col("__weight")).alias("target"),
+        F.col("__share").alias("share"),
     )
 
 
@@ -112,31 +112,31 @@ def training_positions(
     """
     added = ("size", "source_size", "target", "taken", "positions")
     own = [c for c in docs.columns if c not in added]
-    sized = docs.withColumn("_size", F.coalesce(size, F.lit(0)).cast("long")).select(*own, "_size")
-    totals = sized.groupBy(F.col(source).alias("source")).agg(F.sum("_size").alias("source_size"))
+    sized = docs.withColumn("__size", F.coalesce(size, F.lit(0)).cast("long")).select(*own, "__size")
+    totals = sized.groupBy(F.col(source).alias("source")).agg(F.sum("__size").alias("source_size"))
     targets = source_targets(totals, shares, most_repeats).select(
-        F.col("source").alias("_source"), "source_size", "target", "share"
+        F.col("source").alias("__source"), "source_size", "target", "share"
     )
-    placed = running_totals(sized, key, {"_before": F.col("_size")}, (source,))
-    joined = placed.join(targets, placed[source].eqNullSafe(targets["_source"]))
+    placed = running_totals(sized, key, {"__before": F.col("__size")}, (source,))
+    joined = placed.join(targets, placed[source].eqNullSafe(targets["__source"]))
     rounds = F.floor(F.col("target") / F.col("source_size"))
     rest = F.col("target") - rounds * F.col("source_size")
-    once_more = (F.col("_before") + F.col("_size") / 2 <= rest).cast("int")
-    copies = F.when(F.col("_size") > 0, F.least(rounds + once_more, F.lit(most_repeats))).otherwise(0).cast("int")
-    middle = F.col("_before") + F.col("_size") / 2
+    once_more = (F.col("__before") + F.col("__size") / 2 <= rest).cast("int")
+    copies = F.when(F.col("__size") > 0, F.least(rounds + once_more, F.lit(most_repeats))).otherwise(0).cast("int")
+    middle = F.col("__before") + F.col("__size") / 2
     times = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.col("_copies"), F.lit(1))),
+        F.sequence(F.lit(1), F.greatest(F.col("__copies"), F.lit(1))),
         lambda copy: _time_of(
             F.least(((copy - 1) * F.col("source_size") + middle) / F.col("target"), F.lit(1.0)), F.col("share"), shares
         ),
     )
-    return joined.withColumn("_copies", copies).select(
+    return joined.withColumn("__copies", copies).select(
         *own,
-        F.col("_size").alias("size"),
+        F.col("__size").alias("size"),
         "source_size",
         "target",
-        (F.col("_size") * F.col("_copies")).alias("taken"),
-        F.when(F.col("_copies") > 0, times).otherwise(F.array().cast("array<double>")).alias("positions"),
+        (F.col("__size") * F.col("__copies")).alias("taken"),
+        F.when(F.col("__copies") > 0, times).otherwise(F.array().cast("array<double>")).alias("positions"),
     )
 
 

@@ -20,29 +20,29 @@ def running_totals(df: DataFrame, key: str, totals: dict[str, Column], within: t
     others = [c for c in df.columns if c != key and c not in within]
     kept = df.columns
     hashed = df.withColumns(
-        {"_hash": F.xxhash64(F.lit(1), F.col(key), *others)}
-        | {f"_add_{name}": value.cast("long") for name, value in totals.items()}
-    ).withColumn("_bucket", F.shiftrightunsigned("_hash", 64 - _BUCKET_BITS).cast("int"))
-    place = [*within, "_bucket"]
-    sums = hashed.groupBy(*place).agg(*[F.sum(f"_add_{name}").alias(f"_sum_{name}") for name in totals])
-    before = Window.partitionBy(*within).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        {"__hash": F.xxhash64(F.lit(1), F.col(key), *others)}
+        | {f"__add_{name}": value.cast("long") for name, value in totals.items()}
+    ).withColumn("__bucket", F.shiftrightunsigned("__hash", 64 - _BUCKET_BITS).cast("int"))
+    place = [*within, "__bucket"]
+    sums = hashed.groupBy(*place).agg(*[F.sum(f"__add_{name}").alias(f"__sum_{name}") for name in totals])
+    before = Window.partitionBy(*within).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = sums.select(
-        *[F.col(c).alias(f"_of_{i}") for i, c in enumerate(place)],
-        *[F.coalesce(F.sum(f"_sum_{name}").over(before), F.lit(0)).alias(f"_base_{name}") for name in totals],
+        *[F.col(c).alias(f"__of_{i}") for i, c in enumerate(place)],
+        *[F.coalesce(F.sum(f"__sum_{name}").over(before), F.lit(0)).alias(f"__base_{name}") for name in totals],
     )
-    same = [hashed[c].eqNullSafe(bases[f"_of_{i}"]) for i, c in enumerate(place)]
+    same = [hashed[c].eqNullSafe(bases[f"__of_{i}"]) for i, c in enumerate(place)]
     condition = same[0]
     for more in same[1:]:
         condition &= more
     inside = (
         Window.partitionBy(*place)
-        .orderBy("_hash", key, *others)
+        .orderBy("__hash", key, *others)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     return hashed.join(bases, condition).select(
         *kept,
         *[
-            (F.col(f"_base_{name}") + F.coalesce(F.sum(f"_add_{name}").over(inside), F.lit(0))).alias(name)
+            (F.col(f"__base_{name}") + F.coalesce(F.sum(f"__add_{name}").over(inside), F.lit(0))).alias(name)
             for name in totals
         ],
     )

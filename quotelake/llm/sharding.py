@@ -74,12 +74,12 @@ def shuffle_into_shards(df: DataFrame, key: str, shards: int = 16, seed: int = 0
             yield pd.Series(permutation.place(rows.to_numpy()))
 
     kept = [c for c in df.columns if c not in ("row_number", "shard", "slot")]
-    placed = number_rows(df.select(kept), key).withColumn("_place", place("row_number"))
+    placed = number_rows(df.select(kept), key).withColumn("__place", place("row_number"))
     return placed.select(
         *kept,
         "row_number",
-        (F.col("_place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_place") / shards).cast("long").alias("slot"),
+        (F.col("__place") % shards).cast("int").alias("shard"),
+        F.floor(F.col("__place") / shards).cast("long").alias("slot"),
     )
 
 
