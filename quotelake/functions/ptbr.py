@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quotelake.functions.values import END
+
 SENTINEL = "-"
-_DMY = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-_INTEGER = "^-?[0-9]+$"
-_NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DMY = "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}" + END
+_INTEGER = "^-?[0-9]+" + END
+_NUMBER = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?" + END
 
 
 def _sql(c: str) -> str:

@@ -26,10 +26,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-INTEGER_TEXT = "^-?[0-9]+$"
-NUMBER_TEXT = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"
+# The very end of a text ("$" also matches before a last newline), without a backslash, which SQL strings would drop.
+END = "(?![^.]|[.])"
+INTEGER_TEXT = "^-?[0-9]+" + END
+NUMBER_TEXT = "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?" + END
 # yyyy-MM-dd, optionally followed by HH:mm:ss and a fraction of a second.
-TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?$"
+TIMESTAMP_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?" + END
 
 _VARIANT_INTEGERS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _INTEGRAL_TYPES = (LongType, IntegerType, ShortType, ByteType)

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-USER_AGENT = "Mozilla/5.0 (X11; Ubuntu; Linux x86_64; rv: 80.0) Gecko/20100101 Firefox/80.0"
+USER_AGENT = "quotelake/1.0"
 MAX_ATTEMPTS = 3
 FETCH_LOG_SCHEMA = "url string, attempt int, http_status int, html string"
 
@@ -81,12 +81,14 @@ def resolve_fetches(log: DataFrame, keys: list[str] | None = None, carry: list[s
     """One outcome per requested ticker from the attempt log.
 
     ``attempts`` counts logged attempts; status, time and page are the last
-    attempt's; ``ok`` is a 200 status. ``carry`` adds more columns of the
+    attempt's; ``ok`` is a 200 status. A log without ``html`` gives outcomes
+    without it, so pages aren't shuffled where only outcomes count. ``carry`` adds more columns of the
     last attempt. A partial aggregate per key.
     """
     keys = ["request_id", "papel"] if keys is None else keys
     carry = [] if carry is None else carry
-    last = F.max_by(F.struct("http_status", "fetched_at", "html", "url", *carry), "attempt")
+    page = ["html"] if "html" in log.columns else []
+    last = F.max_by(F.struct("http_status", "fetched_at", *page, "url", *carry), "attempt")
     out = log.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("attempts"), last.alias("_last"))
     status = F.col("_last.http_status")
     return out.select(
@@ -96,6 +98,6 @@ def resolve_fetches(log: DataFrame, keys: list[str] | None = None, carry: list[s
         status.alias("http_status"),
         F.col("_last.fetched_at").alias("fetched_at"),
         F.coalesce(status == 200, F.lit(False)).alias("ok"),
-        F.when(status == 200, F.col("_last.html")).alias("html"),
+        *[F.when(status == 200, F.col(f"_last.{c}")).alias(c) for c in page],
         *[F.col(f"_last.{c}").alias(c) for c in carry],
     )

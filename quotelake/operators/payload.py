@@ -39,15 +39,26 @@ def _variant_struct(contract: Contract) -> str:
 def with_parsed(messages: DataFrame, contract: Contract) -> DataFrame:
     """Add the message's top-level keys and its contract fields as variants.
 
-    ``_keys`` is null when the text is null, not JSON or not a JSON object;
+    ``_keys`` is null when the text is null, not strict JSON (a repeated key
+    isn't either) or not one JSON object;
     ``_msg`` holds one variant per contract field (null when absent), found
     by exact, case-sensitive name.
     """
-    return messages.withColumn(KEYS, F.json_object_keys(F.col("value"))).withColumn(
+    return messages.withColumn(KEYS, F.when(_one_value(), F.json_object_keys(F.col("value")))).withColumn(
         PARSED, F.from_json(F.col("value"), _variant_struct(contract))
     )
 
 
+def _one_value() -> Column:
+    """True where the text is exactly one strict JSON value.
+
+    The other JSON functions also take single quotes, raw control characters, NaN
+    and text after the value. Inside brackets, a second value makes a longer list.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
+    return F.size(listed.cast("array<variant>")) == 1
+
+
 def is_object() -> Column:
     """True for rows whose text parsed as a JSON object."""
     return F.col(KEYS).isNotNull()
@@ -108,7 +119,7 @@ def parse_payload(messages: DataFrame) -> DataFrame:
     Strings are unescaped, numbers keep their value, booleans read true or
     false, objects and arrays are JSON text and JSON null is a null value.
     """
-    parsed = messages.select(*POSITION, F.from_json(F.col("value"), "map<string,variant>").alias("m"))
+    parsed = messages.where(_one_value()).select(*POSITION, F.from_json(F.col("value"), "map<string,variant>").alias("m"))
     objects = parsed.where(F.col("m").isNotNull())
     return objects.select(
         *POSITION,

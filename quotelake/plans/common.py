@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.contract import Contract, load_contract
 from quotelake.presets import stock
 from quotelake.session import use_utc
-from quotelake.tables import read_table, spread
+from quotelake.tables import read_table
 
 
 def stock_contract(spark: SparkSession, tables_dir: str, dataset: str = stock.DATASET) -> Contract:
@@ -15,11 +15,10 @@ def stock_contract(spark: SparkSession, tables_dir: str, dataset: str = stock.DA
     return load_contract(read_table(spark, tables_dir, "dataset_contracts"), stock.SOURCE, dataset)
 
 
-def quote_messages(spark: SparkSession, tables_dir: str, parse: bool = True) -> DataFrame:
-    """The landed topic; ``parse`` spreads it over all cores for JSON-heavy jobs."""
+def quote_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed topic."""
     use_utc(spark)
-    messages = read_table(spark, tables_dir, "quote_messages")
-    return spread(messages) if parse else messages
+    return read_table(spark, tables_dir, "quote_messages")
 
 
 def raw_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def latest_snapshot(history_rows: DataFrame, key: str, ties: str = "all") -> Dat
 
 def latest_by_sector(history_rows: DataFrame, key: str, ties: str = "all") -> DataFrame:
     """Latest version of each key, laid out by sector for sector-level readers."""
-    return latest_per_key(history_rows, key, stock.VERSION, ties=ties).repartition("setor")
+    return latest_per_key(history_rows, key, stock.VERSION, ties=ties).hint("rebalance", "setor")
 
 
 # Transform scripts a spec may name, by script name.

@@ -23,7 +23,7 @@ from quotelake.plans.common import fund_pages, stock_contract
 from quotelake.presets import stock
 from quotelake.session import run_dir, use_utc
 from quotelake.sources import topic
-from quotelake.tables import read_table, spread
+from quotelake.tables import read_table
 
 
 # Reference SQL (DuckDB, tables as views) for the jobs of this module.
@@ -112,7 +112,7 @@ class PageModel:
 def page_model(spark: SparkSession, tables_dir: str) -> PageModel:
     """The pages of the fetch log, parsed once, ready for every page job."""
     pages = fund_pages(spark, tables_dir)
-    return PageModel(pages, extract.parse_pages(spread(pages)))
+    return PageModel(pages, extract.parse_pages(pages))
 
 
 def html_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,12 +255,13 @@ def page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fetch.resolve_fetches(fund_pages(spark, tables_dir), carry=["page_id"])
+    """One outcome per requested ticker, without the page's text."""
+    return fetch.resolve_fetches(fund_pages(spark, tables_dir).drop("html"), carry=["page_id"])
 
 
 def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One outcome per requested ticker from the fetch log."""
-    return _outcomes(spark, tables_dir).drop("page_id")
+    return fetch.resolve_fetches(fund_pages(spark, tables_dir))
 
 
 def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +351,10 @@ def page_extraction_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in checks)
     errors = per_page.select("page_id", F.expr(f"array_sort(array_compact(array({flags})))").alias("errors"))
     pages = model.pages.where(F.col("http_status") == 200).select("page_id", "request_id", "papel")
-    return pages.join(errors.where(F.size("errors") > 0), "page_id").select("page_id", "request_id", "papel", "errors")
+    # a page without text was never parsed, so it has no data table either
+    found = F.coalesce("errors", F.array(F.lit("not_found")))
+    reported = pages.join(errors, "page_id", "left").withColumn("errors", found).where(F.size("errors") > 0)
+    return reported.select("page_id", "request_id", "papel", "errors")
 
 
 def label_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ COLUMNS = list(stock.REPORT_COLUMNS)
 
 def landed_topic(spark: SparkSession, tables_dir: str, folder: str) -> str:
     """Restore the landed topic files from the topic table, one file per landing_file."""
-    topic.land_topic(quote_messages(spark, tables_dir, parse=False), folder)
+    topic.land_topic(quote_messages(spark, tables_dir), folder)
     return folder
 
 

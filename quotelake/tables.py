@@ -11,20 +11,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that scans as fewer tasks than the session has cores.
-
-    Parse-heavy jobs over a table held in a few large row groups would
-    otherwise run on one or two cores. An input already split into at least
-    as many tasks as there are cores (any large table) is returned as it is,
-    so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def settle(df: DataFrame) -> DataFrame:
     """Compute the frame's columns once before any later filter looks at them.
 

@@ -9,9 +9,9 @@ import re
 
 from pyspark.sql.types import DecimalType, LongType, StringType, TimestampType
 
-INT = re.compile(r"^-?[0-9]+$")
-NUM = re.compile(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
-TS = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?)?$")
+INT = re.compile(r"^-?[0-9]+\Z")
+NUM = re.compile(r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\Z")
+TS = re.compile(r"^([0-9]{4})-([0-9]{2})-([0-9]{2})( ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?)?\Z")
 
 
 def parse(value):
