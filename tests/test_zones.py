@@ -69,7 +69,7 @@ def test_stream_sinks_survive_a_replay(spark, tables):
     contract = stock_contract(spark, folder)
     root = run_dir(spark, "stream-replay")
     job = IngestJob(contract, Zones(f"{root}/zones"), streams.NAMESPACE, policy="record")
-    routed = job.route(quote_messages(spark, folder, parse=False))
+    routed = job.route(quote_messages(spark, folder))
     job.process_batch(routed, 0)
     job.process_batch(routed, 0)
     once = rows_of(job.raw_history(spark))
