@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import upsert
-from quotelake.plans.common import quote_messages, stock_contract
+from quotelake.plans.common import stock_contract
+from quotelake.plans.zones import state_rows
 from quotelake.presets import stock
 from quotelake.session import run_dir, use_utc
 from quotelake.sources import raw, topic
-from quotelake.streaming.ingest import IngestJob, Zones
+from quotelake.streaming.ingest import FALLBACK_SUFFIX, FallbackSink, IngestJob, Zones
+from quotelake.tables import read_table
 
 NAMESPACE = f"{stock.SOURCE}:{stock.DATASET}"
 COLUMNS = list(stock.REPORT_COLUMNS)
 
 
-def landed_topic(spark: SparkSession, tables_dir: str, folder: str) -> str:
-    """Restore the landed topic files from the topic table, one file per landing_file."""
-    topic.land_topic(quote_messages(spark, tables_dir), folder)
+def landed_topic(spark: SparkSession, tables_dir: str, folder: str, table: str = "quote_messages") -> str:
+    """Restore the landed topic files from a table of messages, one file per landing_file."""
+    topic.land_topic(read_table(spark, tables_dir, table), folder)
     return folder
 
 
@@ -31,18 +33,21 @@ def ingest(
     seed_state: DataFrame | None = None,
     key: str = stock.KEY,
     partition_by: str = stock.KEY,
+    table: str = "quote_messages",
+    fallback: FallbackSink | None = None,
 ) -> IngestJob:
     """Land the topic, then run the ingest stream over it to the end.
 
     ``seed_raw`` and ``seed_state`` are typed rows the raw zone and the
     current state start from; ``key`` is the upsert key and ``partition_by``
-    the raw zone's directory column.
+    the raw zone's directory column. ``table`` holds the messages to land. ``fallback``
+    is handed the rejected messages.
     """
     use_utc(spark)
     contract = stock_contract(spark, tables_dir)
     root = run_dir(spark, name)
-    job = IngestJob(contract, Zones(f"{root}/zones"), NAMESPACE, key, partition_by, policy)
-    folder = landed_topic(spark, tables_dir, f"{root}/topic/{stock.TOPIC}")
+    job = IngestJob(contract, Zones(f"{root}/zones"), NAMESPACE, key, partition_by, policy, fallback=fallback)
+    folder = landed_topic(spark, tables_dir, f"{root}/topic/{stock.TOPIC}", table)
     if seed_raw is not None:
         raw.append_raw(seed_raw.select(*contract.names), job.zones.raw, "seed", job.partition_by)
     if seed_state is not None:
@@ -81,6 +86,37 @@ def stream_dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame
     return counts.select("reason", F.col("messages").cast("bigint"), "last_seen")
 
 
+def stream_fallback_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of later scrape runs that the ingest stream sent to the fallback topic.
+
+    One invalid message sends its whole landed file there, each message unchanged
+    and with its reason beside it.
+    """
+    folder = f"{run_dir(spark, 'fallback')}/{stock.TOPIC}{FALLBACK_SUFFIX}"
+    ingest(spark, tables_dir, "batch", "ingest-fallback", table="topic_runs", fallback=topic.folder_sink(folder))
+    columns = "topic string, value string, reason string"
+    if not raw.zone_exists(spark, folder):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(folder).select("topic", "value", "reason")
+
+
+def state_bucketed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state after later scrape runs, and which of its buckets they rewrote.
+
+    The state starts from the store dump; each trigger rewrites only the buckets of
+    the tickers it holds.
+    """
+    use_utc(spark)
+    entries = state_rows(spark, tables_dir, stock_contract(spark, tables_dir))
+    job = ingest(spark, tables_dir, "record", "bucketed-state", seed_state=entries, table="topic_runs")
+    store = job.state_store
+    rows = store.read(spark).select("*", store.bucket().alias("bucket"))
+    rewritten = F.col("bucket").isin(store.changed_since(spark, 0))
+    return upsert.with_state_key(rows, NAMESPACE, stock.KEY).select(
+        "_key", stock.KEY, stock.VERSION, "empresa", "setor", "cotacao", "nro_acoes", "bucket", rewritten.alias("rewritten")
+    )
+
+
 def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic read as a stream from its earliest file into a Parquet sink."""
     use_utc(spark)

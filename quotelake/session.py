@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,11 +12,18 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def build_session(app_name: str = "quotelake", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC, adaptive execution)."""
+def build_session(
+    app_name: str = "quotelake", master: str | None = None, checkpoint_dir: str | None = None
+) -> SparkSession:
+    """A session with the settings the jobs assume (UTC, adaptive execution).
+
+    ``checkpoint_dir`` sets the shared folder where the cluster's settings name none.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
@@ -28,31 +34,20 @@ def build_session(app_name: str = "quotelake", master: str | None = None) -> Spa
     return spark
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder that the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder that ``spark.checkpoint.dir`` names, or the session's checkpoint folder.
 
-    Jobs write their zones, checkpoints and lineage cuts below it. A local
-    session without the setting gets a fresh temporary folder; a cluster
-    session without it is an error, since executors and the driver must see
-    the same files.
+    Jobs write their zones, checkpoints and lineage cuts below it. A session
+    without either is an error, since executors and the driver must see the same files.
     """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not _is_local(spark):
+    root = configured or spark.sparkContext.getCheckpointDir()
+    if not root:
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder shared by the cluster; "
             "quotelake writes its zones and checkpoints below it"
         )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    return root.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -1,0 +1,62 @@
+"""Numbered commits: small JSON files that say which data files make up a version.
+
+A writer first finishes its data under a name nobody reads and then publishes
+one commit naming it. The commit appears by a rename, so a reader sees the old
+version or the new one, and data without a commit doesn't count.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import SparkSession
+
+SUFFIX = ".json"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A path and its file system, as the session's Hadoop settings give them."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _name(folder: str, number: int) -> str:
+    return f"{folder}/{number:012d}{SUFFIX}"
+
+
+def numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The commits in ``folder``, oldest first."""
+    path, fs = hadoop_path(spark, folder)
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return sorted(int(n[: -len(SUFFIX)]) for n in names if n.endswith(SUFFIX) and not n.startswith("."))
+
+
+def read(spark: SparkSession, folder: str, number: int) -> dict:
+    """What commit ``number`` says."""
+    path, fs = hadoop_path(spark, _name(folder, number))
+    stream = fs.open(path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, folder: str, number: int, content: dict) -> None:
+    """Add commit ``number``; an error if it is there already."""
+    final, fs = hadoop_path(spark, _name(folder, number))
+    draft, _ = hadoop_path(spark, f"{folder}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps(content).encode()))
+    stream.close()
+    if fs.exists(final) or not fs.rename(draft, final):
+        fs.delete(draft, False)
+        raise FileExistsError(f"commit {number} of {folder} was published by another writer")
+
+
+def remove(spark: SparkSession, folder: str, number: int) -> None:
+    """Take back commit ``number``, which the caller published in this run."""
+    path, fs = hadoop_path(spark, _name(folder, number))
+    fs.delete(path, False)

@@ -1,18 +1,22 @@
 """The raw zone: an append-only Parquet history, one directory per key value.
 
-Layout: ``<root>/<partition_by>=<value>/batch=<batch id>/part-*.parquet``.
-Each append names its batch; an append is a dynamic partition overwrite of
+Layout: ``<root>/<partition_by>_dir=<value>/batch=<batch id>/part-*.parquet``.
+The files hold the key too, as a directory name can't tell an empty text from
+null. Each append names its batch; an append is a dynamic partition overwrite of
 the ``(value, batch)`` directories it touches, so replaying a batch replaces
 its own files and never duplicates rows. Readers scan the root with the
-contract's schema, which also types the partition column.
+contract's schema.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.contract import Contract
+from quotelake.sources import commits
 
 BATCH = "batch"
 
@@ -31,13 +35,19 @@ def append_raw(
     several writers.
     """
     staged = rows if batch is None else rows.withColumn(BATCH, F.lit(batch))
-    staged = staged.withColumn(BATCH, F.col(BATCH).cast("string")).hint("rebalance", partition_by, BATCH)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by, BATCH)
-        .parquet(root)
-    )
+    folder = f"{partition_by}_dir"
+    staged = staged.withColumns({BATCH: F.col(BATCH).cast("string"), folder: F.col(partition_by)})
+    _overwrite(staged.hint("rebalance", partition_by, BATCH), root, folder, BATCH)
+
+
+def replace_batch(rows: DataFrame, root: str, batch: str) -> None:
+    """Write rows as batch ``batch`` of a folder, instead of what an earlier attempt left."""
+    _overwrite(rows.withColumn(BATCH, F.lit(batch)), root, BATCH)
+
+
+def _overwrite(rows: DataFrame, root: str, *directories: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*directories).parquet(root)
 
 
 def read_raw(spark: SparkSession, root: str, contract: Contract) -> DataFrame:
@@ -51,27 +61,34 @@ def read_raw(spark: SparkSession, root: str, contract: Contract) -> DataFrame:
 
 def zone_exists(spark: SparkSession, root: str) -> bool:
     """Whether anything was written to the zone yet."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = commits.hadoop_path(spark, root)
     return bool(fs.exists(path))
 
 
 def compact_raw(
     spark: SparkSession,
     source_root: str,
-    target_root: str,
+    table_root: str,
     contract: Contract,
     partition_by: str = "papel",
-    batch: str = "compacted",
 ) -> DataFrame:
     """Rewrite a history into few files per key directory, without exact repeats.
 
     Rows equal in every contract column (nulls equal) are kept once; rows
-    that differ in any column, ties included, all stay. The result is written
-    to a new root, so readers of the old one never see a mix; swap readers to
-    it by pointing the raw table at ``target_root``.
+    that differ in any column, ties included, all stay. The result is a new
+    folder below ``table_root``; one commit then makes it what
+    :func:`compacted_root` gives, so readers see the old history or the new one.
     """
     history = read_raw(spark, source_root, contract)
-    append_raw(history.dropDuplicates(), target_root, batch, partition_by)
-    return read_raw(spark, target_root, contract)
+    name = f"history-{uuid.uuid4().hex[:12]}"
+    append_raw(history.dropDuplicates(), f"{table_root}/{name}", "compacted", partition_by)
+    done = commits.numbers(spark, f"{table_root}/versions")
+    commits.publish(spark, f"{table_root}/versions", done[-1] + 1 if done else 0, {"folder": name})
+    return read_raw(spark, compacted_root(spark, table_root), contract)
+
+
+def compacted_root(spark: SparkSession, table_root: str) -> str:
+    """The folder of the newest finished compaction."""
+    versions = f"{table_root}/versions"
+    newest = commits.numbers(spark, versions)[-1]
+    return f"{table_root}/{commits.read(spark, versions, newest)['folder']}"

@@ -8,12 +8,15 @@ trigger replays the landed batches one by one.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from quotelake.contract import Contract
 from quotelake.functions.values import to_utc_text
+from quotelake.sources.raw import replace_batch
 
 MESSAGE_COLUMNS = ["topic", "msg_partition", "msg_offset", "msg_time", "msg_key", "value"]
 TOPIC_SCHEMA = (
@@ -110,6 +113,25 @@ def read_kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFram
     )
 
 
+def folder_sink(folder: str) -> Callable[[DataFrame, str], None]:
+    """A sink for a stream's named batches of messages; a batch sent again replaces itself."""
+    return lambda messages, batch: replace_batch(messages, folder, batch)
+
+
+def kafka_sink(servers: str) -> Callable[[DataFrame, str], None]:
+    """Sends each message to the topic it names (needs the Kafka connector).
+
+    Kafka keeps what was sent, so a replayed batch sends its messages again.
+    """
+
+    def send(messages: DataFrame, batch: str) -> None:
+        headers = F.array(F.struct(F.lit("reason").alias("key"), F.encode("reason", "UTF-8").alias("value")))
+        rows = messages.select("topic", "value", headers.alias("headers"))
+        rows.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+    return send
+
+
 def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
     """Publish messages to a Kafka topic, unkeyed (needs the Kafka connector)."""
     messages.select("value").write.format("kafka").option("kafka.bootstrap.servers", servers).option(

@@ -6,14 +6,14 @@ current-state store, rejected rows to dead letters with their reason, and a
 running count of rejections per reason is kept beside them.
 
 Every sink is keyed by the batch id (and a tag of the checkpoint), so a
-batch replayed after a failure replaces what its first attempt wrote and
-never adds rows twice. The stream's offsets and commits live in the
+batch replayed after a failure never adds rows twice. The stream's offsets and commits live in the
 checkpoint; a restarted stream resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -23,10 +23,16 @@ from pyspark.sql import functions as F
 
 from quotelake.contract import Contract
 from quotelake.operators import upsert, validate
-from quotelake.sources import raw, state
+from quotelake.sources import raw
+from quotelake.sources.state import KeyedStore
 from quotelake.sources.topic import read_topic_stream
 
 POSITION_COLUMNS = ["msg_partition", "msg_offset", "msg_time"]
+DEAD_LETTER_COLUMNS = [*POSITION_COLUMNS, "value", "reason", "columns"]
+FALLBACK_SUFFIX = "Fallback"
+
+# Takes a trigger's rejected messages (topic, value, reason) and the trigger's name.
+FallbackSink = Callable[[DataFrame, str], None]
 
 
 def run_concurrently(jobs: list) -> None:
@@ -46,7 +52,6 @@ def run_concurrently(jobs: list) -> None:
     for error in errors:
         if error is not None:
             raise error
-DEAD_LETTER_COLUMNS = ["msg_partition", "msg_offset", "msg_time", "value", "reason", "columns"]
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,9 @@ class IngestJob:
     ``policy='batch'`` rejects a whole micro-batch when any row is invalid
     (its valid rows get the reason batch_rejected); ``policy='record'``
     judges every row alone. ``presence`` adds the legacy rule that every
-    contract key must appear.
+    contract key must appear. ``fallback`` is handed every rejected message
+    besides the dead letters, for example to send it to another topic.
+    The newest ``keep_versions`` versions of the current state stay readable.
     """
 
     contract: Contract
@@ -97,8 +104,12 @@ class IngestJob:
     batch_col: str = "landing_file"
     files_per_trigger: int = 64
     tag: str = field(default="")
+    fallback: FallbackSink | None = None
+    keep_versions: int = 100
 
     def __post_init__(self) -> None:
+        self.state_store = KeyedStore(self.zones.state, self.key, keep=self.keep_versions)
+        self.count_store = KeyedStore(self.zones.reject_counts, "reason", buckets=1, keep=self.keep_versions)
         if not self.tag:
             self.tag = hashlib.sha1(self.zones.checkpoint.encode()).hexdigest()[:8]
 
@@ -107,7 +118,7 @@ class IngestJob:
 
     def route(self, messages: DataFrame) -> DataFrame:
         """Route topic rows (a stream or a static frame) against the contract."""
-        keep = [c for c in [*POSITION_COLUMNS, "value", self.batch_col] if c in messages.columns]
+        keep = [c for c in ["topic", *POSITION_COLUMNS, "value", self.batch_col] if c in messages.columns]
         return validate.routed(messages, self.contract, keep=keep, presence=self.presence)
 
     def judge(self, routed: DataFrame) -> DataFrame:
@@ -123,57 +134,56 @@ class IngestJob:
 
     def process_batch(self, routed: DataFrame, batch_id: int) -> None:
         """Write one micro-batch of routed rows to the zones (replay-safe)."""
-        spark = routed.sparkSession
-        cached = self.judge(routed).persist(StorageLevel.MEMORY_AND_DISK)
+        cached = routed.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            totals = cached.agg(
+            judged = self.judge(cached)
+            totals = judged.agg(
                 F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("accepted")).alias("bad")
             ).first()
-            if totals["rows"] == 0:
-                return
             name = self.batch_name(batch_id)
             sinks = []
             if totals["bad"] < totals["rows"]:
-                accepted = cached.where("accepted")
+                accepted = judged.where("accepted")
                 sinks.append(
                     lambda: raw.append_raw(accepted.select(*self.contract.names), self.zones.raw, name, self.partition_by)
                 )
-                sinks.append(lambda: self._update_state(spark, accepted, batch_id))
+                sinks.append(lambda: self._update_state(accepted, batch_id))
             if totals["bad"] > 0:
-                rejected = cached.where(~F.col("accepted"))
+                rejected = judged.where(~F.col("accepted"))
                 sinks.append(lambda: self._write_dead_letters(rejected, name))
-                sinks.append(lambda: self._update_counts(spark, rejected, batch_id))
+                sinks.append(lambda: self._update_counts(rejected, batch_id))
+                if self.fallback:
+                    messages = rejected.select(F.concat("topic", F.lit(FALLBACK_SUFFIX)).alias("topic"), "value", "reason")
+                    sinks.append(lambda: self.fallback(messages, name))
             run_concurrently(sinks)
         finally:
             cached.unpersist()
 
     def _write_dead_letters(self, rejected: DataFrame, name: str) -> None:
-        rows = rejected.select(*DEAD_LETTER_COLUMNS).withColumn(raw.BATCH, F.lit(name))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(raw.BATCH).parquet(
-            self.zones.dead_letters
-        )
+        raw.replace_batch(rejected.select(*DEAD_LETTER_COLUMNS), self.zones.dead_letters, name)
+
+    def _merge_state(self, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+        return upsert.merge_current(stored, rows, self.key, self.contract.names)
 
-    def _update_state(self, spark: SparkSession, accepted: DataFrame, batch_id: int) -> None:
-        previous = state.read_state(spark, self.zones.state, at_most=batch_id)
-        new_rows = upsert.with_order(accepted.select(*POSITION_COLUMNS, *self.contract.names), upsert.MESSAGE_SOURCE)
-        merged = upsert.merge_current(previous, new_rows, self.key, self.contract.names)
-        state.write_state(merged, self.zones.state, batch_id + 1)
+    def _update_state(self, accepted: DataFrame, batch_id: int) -> None:
+        rows = upsert.with_order(accepted.select(*POSITION_COLUMNS, *self.contract.names), upsert.MESSAGE_SOURCE)
+        self.state_store.update(rows, self._merge_state, batch_id + 1)
 
-    def _update_counts(self, spark: SparkSession, rejected: DataFrame, batch_id: int) -> None:
-        previous = state.read_state(spark, self.zones.reject_counts, at_most=batch_id)
+    def _update_counts(self, rejected: DataFrame, batch_id: int) -> None:
         counts = rejected.groupBy("reason").agg(
             F.count(F.lit(1)).alias("messages"), F.max("msg_time").alias("last_seen")
         )
-        if previous is not None:
-            counts = previous.unionByName(counts)
-        merged = counts.groupBy("reason").agg(F.sum("messages").alias("messages"), F.max("last_seen").alias("last_seen"))
-        state.write_state(merged, self.zones.reject_counts, batch_id + 1)
+
+        def merge(stored: DataFrame | None, added: DataFrame) -> DataFrame:
+            both = added if stored is None else stored.unionByName(added)
+            return both.groupBy("reason").agg(F.sum("messages").alias("messages"), F.max("last_seen").alias("last_seen"))
+
+        self.count_store.update(counts, merge, batch_id + 1)
 
     def seed_state(self, rows: DataFrame) -> None:
         """Start the current state from existing typed rows (version 0)."""
         ordered = upsert.with_order(rows.select(*self.contract.names), upsert.STATE_SOURCE)
-        merged = upsert.merge_current(None, ordered, self.key, self.contract.names)
-        state.write_state(merged, self.zones.state, 0)
+        self.state_store.update(ordered, self._merge_state, 0)
 
     def run(
         self,
@@ -215,7 +225,7 @@ class IngestJob:
         return raw.read_raw(spark, self.zones.raw, self.contract)
 
     def current_state(self, spark: SparkSession) -> DataFrame | None:
-        return state.read_state(spark, self.zones.state)
+        return self.state_store.read(spark)
 
     def dead_letters(self, spark: SparkSession) -> DataFrame | None:
         if not raw.zone_exists(spark, self.zones.dead_letters):
@@ -223,4 +233,4 @@ class IngestJob:
         return spark.read.parquet(self.zones.dead_letters)
 
     def reject_counts(self, spark: SparkSession) -> DataFrame | None:
-        return state.read_state(spark, self.zones.reject_counts)
+        return self.count_store.read(spark)

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from quotelake.operators import validate
 from quotelake.plans import history, streams
 from quotelake.plans.common import quote_messages, stock_contract
+from quotelake.plans.zones import state_rows
 from quotelake.presets import stock
 from quotelake.session import run_dir
-from quotelake.sources import raw, state
+from quotelake.sources import raw
+from quotelake.sources.state import KeyedStore
 from quotelake.streaming.ingest import IngestJob, Zones
+from quotelake.tables import read_table
 
 COLUMNS = list(stock.REPORT_COLUMNS)
 
@@ -37,13 +41,48 @@ def test_publish_twice_holds_one_copy(spark, tables):
     assert once == rows_of(history.snapshot_processed(spark, folder))
 
 
-def test_state_versions_pick_newest_finished(spark):
-    root = run_dir(spark, "state-test")
-    state.write_state(spark.createDataFrame([(1,)], "x int"), root, 0)
-    state.write_state(spark.createDataFrame([(2,)], "x int"), root, 3)
-    assert state.versions(spark, root) == [0, 3]
-    assert state.read_state(spark, root).collect()[0].x == 2
-    assert state.read_state(spark, root, at_most=2).collect()[0].x == 1
+def _newest(stored, added):
+    both = added if stored is None else stored.unionByName(added)
+    return both.groupBy("k").agg(F.max("v").alias("v"))
+
+
+def test_state_update_rewrites_only_touched_buckets(spark):
+    store = KeyedStore(run_dir(spark, "state-test"), "k", buckets=16)
+    assert store.read(spark) is None
+    store.update(spark.range(100).select(F.col("id").alias("k"), F.lit(0).alias("v")), _newest, 0)
+    before = store.latest(spark)[1]
+    change = spark.createDataFrame([(7, 5)], "k long, v int")
+    store.update(change, _newest, 1)
+    store.update(spark.createDataFrame([(7, 9)], "k long, v int"), _newest, 1)  # a replay: applied once
+    after = store.latest(spark)[1]
+    touched = change.select(store.bucket()).first()[0]
+    assert [b for b in after if after[b] != before[b]] == [str(touched)]
+    assert store.changed_since(spark, 0) == [touched]
+    again = KeyedStore(store.root, "k", buckets=16)
+    assert {r.k: r.v for r in again.read(spark).collect()} == {k: 5 if k == 7 else 0 for k in range(100)}
+
+
+def test_vacuum_keeps_the_newest_versions_readable(spark):
+    store = KeyedStore(run_dir(spark, "vacuum-test"), "k", buckets=4)
+    for version in range(5):
+        store.update(spark.createDataFrame([(version % 3, version)], "k long, v int"), _newest, version)
+    kept = {v: sorted(map(tuple, store.read(spark, v).collect())) for v in (3, 4)}
+    assert KeyedStore(store.root, "k", buckets=4).vacuum(spark, 1) == []  # not its own versions
+    assert store.vacuum(spark, 2) == [0, 1, 2] and store.vacuum(spark, 2) == []
+    assert store.versions(spark) == [3, 4]
+    assert {v: sorted(map(tuple, store.read(spark, v).collect())) for v in (3, 4)} == kept
+
+
+def test_raw_zone_keeps_empty_tickers_apart_from_null(spark, tables):
+    contract = stock_contract(spark, tables("sf0.001"))
+    root = run_dir(spark, "empty-ticker")
+    rows = spark.createDataFrame([("",), (None,), ("ZQXA3",), ("ZQXA3",)], "papel string")
+    rows = rows.select("papel", *[F.lit(None).cast(contract.type_of(n)).alias(n) for n in contract.names if n != "papel"])
+    raw.append_raw(rows, f"{root}/zone", "b1")
+    assert Counter(r.papel for r in raw.read_raw(spark, f"{root}/zone", contract).collect()) == {"": 1, None: 1, "ZQXA3": 2}
+    for _ in range(2):
+        compacted = raw.compact_raw(spark, f"{root}/zone", f"{root}/compacted", contract)
+        assert Counter(r.papel for r in compacted.collect()) == {"": 1, None: 1, "ZQXA3": 1}
 
 
 def test_record_stream_equals_static_routing(spark, tables):
@@ -54,14 +93,33 @@ def test_record_stream_equals_static_routing(spark, tables):
     assert streamed == static
 
 
-def test_batch_stream_keeps_only_clean_files(spark, tables):
-    folder = tables("sf0.01")
+def test_batch_stream_keeps_clean_files_and_sends_the_others_back(spark, tables):
+    folder = tables("sf0.001")
+    contract = stock_contract(spark, folder)
+    messages = read_table(spark, folder, "topic_runs")
+    routed = validate.routed(messages, contract, keep=["landing_file", "value"]).collect()
+    bad = {r.landing_file for r in routed if not r.accepted}
+    landed = Counter(tuple(r[c] for c in COLUMNS) for r in routed if r.landing_file not in bad)
+    sent = Counter(
+        ("stockFallback", r.value, r.reason or validate.BATCH_REJECTED) for r in routed if r.landing_file in bad
+    )
+    assert landed and sent
+    assert rows_of(streams.ingest(spark, folder, "batch", "clean-files", table="topic_runs").raw_history(spark)) == landed
+    assert Counter(map(tuple, streams.stream_fallback_topic(spark, folder).collect())) == sent
+
+
+def test_bucketed_state_equals_one_merge(spark, tables):
+    folder = tables("sf0.001")
     contract = stock_contract(spark, folder)
-    verdicts = validate.route_batch(quote_messages(spark, folder), contract)
-    clean = [r.landing_file for r in verdicts.where("accepted").collect()]
-    routed = validate.routed(quote_messages(spark, folder), contract, keep=["landing_file"])
-    static = rows_of(routed.where(F.col("landing_file").isin(clean) & F.col("accepted")))
-    assert rows_of(streams.ingest_stream(spark, folder)) == static
+    rows = {r.papel: r for r in streams.state_bucketed_upsert(spark, folder).collect()}
+    newest = {r.papel: ((r.process_date or datetime.min), 0, r.cotacao) for r in state_rows(spark, folder, contract).collect()}
+    accepted = validate.accepted_rows(read_table(spark, folder, "topic_runs"), contract).collect()
+    for r in accepted:
+        found = (r.process_date, 1, r.msg_time, r.msg_partition, r.msg_offset, r.cotacao)
+        newest[r.papel] = max(newest.get(r.papel, (datetime.min, 0)), found)
+    assert {k: r.cotacao for k, r in rows.items()} == {k: v[-1] for k, v in newest.items()}
+    touched = {rows[r.papel].bucket for r in accepted}
+    assert all(r.rewritten == (r.bucket in touched) for r in rows.values())
 
 
 def test_stream_sinks_survive_a_replay(spark, tables):
