@@ -10,6 +10,7 @@ field, and map functions.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -23,62 +24,72 @@ CELL_TYPE = "struct<tbl:int,row:int,col:int,spans:array<string>,label:string,val
 CELLS_SCHEMA = f"page_id long, fetched_us long, tables int, cells array<{CELL_TYPE}>"
 
 
+@dataclass
+class _OpenTable:
+    """A data table being read: its number and the current row, cell and spans."""
+
+    number: int
+    row: int = -1
+    col: int = -1
+    cell: dict | None = None
+    spans: list[int] = field(default_factory=list)
+
+
 class _CellParser(HTMLParser):
-    """Collects the cells of data tables: table, row and cell positions and span texts."""
+    """Collects the cells of data tables: table, row and cell positions and span texts.
+
+    Cells belong to the innermost open data table, also where one lies inside
+    another or follows one that was never closed.
+    """
 
     def __init__(self, table_class: str) -> None:
         super().__init__(convert_charrefs=True)
         self.table_class = table_class
         self.cells: list[dict] = []
         self.tables = 0
-        self._depth = 0
-        self._data_depth: int | None = None
-        self._row = -1
-        self._col = -1
-        self._cell: dict | None = None
-        self._open_spans: list[int] = []
+        self._open: list[_OpenTable | None] = []  # None: a table without data
+
+    def _current(self) -> _OpenTable | None:
+        return next((t for t in reversed(self._open) if t), None)
 
     def handle_starttag(self, tag, attrs):
         if tag == "table":
-            self._depth += 1
-            classes = (dict(attrs).get("class") or "").split()
-            if self._data_depth is None and self.table_class in classes:
-                self._data_depth = self._depth
-                self.tables += 1
-                self._row = -1
+            is_data = self.table_class in (dict(attrs).get("class") or "").split()
+            self._open.append(_OpenTable(self.tables) if is_data else None)
+            self.tables += is_data
             return
-        if self._data_depth is None:
+        table = self._current()
+        if table is None:
             return
         if tag == "tr":
-            self._row += 1
-            self._col = -1
-            self._cell = None
+            table.row, table.col, table.cell, table.spans = table.row + 1, -1, None, []
         elif tag == "td":
-            self._col += 1
-            self._cell = {"tbl": self.tables - 1, "row": max(self._row, 0), "col": self._col, "spans": []}
-            self._open_spans = []
-            self.cells.append(self._cell)
-        elif tag == "span" and self._cell is not None:
-            self._cell["spans"].append("")
-            self._open_spans.append(len(self._cell["spans"]) - 1)
+            table.col += 1
+            table.cell = {"tbl": table.number, "row": max(table.row, 0), "col": table.col, "spans": []}
+            table.spans = []
+            self.cells.append(table.cell)
+        elif tag == "span" and table.cell is not None:
+            table.cell["spans"].append("")
+            table.spans.append(len(table.cell["spans"]) - 1)
 
     def handle_endtag(self, tag):
         if tag == "table":
-            if self._data_depth is not None and self._depth == self._data_depth:
-                self._data_depth = None
-                self._cell = None
-            self._depth = max(self._depth - 1, 0)
-        elif tag == "td":
-            self._cell = None
-            self._open_spans = []
-        elif tag == "span" and self._open_spans:
-            self._open_spans.pop()
+            if self._open:
+                self._open.pop()
+            return
+        table = self._current()
+        if table is None:
+            return
+        if tag == "td":
+            table.cell, table.spans = None, []
+        elif tag == "span" and table.spans:
+            table.spans.pop()
 
     def handle_data(self, data):
-        if self._cell is not None:
-            spans = self._cell["spans"]
-            for i in self._open_spans:
-                spans[i] += data
+        table = self._current()
+        if table is not None and table.cell is not None:
+            for i in table.spans:
+                table.cell["spans"][i] += data
 
 
 def page_cells(html: str | None, table_class: str = DATA_TABLE_CLASS) -> tuple[int, list[dict]]:

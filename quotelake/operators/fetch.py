@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 USER_AGENT = "quotelake/1.0"
 MAX_ATTEMPTS = 3
-FETCH_LOG_SCHEMA = "url string, attempt int, http_status int, html string"
+FETCH_COLUMNS = "attempt int, http_status int, fetched_at timestamp, html string"
 
 # A transport fetches one URL and gives (status, text); a connection error
 # gives (None, None) and is not retried.
@@ -47,34 +48,56 @@ def urllib_transport(timeout: float = 30.0) -> Transport:
                 return response.status, response.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as error:
             return error.code, None
-        except (urllib.error.URLError, OSError):
+        except (OSError, ValueError, http.client.HTTPException):
             return None, None
 
     return get
 
 
 def fetch_pages(urls: DataFrame, transport: Transport | None = None, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Fetch every URL, one log row per attempt.
+    """Fetch every row's ``url``: one log row per attempt, with the row's own columns.
 
     A non-200 status is retried up to ``max_attempts`` attempts in all; a
-    connection error is not retried. Fetching runs on the executors, one
-    Arrow batch of URLs at a time; persist the result before reusing it, so
-    pages are not fetched twice.
+    connection error is not retried. Fetching runs on the executors, one page in
+    memory at a time; write the result before reading it twice, so pages are not
+    fetched again.
     """
     get = transport or urllib_transport()
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for url in batch["url"]:
+            for i, url in enumerate(batch["url"]):
                 for attempt in range(1, max_attempts + 1):
                     status, html = get(url)
-                    rows.append((url, attempt, status, html if status == 200 else None))
+                    now, page = pd.Timestamp.now(tz="UTC"), html if status == 200 else None
+                    yield batch.iloc[[i]].assign(attempt=attempt, http_status=status, fetched_at=now, html=page)
                     if status is None or status == 200:
                         break
-            yield pd.DataFrame(rows, columns=["url", "attempt", "http_status", "html"])
 
-    return urls.select("url").mapInPandas(fetch, FETCH_LOG_SCHEMA)
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in urls.dtypes)
+    return urls.mapInPandas(fetch, f"{columns}, {FETCH_COLUMNS}")
+
+
+def last_attempts(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Where fetching each requested ticker ended: ``attempts``, ``http_status`` and ``page_id``.
+
+    Attempts follow one another from 1 until a status of 200, a connection error
+    (a null status, or no such row in the log) or the last one allowed.
+    """
+    known = log.where(F.col("attempt").between(1, max_attempts))
+    each = known.groupBy("request_id", "papel", "attempt").agg(
+        F.min_by(F.struct("http_status", "page_id"), "page_id").alias("answer")
+    )
+    answers = F.map_from_entries(F.collect_list(F.struct("attempt", "answer")))
+    found = each.groupBy("request_id", "papel").agg(answers.alias("answers"))
+    attempts = F.lit(max_attempts)
+    for n in range(max_attempts - 1, 0, -1):
+        retried = F.coalesce(F.try_element_at("answers", F.lit(n))["http_status"] != 200, F.lit(False))
+        attempts = F.when(retried, attempts).otherwise(n)
+    ended = found.select("*", attempts.alias("attempts"))
+    return ended.select("request_id", "papel", "attempts", F.try_element_at("answers", F.col("attempts")).alias("last")).select(
+        "request_id", "papel", "attempts", "last.http_status", "last.page_id"
+    )
 
 
 def resolve_fetches(log: DataFrame, keys: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ from quotelake.functions.values import variant_sql
 PARSED = "_msg"
 KEYS = "_keys"
 ERRORS = "cast_errors"
+CORRUPT = "_corrupt_record"
 POSITION = ["msg_partition", "msg_offset"]
 
 
@@ -166,21 +167,18 @@ def infer_payload_schema(messages: DataFrame, batch_col: str = "landing_file") -
 
     Integers give bigint, numbers with a fraction double, booleans boolean,
     objects a struct of their merged keys, and strings, conflicting kinds or
-    all-null keys string. A batch holding a non-null value that is not a JSON
-    object also reports ``_corrupt_record``.
+    all-null keys string. A batch holding a non-null value that is not strict
+    JSON also reports ``_corrupt_record``; JSON that is not an object adds nothing.
     """
-    parsed = messages.select(
-        batch_col,
-        F.col("value"),
-        F.from_json("value", "map<string,variant>").alias("v"),
-        F.from_json("value", "map<string,string>").alias("t"),
-    )
-    entries = parsed.where(F.col("v").isNotNull()).select(
-        batch_col,
-        F.explode(F.map_zip_with("v", "t", lambda k, v, t: F.struct(v.alias("v"), t.alias("t")))).alias(
-            "field", "e"
-        ),
+    valid = _one_value()
+    corrupt = F.create_map(F.lit(CORRUPT), F.lit(None).cast("struct<v:variant,t:string>"))
+    fields = F.map_zip_with(
+        F.from_json("value", "map<string,variant>"),
+        F.from_json("value", "map<string,string>"),
+        lambda k, v, t: F.struct(v.alias("v"), t.alias("t")),
     )
+    known = messages.where(F.col("value").isNotNull())
+    entries = known.select(batch_col, F.explode(F.when(valid, fields).otherwise(corrupt)).alias("field", "e"))
     kind = F.schema_of_variant(F.col("e.v"))
     text = F.col("e.t")
     present = F.col("e.v").isNotNull() & ~F.is_variant_null(F.col("e.v"))
@@ -207,11 +205,4 @@ def infer_payload_schema(messages: DataFrame, batch_col: str = "landing_file") -
         (F.col("objs") == F.col("n")) | (F.col("arrs") == F.col("n")), _kind_to_type(F.col("nested"))
     )
     inferred = inferred.otherwise("string")
-    fields = stats.select(batch_col, "field", inferred.alias("type"))
-    corrupt = (
-        parsed.where(F.col("value").isNotNull() & F.col("v").isNull())
-        .select(batch_col)
-        .distinct()
-        .select(batch_col, F.lit("_corrupt_record").alias("field"), F.lit("string").alias("type"))
-    )
-    return fields.unionByName(corrupt)
+    return stats.select(batch_col, "field", inferred.alias("type"))

@@ -79,6 +79,23 @@ GROUP BY r.papel, r.day
 """
 
 
+MONTHLY_PANEL_SQL = """
+WITH r AS (SELECT *, date_trunc('month', process_date AT TIME ZONE 'UTC')::DATE AS month
+           FROM raw_quotes WHERE process_date IS NOT NULL),
+     v AS (SELECT papel, month, process_date, max(cotacao) AS cotacao, max(valor_de_mercado) AS valor_de_mercado,
+                  max(indicadores_fundamentalistas_pl) AS indicadores_fundamentalistas_pl
+           FROM r GROUP BY ALL),
+     m AS (SELECT papel, unnest(generate_series(min(month), (SELECT max(month) FROM r), INTERVAL 1 MONTH))::DATE AS month
+           FROM r GROUP BY papel),
+     p AS (SELECT m.papel, m.month, v.process_date, v.cotacao, v.valor_de_mercado, v.indicadores_fundamentalistas_pl,
+                  (SELECT count(*) FROM v w WHERE w.papel = m.papel AND w.month = m.month) AS versions
+           FROM m JOIN v ON v.papel = m.papel AND v.process_date =
+                (SELECT max(process_date) FROM v w WHERE w.papel = m.papel AND w.month <= m.month))
+SELECT *, 100 * (cotacao::DOUBLE - (lag(cotacao) OVER k)::DOUBLE) / nullif(lag(cotacao) OVER k, 0)::DOUBLE AS return_pct
+FROM p WINDOW k AS (PARTITION BY papel ORDER BY month)
+"""
+
+
 def raw_quotes_path(tables_dir: str) -> str:
     """Where the existing raw history lies among the input tables."""
     return f"{tables_dir.rstrip('/')}/raw_quotes.parquet"
@@ -308,3 +325,36 @@ def daily_close(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.countDistinct(stock.VERSION).alias("versions"),
         )
     )
+
+
+PANEL_VALUES = ["cotacao", "valor_de_mercado", "indicadores_fundamentalistas_pl"]
+
+
+def monthly_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end price and valuation per ticker and UTC month, without gaps.
+
+    A month without a version repeats the one before it, up to the newest month of
+    any ticker. Two partial aggregates leave one row per ticker and month before
+    the window that fills the gaps.
+    """
+    history = raw_history(spark, tables_dir).where(F.col(stock.VERSION).isNotNull())
+    versions = history.groupBy(stock.KEY, stock.VERSION).agg(*[F.max(c).alias(c) for c in PANEL_VALUES])
+    month = F.to_date(F.date_trunc("month", stock.VERSION))
+    months = versions.groupBy(stock.KEY, month.alias("_from")).agg(
+        F.max_by(F.struct(stock.VERSION, *PANEL_VALUES), stock.VERSION).alias("_last"),
+        F.count(F.lit(1)).alias("_versions"),
+    )
+    by_month = Window.partitionBy(stock.KEY).orderBy("_from")
+    newest = history.select(F.to_date(F.date_trunc("month", F.max(stock.VERSION)))).scalar()
+    until = F.coalesce(F.add_months(F.lead("_from").over(by_month), -1), newest)
+    spans = months.withColumn("_until", until)
+    filled = spans.select("*", F.explode(F.expr("sequence(_from, _until, interval 1 month)")).alias("month"))
+    before = F.lag("_last.cotacao").over(Window.partitionBy(stock.KEY).orderBy("month")).cast("double")
+    price = F.col("_last.cotacao").cast("double")
+    return filled.select(
+        stock.KEY,
+        "month",
+        "_last.*",
+        F.when(F.col("month") == F.col("_from"), F.col("_versions")).otherwise(0).alias("versions"),
+        F.try_divide(100 * (price - before), before).alias("return_pct"),
+    )

@@ -32,24 +32,24 @@ def publish_table(
 ) -> str:
     """Replace ``database.table`` in full with ``df``; returns the new version's path.
 
-    With an unchanged schema the swap is one catalog update. A new schema
-    re-creates the table (dropping an external table keeps its files), which
-    readers may briefly see as missing.
+    The new version is complete before the catalog changes, so a failed write
+    leaves the old one in place. With an unchanged schema the swap is one catalog
+    update. A new schema re-creates the table (dropping an external table keeps its
+    files), which readers may briefly see as missing.
     """
     spark = df.sparkSession
     ensure_database(spark, database, database_location)
     version = f"{_table_location(spark, database)}/{table}/version-{uuid.uuid4().hex}"
     name = f"`{database}`.`{table}`"
+    df.write.mode("errorifexists").parquet(version)
     exists = spark.catalog.tableExists(f"{database}.{table}")
-    if exists and _shape(spark.table(name).schema) != _shape(df.schema):
-        spark.sql(f"DROP TABLE {name}")
-        exists = False
-    if exists:
-        df.write.mode("errorifexists").parquet(version)
+    if exists and _shape(spark.table(name).schema) == _shape(df.schema):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
         spark.catalog.refreshTable(f"{database}.{table}")
     else:
-        df.write.mode("errorifexists").option("path", version).format("parquet").saveAsTable(f"{database}.{table}")
+        if exists:
+            spark.sql(f"DROP TABLE {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{version}'")
     return version
 
 

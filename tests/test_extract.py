@@ -85,3 +85,17 @@ def test_page_record_and_typing(spark):
     assert typed["indicadores_fundamentalistas_pl"] is None
     assert typed["ebit_ultimos_12_meses"] == 4800
     assert typed["ebit_ultimos_3_meses"] == -1200
+
+
+def test_data_tables_inside_others_or_after_unclosed_ones_are_their_own():
+    cell = "<td><span>{}</span></td>"
+    inner = f'<table class="w728"><tr>{cell.format("in")}</tr></table>'
+    nested = f'<table class="w728"><tr>{cell.format("a")}<td>{inner}</td>{cell.format("b")}</tr></table>'
+    unclosed = f'<table class="w728"><tr>{cell.format("a")}</tr><table class="w728"><tr>{cell.format("b")}</tr>'
+
+    def read(html):
+        tables, cells = extract.page_cells(html)
+        return tables, [(c["tbl"], c["row"], c["col"], c["spans"]) for c in cells]
+
+    assert read(nested) == (2, [(0, 0, 0, ["a"]), (0, 0, 1, []), (1, 0, 0, ["in"]), (0, 0, 2, ["b"])])
+    assert read(unclosed) == (2, [(0, 0, 0, ["a"]), (1, 0, 0, ["b"])])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from quotelake.operators import payload
 from quotelake.plans import quotes
 from quotelake.tables import read_table
 
@@ -23,3 +24,11 @@ def test_profile_matches_json_inference(spark, tables, scale):
         schema = spark.read.json(spark.sparkContext.parallelize(values, 1)).schema
         want = {f.name: f.dataType.simpleString() for f in schema.fields}
         assert got.get(name, {}) == want, name
+
+
+def test_only_invalid_json_is_corrupt(spark):
+    # Made-up messages; each is a batch of its own.
+    values = ["[1,2]", "5", None, '{"a": 1}', "{'a': 1}", '{"a": 1} tail', '{"a": NaN}', ""]
+    messages = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "landing_file string, value string")
+    got = {tuple(r) for r in payload.infer_payload_schema(messages).collect()}
+    assert got == {("3", "a", "bigint")} | {(str(i), "_corrupt_record", "string") for i in (4, 5, 6, 7)}
