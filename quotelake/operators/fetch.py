@@ -39,7 +39,7 @@ def page_urls(requests: DataFrame, list_col: str = "stocks", template_col: str =
 
 
 def urllib_transport(timeout: float = 30.0) -> Transport:
-    """Fetch with the standard library, a browser User-Agent and a timeout."""
+    """Fetch with the standard library and a timeout."""
 
     def get(url: str) -> tuple[int | None, str | None]:
         request = urllib.request.Request(url, headers={"User-Agent": USER_AGENT})
