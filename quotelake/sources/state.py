@@ -62,6 +62,10 @@ class KeyedStore:
                 self._latest = found[-1], commits.read(spark, self._commits, found[-1])
         return self._latest
 
+    def refresh(self) -> None:
+        """Look for versions that another object wrote before the next read or update."""
+        self._latest = None
+
     def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame | None:
         return spark.read.parquet(*[f"{self.root}/{f}" for f in folders]) if folders else None
 

@@ -211,6 +211,8 @@ class IngestJob:
         then carry a null batch column and the whole trigger is judged as
         one batch.
         """
+        self.state_store.refresh()
+        self.count_store.refresh()
         stream = self.route(messages)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.zones.checkpoint)
         if available_now:
