@@ -12,6 +12,8 @@ _MARKS = r"^(?:[ \t]*>)+"
 #: The line that mail programs put above a quote.
 _ATTRIBUTION = r"^On .{1,200} wrote:\s*$"
 _LINE_END = r"\r\n|\r|\n"
+#: Kinds of passages, from weak to strong evidence: a part of a text, a whole text, one with what it quotes.
+_PART, _WHOLE, _QUOTING = range(3)
 
 
 def own_text(text: Column) -> Column:
@@ -20,21 +22,59 @@ def own_text(text: Column) -> Column:
     return F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")
 
 
+def _blocks(lines: Column) -> Column:
+    """Every quoted block, and the message's own text, as one string: level, kind, words.
+
+    A block is what stands at one quote level, up to a line quoted less deeply; as
+    answers may stand between its parts, the parts also count as one. Each comes
+    alone and, if it quotes in turn, with what it quotes.
+    """
+
+    def at(level: Column) -> Column:
+        seen = F.filter(lines, lambda x: x.level <= level + 1)
+        marked = F.transform(
+            seen,
+            lambda x: F.when(x.level < level, "\x03").when(x.level == level, x.words).otherwise(F.concat(F.lit("\x04"), x.words, F.lit("\x05"))),
+        )
+        text = F.regexp_replace(F.array_join(marked, " "), "\x05 \x04", " ")
+        parts = F.concat(F.split(text, "\x03"), F.array(F.regexp_replace(text, " ?\x03", "")))
+        alone = F.transform(parts, lambda x: F.trim(F.regexp_replace(x, " ?\x04[^\x05]*\x05", "")))
+        quoting = F.filter(parts, lambda x: x.contains("\x04") & ~F.trim(x).rlike("^(?:\x04[^\x05]*\x05 ?)*$"))
+        return F.concat(_keyed(level, _WHOLE, F.filter(alone, lambda x: x != "")), _keyed(level, _QUOTING, F.transform(quoting, lambda x: F.trim(x))))
+
+    return F.flatten(F.transform(F.array_distinct(F.transform(lines, lambda x: x.level)), at))
+
+
+def _keyed(level: Column, kind: int, words: Column) -> Column:
+    return F.transform(words, lambda x: F.concat_ws("\x01", level.cast("string"), F.lit(str(kind)), x))
+
+
 def passages(messages: DataFrame) -> DataFrame:
-    """Every non-blank line as a passage: its quote level (0: the message's own) and the hash of its words.
+    """What can be found again of every message: its quote level (0: the message's own), its kind and the hash of its words.
 
-    Quote marks, case and white space don't count.
+    Whole blocks, alone and with what they quote, and single lines. Quote marks,
+    case and white space don't count, nor how often a message repeats a passage.
     """
-    line = F.explode(F.split("text", _LINE_END)).alias("line")
-    lines = messages.select("id", "sent_at", line).filter(~F.col("line").rlike(_ATTRIBUTION))
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace("line", _MARKS, "")), r"\s+", " "))
-    marks = F.regexp_replace(F.regexp_extract("line", _MARKS, 0), r"[^>]", "")
-    hashed = lines.select("id", "sent_at", F.length(marks).alias("level"), words.alias("words")).filter("words <> ''")
-    return hashed.select("id", "sent_at", "level", F.xxhash64("words").alias("passage"), F.xxhash64(F.lit(1), "words").alias("check"))
+
+    def read(line: Column) -> Column:
+        bare = F.regexp_replace(line, _MARKS, "")
+        marks = F.regexp_replace(F.regexp_extract(line, _MARKS, 0), r"[^>]", "")
+        words = F.trim(F.regexp_replace(F.lower(bare), r"[\s\x00-\x1f]+", " "))
+        return F.struct(F.length(marks).alias("level"), F.when(F.trim(bare).rlike(_ATTRIBUTION), "").otherwise(words).alias("words"))
+
+    lines = messages.select("id", "sent_at", F.transform(F.split("text", _LINE_END), read).alias("lines"))
+    lines = lines.withColumn("lines", F.filter("lines", lambda x: x.words != ""))
+    parts = F.flatten(F.transform("lines", lambda x: _keyed(x.level, _PART, F.array(x.words))))
+    found = lines.select("id", "sent_at", F.explode(F.array_distinct(F.concat(parts, _blocks(F.col("lines"))))).alias("found"))
+    level, kind, words = (F.split("found", "\x01")[i] for i in range(3))
+    return found.select(
+        "id", "sent_at", level.cast("int").alias("level"), kind.cast("int").alias("kind"),
+        F.xxhash64(kind, words).alias("passage"), F.xxhash64(words, kind).alias("check"),
+    )
 
 
 def _latest_originals(found: DataFrame) -> DataFrame:
-    """For every quoted passage, the last message sent before it that has the passage as its own text.
+    """For every quoted passage, the last message sent before it that has the passage as its own, and how many have.
 
     A passage that very many messages share is split by day: the last original
     of each day is found first, and a day's quotes start from the day before.
@@ -42,29 +82,38 @@ def _latest_originals(found: DataFrame) -> DataFrame:
     key = ["passage", "check"]
     origin = F.when(F.col("level") == 0, F.struct("sent_at", "id"))
     dated = found.withColumns({"_day": F.to_date("sent_at"), "_origin": origin})
-    daily = dated.groupBy(*key, "_day").agg(F.max("_origin").alias("_last"), F.max("level").alias("_quotes"))
+    daily = dated.groupBy(*key, "_day").agg(
+        F.max("_origin").alias("_last"), F.count("_origin").alias("_sent"), F.max("level").alias("_quotes")
+    )
     days = Window.partitionBy(*key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    starts = daily.withColumn("_start", F.max("_last").over(days)).filter("_quotes > 0").drop("_last", "_quotes")
+    starts = daily.withColumns({"_start": F.max("_last").over(days), "_before": F.coalesce(F.sum("_sent").over(days), F.lit(0))})
+    starts = starts.filter("_quotes > 0").drop("_last", "_sent", "_quotes")
     # what was sent at the same instant can't be quoted yet
     before = Window.partitionBy(*key, "_day").orderBy(F.unix_micros("sent_at")).rangeBetween(Window.unboundedPreceding, -1)
-    earlier = F.max("_origin").over(before)
+    earlier, sent = F.max("_origin").over(before), F.count("_origin").over(before)
     joined = dated.join(starts, [*key, "_day"])
     return (
-        joined.withColumn("_found", F.coalesce(earlier, F.col("_start")))
+        joined.withColumns({"_found": F.coalesce(earlier, F.col("_start")), "originals": F.col("_before") + sent})
         .filter((F.col("level") > 0) & F.col("_found").isNotNull())
-        .select("id", "level", F.col("_found.id").alias("original"), F.col("_found.sent_at").alias("original_sent_at"))
+        .select("id", "level", "kind", "originals", F.col("_found.id").alias("original"), F.col("_found.sent_at").alias("original_sent_at"))
     )
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """The message that each reply answers: (``id``, ``parent``) for messages whose quotes were found.
 
-    The outermost quotes decide; among messages quoted at that level, the one with
-    the most passages, then the latest.
+    Quotes that only one earlier message can have given come before those that
+    several share, as greetings and signatures are. Then the outermost quotes decide,
+    and among messages quoted at that level: whole texts before single passages, the
+    rarest passage, the most passages, the latest message.
     """
-    votes = _latest_originals(passages(messages)).groupBy("id", "level", "original", "original_sent_at").count()
-    best = F.max_by("original", F.struct(-F.col("level"), "count", "original_sent_at", "original"))
-    return votes.groupBy("id").agg(best.alias("parent"))
+    votes = _latest_originals(passages(messages)).groupBy("id", "level", "original", "original_sent_at").agg(
+        F.max("kind").alias("kind"), F.min("originals").alias("originals"), F.count("*").alias("passages")
+    )
+    rank = F.struct(
+        F.col("originals") == 1, -F.col("level"), "kind", -F.col("originals"), "passages", "original_sent_at", "original"
+    )
+    return votes.groupBy("id").agg(F.max_by("original", rank).alias("parent"))
 
 
 def build_conversations(messages: DataFrame, message_id: str = "id", sent_at: str = "sent_at", text: str = "text") -> DataFrame:

@@ -193,3 +193,25 @@ def test_replies_are_linked_by_their_quotes(spark):
         ("f", 0, "f", None, None),
     ]
     assert quotations.build_conversations(frame.limit(0), "id", "at").count() == 0
+
+
+def _parents(spark, mail: list[tuple]) -> dict:
+    frame = spark.createDataFrame(mail, "id string, at long, text string").withColumn("at", F.timestamp_seconds("at"))
+    return {row.id: row.parent for row in quotations.build_conversations(frame, "id", "at").collect()}
+
+
+def test_overlapping_threads_stay_apart(spark):
+    # made-up mail: two threads that share greetings, signatures and short answers
+    parents = _parents(spark, [
+        ("a", 1, "Hi all\nShip it Tuesday\nThanks, Ann"),
+        ("b", 2, "Hi all\nLunch?\nThanks, Ann"),
+        ("whole", 3, "Will do\n> Hi all\n> Ship it Tuesday\n> Thanks, Ann"),
+        ("between", 4, "> Hi all\nHello\n> Ship it Tuesday\nSure\n> Thanks, Ann"),
+        ("part", 5, "Which one?\n> Ship it Tuesday\n> Thanks, Ann"),
+        ("yes-a", 6, "Yes.\n\n> Hi all\n> Ship it Tuesday\n> Thanks, Ann"),
+        ("yes-b", 7, "Yes.\n\n> Hi all\n> Lunch?\n> Thanks, Ann"),
+        ("after-yes-a", 8, "Good\n> Yes.\n>\n> > Hi all\n> > Ship it Tuesday\n> > Thanks, Ann"),
+    ])
+    assert parents == {
+        "a": None, "b": None, "whole": "a", "between": "a", "part": "a", "yes-a": "a", "yes-b": "b", "after-yes-a": "yes-a",
+    }
