@@ -12,6 +12,7 @@ _MARKS = r"^(?:[ \t]*>)+"
 #: The line that mail programs put above a quote.
 _ATTRIBUTION = r"^On .{1,200} wrote:\s*$"
 _LINE_END = r"\r\n|\r|\n"
+_SENTENCE_END = r"(?<=[.!?]) "
 #: Kinds of passages, from weak to strong evidence: a part of a text, a whole text, one with what it quotes.
 _PART, _WHOLE, _QUOTING = range(3)
 
@@ -49,11 +50,25 @@ def _keyed(level: Column, kind: int, words: Column) -> Column:
     return F.transform(words, lambda x: F.concat_ws("\x01", level.cast("string"), F.lit(str(kind)), x))
 
 
+def _paragraphs(lines: Column) -> Column:
+    """Neighbouring lines of one quote level as one, so that it doesn't matter where they were broken; without blank lines."""
+
+    def marks(x: Column) -> Column:
+        return F.repeat(F.lit(">"), x.level)
+
+    # each line ends with its marks too, so a line that goes on at the same level shows in one pattern
+    coded = F.transform(lines, lambda x: F.when(x.words == "", "").otherwise(F.concat(marks(x), F.lit("\x01"), x.words, F.lit("\x01"), marks(x))))
+    joined = F.split(F.regexp_replace(F.array_join(coded, "\n"), "\x01(>*)\n\\1\x01", " "), "\n")
+    fields = F.transform(F.filter(joined, lambda x: x != ""), lambda x: F.split(x, "\x01"))
+    return F.transform(fields, lambda x: F.struct(F.length(x[0]).alias("level"), x[1].alias("words")))
+
+
 def passages(messages: DataFrame) -> DataFrame:
     """What can be found again of every message: its quote level (0: the message's own), its kind and the hash of its words.
 
-    Whole blocks, alone and with what they quote, and single lines. Quote marks,
-    case and white space don't count, nor how often a message repeats a passage.
+    Whole blocks, alone and with what they quote, paragraphs, their sentences and
+    single lines. Quote marks, case, white space and line breaks don't count, nor how
+    often a message repeats a passage.
     """
 
     def read(line: Column) -> Column:
@@ -63,10 +78,13 @@ def passages(messages: DataFrame) -> DataFrame:
         return F.struct(F.length(marks).alias("level"), F.when(F.trim(bare).rlike(_ATTRIBUTION), "").otherwise(words).alias("words"))
 
     lines = messages.select("id", "sent_at", F.transform(F.split("text", _LINE_END), read).alias("lines"))
-    lines = lines.withColumn("lines", F.filter("lines", lambda x: x.words != ""))
-    parts = F.flatten(F.transform("lines", lambda x: _keyed(x.level, _PART, F.array(x.words))))
-    found = lines.select("id", "sent_at", F.explode(F.array_distinct(F.concat(parts, _blocks(F.col("lines"))))).alias("found"))
+    texts = lines.withColumn("paragraphs", _paragraphs(F.col("lines")))
+    single = F.transform(F.filter("lines", lambda x: x.words != ""), lambda x: _keyed(x.level, _PART, F.array(x.words)))
+    longer = F.transform("paragraphs", lambda x: _keyed(x.level, _PART, F.concat(F.array(x.words), F.split(x.words, _SENTENCE_END))))
+    every = F.concat(F.flatten(single), F.flatten(longer), _blocks(F.col("paragraphs")))
+    found = texts.select("id", "sent_at", F.explode(F.array_distinct(every)).alias("found"))
     level, kind, words = (F.split("found", "\x01")[i] for i in range(3))
+    words = F.translate(words, " ", "")  # some scripts are broken inside words
     return found.select(
         "id", "sent_at", level.cast("int").alias("level"), kind.cast("int").alias("kind"),
         F.xxhash64(kind, words).alias("passage"), F.xxhash64(words, kind).alias("check"),

@@ -85,6 +85,15 @@ def test_packing_keeps_every_token(docs, none):
     assert packing.pack_documents(none, vocabulary()).count() == 0
 
 
+def test_packing_fills_sequences_of_sorted_documents(spark):
+    # made-up texts: the long ones lie in other partitions than the short ones that fit beside them
+    rows = [(i, "word " * (70 if i < 600 else 20)) for i in range(1200)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    pieces = packing.pack_documents(docs, vocabulary(), capacity=100).toPandas()
+    assert len(pieces) == 1200
+    assert pieces.sequence_id.nunique() <= 1.05 * 600
+
+
 def test_shards_are_even_and_gapless(docs, none):
     found = sharding.shuffle_into_shards(docs, "doc_id", shards=4).toPandas()
     sizes = found.groupby("shard").slot.agg(["count", "max", "nunique"])
