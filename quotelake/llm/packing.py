@@ -195,16 +195,20 @@ def pack_documents(
     ids before it), ``length``, ``ids`` (little-endian unsigned 32-bit),
     ``sequence_id`` and ``offset`` in that sequence.
 
-    Each task packs the documents it reads in blocks of thousands of pieces, so
-    nothing is shuffled and a lost task is simply read again. A block wastes
-    less than a sequence or so, whatever the size of the input.
+    Documents are dealt to tasks by a hash and packed in its order, in blocks of
+    thousands of pieces. So each block holds long and short documents as the whole
+    input does, however that is sorted, and wastes less than a sequence or so. The
+    order of the input is not kept.
 
     A null text counts as empty and takes one place, for its end id. Repeated
     rows and repeated or null ids are packed like any others; an empty table
     gives no rows. Other columns of ``docs`` are ignored.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")).mapInArrow(
+    # the text counts too, as many documents may share an id or have none
+    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    dealt = named.withColumn("deal", F.xxhash64("doc_id", "text")).repartition("deal").sortWithinPartitions("deal")
+    return dealt.drop("deal").mapInArrow(
         lambda batches: _packed(batches, vocabulary, end_id, capacity),
         f"doc_id {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long",
     )
