@@ -54,10 +54,15 @@ def _one_value() -> Column:
     """True where the text is exactly one strict JSON value.
 
     The other JSON functions also take single quotes, raw control characters, NaN
-    and text after the value. Inside brackets, a second value makes a longer list.
+    and text after the value. So the text is read as the first of two list elements;
+    the second is its own hash, which no text can hold by chance. A text that closes
+    the list early, or brings more elements, gives another list.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit("]")))
-    return F.size(listed.cast("array<variant>")) == 1
+    own_hash = F.hex(F.xxhash64("value"))
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"'), own_hash, F.lit('"]')))
+    return (F.size(listed.cast("array<variant>")) == 2) & F.coalesce(
+        F.try_variant_get(listed, "$[1]", "string") == own_hash, F.lit(False)
+    )
 
 
 def is_object() -> Column:
@@ -141,18 +146,21 @@ def cast_to_contract(messages: DataFrame, contract: Contract, keep: list[str] |
     return typed.select(*keep, *contract.names, ERRORS)
 
 
-# Variant type names mapped to the names a JSON schema inference reports.
+# A place outside back quotes: an even number of them follows.
+_UNQUOTED = r"(?=[^`]*(?:`[^`]*`[^`]*)*$)"
+# A type name stands at the start, after a field's name or as a list's element type, and ends there.
+_TYPE = r"(?<=^|: |ARRAY<)(?:%s)(?=$|[,>])" + _UNQUOTED
+
+# Variant type names mapped to the names a JSON schema inference reports; field names stay as they are.
 _KIND_RULES = [
-    (r"OBJECT<", "struct<"),
-    (r"ARRAY<", "array<"),
-    (r"DECIMAL\([0-9]+,0\)", "bigint"),
-    (r"DECIMAL\([0-9]+,[0-9]+\)", "double"),
-    (r"\b(TINYINT|SMALLINT|INT|BIGINT)\b", "bigint"),
-    (r"\b(DOUBLE|FLOAT)\b", "double"),
-    (r"\bBOOLEAN\b", "boolean"),
-    (r"\b(STRING|VOID|VARIANT|DATE|TIMESTAMP|TIMESTAMP_NTZ|BINARY)\b", "string"),
-    (r": ", ":"),
-    (r", ", ","),
+    (_TYPE % r"DECIMAL\([0-9]+,0\)|TINYINT|SMALLINT|INT|BIGINT", "bigint"),
+    (_TYPE % r"DECIMAL\([0-9]+,[0-9]+\)|DOUBLE|FLOAT", "double"),
+    (_TYPE % "BOOLEAN", "boolean"),
+    (_TYPE % "STRING|VOID|VARIANT|DATE|TIMESTAMP|TIMESTAMP_NTZ|BINARY", "string"),
+    ("OBJECT<" + _UNQUOTED, "struct<"),
+    ("ARRAY<" + _UNQUOTED, "array<"),
+    ("([:,]) " + _UNQUOTED, "$1"),
+    ("`(`?)", "$1"),
 ]
 
 

@@ -38,10 +38,9 @@ def _upsert(spark: SparkSession, tables_dir: str, rule: str) -> DataFrame:
     current = upsert.with_order(state_rows(spark, tables_dir, contract), upsert.STATE_SOURCE)
     new_rows = upsert.with_order(accepted_messages(spark, tables_dir, contract), upsert.MESSAGE_SOURCE)
     merged = upsert.merge_current(current, new_rows, stock.KEY, contract.names, rule)
-    root = f"{run_dir(spark, 'state-' + rule)}/state"
-    store.write_state(merged, root, 1)
-    snapshot = store.read_state(spark, root)
-    return upsert.with_state_key(snapshot, NAMESPACE, stock.KEY).select("_key", *COLUMNS)
+    folder = f"{run_dir(spark, 'state-' + rule)}/state"
+    merged.select(*contract.names).write.parquet(folder)
+    return upsert.with_state_key(spark.read.parquet(folder), NAMESPACE, stock.KEY).select("_key", *COLUMNS)
 
 
 def upsert_current(spark: SparkSession, tables_dir: str) -> DataFrame:

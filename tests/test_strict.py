@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from quotelake.contract import Contract
 from quotelake.operators import payload
 
-BAD = ['{"a": 1} more', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": "x\ty"}', '{"a": NaN}', "[1]", "5", "", None, '{"a": 1, "a": 2}']
+BAD = ['{"a": 1} more', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}', "{'a': 1}", '{"a": "x\ty"}', '{"a": NaN}', "[1]", "5", "", None, '{"a": 1}]', '{"a": 1}] [', '{"a": 1},"x"]', '{"a": 1, "a": 2}']
 
 
 @pytest.fixture
