@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import io
 from typing import NamedTuple
 
@@ -93,9 +92,10 @@ def build_tree(ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> Cove
         ends += (start + stops).tolist()
         radii += np.maximum.reduceat(away[by_center], stops - counts).tolist()
     children.append(len(heads))
+    kind = np.float32 if norms.max() < 1 << 24 else np.float64
     half = np.array(radii) / (2 * longest) if longest else np.zeros(len(radii))
     return CoverTree(
-        ids[order], labels[order], vectors[order], np.array(longest), vectors[heads], 2 * np.arcsin(np.minimum(half, 1)),
+        ids[order], labels[order], vectors[order].astype(kind), np.array(longest), vectors[heads].astype(kind), 2 * np.arcsin(np.minimum(half, 1)),
         np.array(starts), np.array(ends), np.array(children),
     )
 
@@ -105,40 +105,50 @@ def search_tree(
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each window from ``low`` to ``high``, ids and inner products of its ``k`` largest ones.
 
-    The node with the highest bound comes first. A node is skipped when its bounds
-    lie outside all windows, or below the k-th best found so far; the vectors of
-    the leaves that stay are compared exactly. Ties go to the smaller id.
+    The nodes with the highest bounds come first, in groups that double in size: the
+    first finds tell early what the others must reach. A node is skipped when its
+    bounds lie outside all windows, or below the k-th best found so far; the vectors
+    of the leaves that stay are compared exactly. Ties go to the smaller id.
     """
     scale = float(np.linalg.norm(query) * tree.longest)
     slack = 1e-7 * scale
-    angle = np.arccos(np.clip(tree.centers @ query / scale, -1, 1)) if scale else np.zeros(len(tree.centers))
+    # products of whole numbers are exact in single precision as long as they stay below 2**24
+    query = query.astype(np.float32 if scale < 1 << 24 else np.float64)
+    angle = np.arccos(np.clip((tree.centers @ query).astype(float) / scale, -1, 1)) if scale else np.zeros(len(tree.centers))
     upper = scale * np.cos(np.maximum(angle - tree.reach, 0)) + slack
     lower = scale * np.cos(np.minimum(angle + tree.reach, np.pi)) - slack
     floor = low.astype(float)
     found = [(np.empty(0, np.int64), np.empty(0)) for _ in low]
-    waiting = [(-upper[0], 0)]
-    while waiting and -waiting[0][0] >= floor.min():
-        node = heapq.heappop(waiting)[1]
-        wanted = np.flatnonzero((upper[node] >= floor) & (lower[node] <= high))
-        if not len(wanted):
-            continue
-        first, last = tree.children[node : node + 2]
-        if first < last:
-            for child in range(first, last):
-                heapq.heappush(waiting, (-upper[child], child))
-            continue
-        rows = slice(tree.starts[node], tree.ends[node])
-        scores = np.where(allowed[rows], tree.vectors[rows] @ query, np.nan)
-        for window in wanted:
-            near = np.flatnonzero((scores >= floor[window]) & (scores <= high[window]))
-            if len(near):
-                ids = np.concatenate([found[window][0], tree.ids[rows][near]])
-                values = np.concatenate([found[window][1], scores[near]])
-                best = np.lexsort((ids, -values))[:k]
-                found[window] = ids[best], values[best]
-                if len(best) == k:
-                    floor[window] = values[best[-1]]
-    return found
+    waiting, at_once = np.array([0]), 1
+    while True:
+        inside = (upper[waiting, None] >= floor) & (lower[waiting, None] <= high)
+        waiting = waiting[inside.any(axis=1)]
+        if not len(waiting):
+            return found
+        order = np.argsort(-upper[waiting])
+        chosen, waiting = waiting[order[:at_once]], waiting[order[at_once:]]
+        at_once *= 2
+        first, last = tree.children[chosen], tree.children[chosen + 1]
+        leaf = first == last
+        waiting = np.concatenate([waiting, _ranges(first[~leaf], last[~leaf])])
+        rows = _ranges(tree.starts[chosen[leaf]], tree.ends[chosen[leaf]])
+        rows = rows[allowed[rows]]
+        scores = (tree.vectors[rows] @ query).astype(float)
+        inside = (scores[:, None] >= floor) & (scores[:, None] <= high)
+        for window in np.flatnonzero(inside.any(axis=0)):
+            near = inside[:, window]
+            ids = np.concatenate([found[window][0], tree.ids[rows[near]]])
+            values = np.concatenate([found[window][1], scores[near]])
+            best = np.lexsort((ids, -values))[:k]
+            found[window] = ids[best], values[best]
+            if len(best) == k:
+                floor[window] = values[best[-1]]
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start up to its end."""
+    sizes = ends - starts
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def _matrix(values: pd.Series, scale: int) -> np.ndarray:

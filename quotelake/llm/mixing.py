@@ -145,6 +145,21 @@ def in_training_order(positioned: DataFrame) -> DataFrame:
     return positioned.withColumn("position", F.explode("positions")).drop("positions").orderBy("position")
 
 
+def mixed_documents(docs: DataFrame, size: Column, key: str = "doc_id", source: str = "source") -> DataFrame:
+    """The rows of ``docs`` in training order, as often as the mix takes them.
+
+    Positions are computed without the texts, which are joined to them once, by a
+    128-bit hash of the whole row, and then range-sorted. Rows that repeat as a whole are
+    taken as often as all of them together.
+    """
+    row = {"__row": F.xxhash64(*docs.columns), "__check": F.xxhash64(F.lit(1), *docs.columns)}
+    named = docs.withColumns(row)
+    sizes = named.select(key, source, *row, F.coalesce(size, F.lit(0)).alias("__words"))
+    places = training_positions(sizes, F.col("__words"), key, source).filter(F.size("positions") > 0)
+    taken = places.groupBy(*row).agg(F.flatten(F.collect_list("positions")).alias("positions"))
+    return in_training_order(named.dropDuplicates([*row]).join(taken, [*row])).select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document the mix takes, in order of first use."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("words"))

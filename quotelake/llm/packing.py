@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.tokens import default_vocabulary, encoded
@@ -131,12 +131,18 @@ def pack_sizes(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _packed(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
-    """Encode a partition's texts, cut and pack them, block by block."""
+def _packed(
+    batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, capacity: int, apart: bool = False
+) -> Iterator[pa.RecordBatch]:
+    """Encode a partition's texts, cut and pack them, block by block.
+
+    With ``apart``, a block ends where one of its documents comes again.
+    """
     sequence = TaskContext.get().partitionId() << 33
     doc_ids: list = []
     pieces: list[tuple[int, int, bytes]] = []
     held = 0
+    present: set = set()
 
     def block() -> Iterator[pa.RecordBatch]:
         nonlocal sequence
@@ -160,12 +166,19 @@ def _packed(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, cap
         sequence += int(bins.max()) + 1 if len(bins) else 0
         doc_ids.clear()
         pieces.clear()
+        present.clear()
 
     id_type = pa.int64()
     for batch in batches:
         id_type = batch.schema.field(0).type
         texts = (text.as_py() for text in batch.column(1))
         for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(texts, vocabulary, end_id), strict=True):
+            if apart:
+                document = doc_id, hash(ids)
+                if document in present:
+                    yield from block()
+                    held = 0
+                present.add(document)
             total = len(ids) // 4
             first = total % capacity or capacity
             cuts = [0, *range(first, total + 1, capacity)]
@@ -186,6 +199,7 @@ def pack_documents(
     capacity: int = 2048,
     doc_id: str = "doc_id",
     text: str = "text",
+    order: Sequence[Column] = (),
 ) -> DataFrame:
     """Pack every document's token ids into sequences of at most ``capacity`` ids.
 
@@ -200,16 +214,25 @@ def pack_documents(
     input does, however that is sorted, and wastes less than a sequence or so. The
     order of the input is not kept.
 
+    With ``order``, documents are dealt by ranges of these columns instead, and blocks
+    follow them: ``sequence_id`` rises from block to block, so training in its order
+    keeps the given one but for the places inside a block. A document that comes
+    again never shares a sequence with itself.
+
     A null text counts as empty and takes one place, for its end id. Repeated
     rows and repeated or null ids are packed like any others; an empty table
     gives no rows. Other columns of ``docs`` are ignored.
     """
     kind = docs.schema[doc_id].dataType.simpleString()
     # the text counts too, as many documents may share an id or have none
-    named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
-    dealt = named.withColumn("deal", F.xxhash64("doc_id", "text")).repartition("deal").sortWithinPartitions("deal")
-    return dealt.drop("deal").mapInArrow(
-        lambda batches: _packed(batches, vocabulary, end_id, capacity),
+    places = {f"deal{i}": column for i, column in enumerate(order)} or {"deal0": F.xxhash64(doc_id, text)}
+    named = docs.select(
+        F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), *[column.alias(name) for name, column in places.items()]
+    )
+    dealt = (named.repartitionByRange(*places) if order else named.repartition(*places)).sortWithinPartitions(*places)
+    apart = bool(order)
+    return dealt.drop(*places).mapInArrow(
+        lambda batches: _packed(batches, vocabulary, end_id, capacity, apart),
         f"doc_id {kind}, piece int, start long, length long, ids binary, sequence_id long, offset long",
     )
 

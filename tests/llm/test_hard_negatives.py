@@ -50,9 +50,9 @@ def test_bounds_let_a_search_skip_most_vectors():
     class Counting(np.ndarray):
         compared = 0
 
-        def __matmul__(self, other):
-            Counting.compared += len(self)
-            return np.asarray(self) @ other
+        def __getitem__(self, rows):
+            Counting.compared += len(rows)
+            return np.asarray(self)[rows]
 
     watched = tree._replace(vectors=tree.vectors.view(Counting))
     allowed = np.ones(4000, bool)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -94,15 +94,6 @@ def test_packing_fills_sequences_of_sorted_documents(spark):
     assert pieces.sequence_id.nunique() <= 1.05 * 600
 
 
-def test_packing_fills_sequences_of_sorted_documents(spark):
-    # made-up texts: the long ones lie in other partitions than the short ones that fit beside them
-    rows = [(i, "word " * (70 if i < 600 else 20)) for i in range(1200)]
-    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
-    pieces = packing.pack_documents(docs, vocabulary(), capacity=100).toPandas()
-    assert len(pieces) == 1200
-    assert pieces.sequence_id.nunique() <= 1.05 * 600
-
-
 def test_shards_are_even_and_gapless(docs, none):
     found = sharding.shuffle_into_shards(docs, "doc_id", shards=4).toPandas()
     sizes = found.groupby("shard").slot.agg(["count", "max", "nunique"])
@@ -134,6 +125,28 @@ def test_mix_meets_its_targets(docs, none):
     assert mixing.training_positions(none, F.lit(1)).count() == 0
 
 
+def test_mixed_rows_are_whole_and_in_order(docs, none):
+    targets = mixing.training_positions(docs, mixing.word_count(F.col("text"))).groupby("source").agg(F.first("target"), F.max("size"))
+    mixed = mixing.mixed_documents(docs, mixing.word_count(F.col("text")))
+    assert mixed.columns == docs.columns
+    rows, whole = [tuple(row) for row in mixed.collect()], Counter(_documents())
+    assert all(0 < times <= 3 * whole[row] for row, times in Counter(rows).items())
+    for source, target, longest in targets.collect():
+        assert abs(sum(len(row[1].split()) for row in rows if row[3] == source) - target) <= longest / 2 + 1
+    assert mixing.mixed_documents(none, F.lit(1)).count() == 0
+
+
+def test_packing_can_follow_an_order(spark):
+    # made-up texts; every document comes three times, as the mix repeats those of small sources
+    rows = [(i % 500, f"text {i % 500} " * (1 + i % 500 % 9), i) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place int").repartition(5)
+    pieces = packing.pack_documents(docs, vocabulary(), capacity=64, order=[F.col("place")]).toPandas()
+    assert len(pieces) == 1500 and not pieces.duplicated(["doc_id", "sequence_id"]).any()
+    rounds = pieces.sort_values("sequence_id").groupby("doc_id").sequence_id.rank().astype(int)
+    assert pieces.groupby(rounds).sequence_id.agg(["min", "max"]).stack().is_monotonic_increasing
+    assert pieces.sequence_id.nunique() <= 1.05 * pieces.length.sum() / 64 + 8
+
+
 def test_schedules_are_inverted(spark):
     share = mixing.Share(1, ((0.0, 0.0), (0.5, 2.0), (1.0, 1.0)))
     times = spark.range(101).select(mixing._time_of(F.col("id") / 100, F.lit(0), (share,)).alias("t")).toPandas().t.to_numpy()
