@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotelake.llm.exact_duplicates import find_copies
 from quotelake.llm.importance import select_quality
-from quotelake.llm.mixing import in_training_order, training_positions, word_count
+from quotelake.llm.mixing import mixed_documents, word_count
 from quotelake.llm.near_duplicates import drop_near_duplicates
 from quotelake.llm.packing import pack_documents
 from quotelake.llm.tokens import default_vocabulary
@@ -36,12 +36,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in training order, as often as the curriculum takes them."""
-    return in_training_order(training_positions(docs, word_count(F.col("text")))).select(docs.columns)
+    return mixed_documents(docs, word_count(F.col("text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids packed into sequences of 2048."""
-    return pack_documents(docs, default_vocabulary("byte_bpe_50k.json"))
+    """Token ids packed into sequences of 2048, in the order of the files that the mix wrote."""
+    order = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    return pack_documents(docs, default_vocabulary("byte_bpe_50k.json"), order=order)
 
 
 STAGES = [
