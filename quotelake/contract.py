@@ -43,6 +43,10 @@ class Contract:
         """The schema with every field nullable, as Parquet scans report it."""
         return StructType([f.__class__(f.name, f.dataType, True) for f in self.schema.fields])
 
+    def with_field(self, name: str, kind: str) -> Contract:
+        """The contract with one more optional field."""
+        return Contract(self.source, self.dataset, StructType([*self.schema.fields]).add(name, kind, True))
+
     def names_array(self) -> Column:
         return F.array(*[F.lit(n) for n in self.names])
 

@@ -11,7 +11,9 @@ from quotelake.plans.zones import state_rows
 from quotelake.presets import stock
 from quotelake.session import run_dir, use_utc
 from quotelake.sources import raw, topic
-from quotelake.streaming.ingest import FALLBACK_SUFFIX, FallbackSink, IngestJob, Zones
+from quotelake.sources.state import BUCKET, UPDATE
+from quotelake.streaming.ingest import FALLBACK_SUFFIX, SEED, FallbackSink, IngestJob, Zones
+from quotelake.streaming.reprocess import raw_history_by_pass, reprocess
 from quotelake.tables import read_table
 
 NAMESPACE = f"{stock.SOURCE}:{stock.DATASET}"
@@ -71,19 +73,13 @@ def ingest_stream_by_record(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state maintained from the topic stream alone, newest version winning."""
     job = ingest(spark, tables_dir, "record", "stream-state")
-    current = job.current_state(spark)
-    if current is None:
-        current = spark.createDataFrame([], job.contract.nullable_schema())
-    return upsert.with_state_key(current, NAMESPACE, stock.KEY).select("_key", *COLUMNS)
+    return upsert.with_state_key(job.current_state(spark), NAMESPACE, stock.KEY).select("_key", *COLUMNS)
 
 
 def stream_dead_letter_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per reason, counted by the record-policy stream."""
     job = ingest(spark, tables_dir, "record", "stream-rejects")
-    counts = job.reject_counts(spark)
-    if counts is None:
-        return spark.createDataFrame([], "reason string, messages bigint, last_seen timestamp")
-    return counts.select("reason", F.col("messages").cast("bigint"), "last_seen")
+    return job.reject_counts(spark)
 
 
 def stream_fallback_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,11 +105,25 @@ def state_bucketed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     entries = state_rows(spark, tables_dir, stock_contract(spark, tables_dir))
     job = ingest(spark, tables_dir, "record", "bucketed-state", seed_state=entries, table="topic_runs")
-    store = job.state_store
-    rows = store.read(spark).select("*", store.bucket().alias("bucket"))
-    rewritten = F.col("bucket").isin(store.changed_since(spark, 0))
+    rows = job.state_store.read(spark)
+    if rows is None:
+        rows = job.current_state(spark).withColumns({BUCKET: F.lit(0), UPDATE: F.lit(SEED)})
     return upsert.with_state_key(rows, NAMESPACE, stock.KEY).select(
-        "_key", stock.KEY, stock.VERSION, "empresa", "setor", "cotacao", "nro_acoes", "bucket", rewritten.alias("rewritten")
+        "_key", stock.KEY, stock.VERSION, "empresa", "setor", "cotacao", "nro_acoes", F.col(BUCKET).alias("bucket"),
+        (F.col(UPDATE) != SEED).alias("rewritten"),
+    )
+
+
+#: A yearly price change that the site began to show after the contract was written.
+NEW_FIELD = "oscilacoes_2021_perc", "decimal(10,2)"
+
+
+def reprocess_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw history after the contract gained a field and the dead letters of later scrape runs were judged again."""
+    job = ingest(spark, tables_dir, "batch", "reprocess", table="topic_runs")
+    wider = reprocess(spark, job, job.contract.with_field(*NEW_FIELD))
+    return raw_history_by_pass(spark, wider).select(
+        stock.KEY, stock.VERSION, "empresa", "setor", "cotacao", "nro_acoes", NEW_FIELD[0], "recovered"
     )
 
 

@@ -10,13 +10,10 @@ contract's schema.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.contract import Contract
-from quotelake.sources import commits
 
 BATCH = "batch"
 
@@ -37,58 +34,51 @@ def append_raw(
     staged = rows if batch is None else rows.withColumn(BATCH, F.lit(batch))
     folder = f"{partition_by}_dir"
     staged = staged.withColumns({BATCH: F.col(BATCH).cast("string"), folder: F.col(partition_by)})
-    _overwrite(staged.hint("rebalance", partition_by, BATCH), root, folder, BATCH)
+    overwrite_partitions(staged.hint("rebalance", partition_by, BATCH), root, folder, BATCH)
 
 
 def replace_batch(rows: DataFrame, root: str, batch: str) -> None:
     """Write rows as batch ``batch`` of a folder, instead of what an earlier attempt left."""
-    _overwrite(rows.withColumn(BATCH, F.lit(batch)), root, BATCH)
+    overwrite_partitions(rows.withColumn(BATCH, F.lit(batch)), root, BATCH)
 
 
-def _overwrite(rows: DataFrame, root: str, *directories: str) -> None:
+def overwrite_partitions(rows: DataFrame, root: str, *directories: str) -> None:
+    """Replace those partitions of a folder that ``rows`` have values of; all others stay."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*directories).parquet(root)
 
 
-def read_raw(spark: SparkSession, root: str, contract: Contract) -> DataFrame:
-    """The whole history with the contract's names and types.
+def read_raw(spark: SparkSession, root: str, contract: Contract, batches: bool = False) -> DataFrame:
+    """The whole history with the contract's names and types, and the ``batch`` of each row if asked.
 
     A contract column missing from older files reads as null; columns that
     are not in the contract are not returned.
     """
-    return spark.read.schema(contract.nullable_schema()).parquet(root).select(*contract.names)
+    schema, names = contract.nullable_schema(), contract.names
+    if batches:
+        schema, names = schema.add(BATCH, "string"), [*names, BATCH]
+    return spark.read.schema(schema).parquet(root).select(*names)
 
 
 def zone_exists(spark: SparkSession, root: str) -> bool:
     """Whether anything was written to the zone yet."""
-    path, fs = commits.hadoop_path(spark, root)
-    return bool(fs.exists(path))
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
 
 
 def compact_raw(
     spark: SparkSession,
     source_root: str,
-    table_root: str,
+    target_root: str,
     contract: Contract,
     partition_by: str = "papel",
 ) -> DataFrame:
-    """Rewrite a history into few files per key directory, without exact repeats.
+    """Rewrite a history into few files per key directory of a new folder, without exact repeats.
 
     Rows equal in every contract column (nulls equal) are kept once; rows
-    that differ in any column, ties included, all stay. The result is a new
-    folder below ``table_root``; one commit then makes it what
-    :func:`compacted_root` gives, so readers see the old history or the new one.
+    that differ in any column, ties included, all stay. The old folder is left as it
+    is; point readers to the new one when this returns.
     """
     history = read_raw(spark, source_root, contract)
-    name = f"history-{uuid.uuid4().hex[:12]}"
-    append_raw(history.dropDuplicates(), f"{table_root}/{name}", "compacted", partition_by)
-    done = commits.numbers(spark, f"{table_root}/versions")
-    commits.publish(spark, f"{table_root}/versions", done[-1] + 1 if done else 0, {"folder": name})
-    return read_raw(spark, compacted_root(spark, table_root), contract)
-
-
-def compacted_root(spark: SparkSession, table_root: str) -> str:
-    """The folder of the newest finished compaction."""
-    versions = f"{table_root}/versions"
-    newest = commits.numbers(spark, versions)[-1]
-    return f"{table_root}/{commits.read(spark, versions, newest)['folder']}"
+    append_raw(history.dropDuplicates(), target_root, "compacted", partition_by)
+    return read_raw(spark, target_root, contract)

@@ -1,128 +1,65 @@
 """The current-state store: keyed rows in buckets, updated a few buckets at a time.
 
-A row's bucket follows from its key alone. An update reads and rewrites only the
-buckets that its new rows fall into; the commit of the new version names, for
-every bucket, the folder that holds it, so untouched buckets keep their files.
-Updates are numbered: one that is committed already is not applied again, which
-makes an update keyed by a stream's batch id safe to replay.
+A row's bucket follows from its key alone and is its directory. An update merges its
+rows with those of the buckets they fall into and writes these back with Spark's
+dynamic partition overwrite; other buckets keep their files. As merging the same rows
+again changes nothing, an update can be replayed at any time.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.contract import Contract
 from quotelake.functions.values import text_sql
-from quotelake.sources import commits
+from quotelake.sources.raw import overwrite_partitions, zone_exists
 
 BUCKET = "_bucket"
+UPDATE = "_update"
 
 # Gives the new rows of some buckets from their stored rows (None at first) and the added ones.
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
-class KeyedStore:
-    """Versions of a keyed table below ``root``, written by one job at a time.
+class StateStore:
+    """A keyed table below ``root``, written by one job at a time.
 
-    ``buckets`` is fixed for the life of a store. After each update, ``keep`` (if
-    given) bounds how many versions written by this object stay; choose it so that
-    the oldest outlives the longest read.
+    ``buckets`` is fixed for the life of a store. Each bucket remembers in ``_update``
+    which update wrote it last.
     """
 
-    def __init__(self, root: str, key: str, buckets: int = 64, keep: int | None = None) -> None:
-        self.root, self.key, self.buckets, self.keep = root.rstrip("/"), key, buckets, keep
-        self._latest: tuple[int, dict[str, str]] | None = None
-        self._written: dict[int, dict[str, str]] = {}
-        self._folders: set[str] = set()
-
-    @property
-    def _commits(self) -> str:
-        return f"{self.root}/versions"
+    def __init__(self, root: str, key: str, buckets: int = 64) -> None:
+        self.root, self.key, self.buckets = root.rstrip("/"), key, buckets
 
     def bucket(self) -> Column:
         """The bucket of a row, from its key."""
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 
-    def versions(self, spark: SparkSession) -> list[int]:
-        """Finished versions, oldest first."""
-        return commits.numbers(spark, self._commits)
-
-    def latest(self, spark: SparkSession) -> tuple[int, dict[str, str]] | None:
-        """The newest version and the folder of each of its buckets.
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame | None:
+        """All rows with their ``_bucket`` and ``_update``, or None where nothing was written yet.
 
-        Past versions are listed once per object; from then on its own updates tell.
+        With ``schema``, columns that older files lack are null.
         """
-        if self._latest is None:
-            found = self.versions(spark)
-            if found:
-                self._latest = found[-1], commits.read(spark, self._commits, found[-1])
-        return self._latest
-
-    def refresh(self) -> None:
-        """Look for versions that another object wrote before the next read or update."""
-        self._latest = None
-
-    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame | None:
-        return spark.read.parquet(*[f"{self.root}/{f}" for f in folders]) if folders else None
-
-    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame | None:
-        """All rows of ``version`` (the newest by default), or None where there is nothing."""
-        if version is not None:
-            return self._rows(spark, sorted(commits.read(spark, self._commits, version).values()))
-        latest = self.latest(spark)
-        return self._rows(spark, sorted(latest[1].values())) if latest else None
-
-    def update(self, rows: DataFrame, merge: Merge, version: int) -> None:
-        """Merge ``rows`` into the buckets they fall into and commit that as ``version``.
-
-        Does nothing where ``version`` or a later one is committed.
-        """
-        spark = rows.sparkSession
-        latest = self.latest(spark)
-        if latest and latest[0] >= version:
+        if not zone_exists(spark, self.root):
+            return None
+        if schema is None:
+            return spark.read.option("mergeSchema", True).parquet(self.root)
+        return spark.read.schema(StructType([*schema.fields]).add(UPDATE, "string").add(BUCKET, "integer")).parquet(self.root)
+
+    def update(self, rows: DataFrame, merge: Merge, name: str) -> None:
+        """Merge ``rows`` into the buckets they fall into, as update ``name``."""
+        touched = rows.select(F.collect_set(self.bucket())).first()[0]
+        if not touched:
             return
-        before = latest[1] if latest else {}
-        touched = [str(b) for b in rows.select(F.collect_set(self.bucket())).first()[0]]
-        stored = self._rows(spark, [before[b] for b in touched if b in before])
-        data = f"data/{version:012d}-{uuid.uuid4().hex[:8]}"
-        merged = merge(stored, rows).withColumn(BUCKET, self.bucket()).hint("rebalance", BUCKET)
-        merged.write.partitionBy(BUCKET).parquet(f"{self.root}/{data}")
-        written = {b: f"{data}/{BUCKET}={b}" for b in touched}
-        after = before | written
-        commits.publish(spark, self._commits, version, after)
-        self._latest = version, after
-        self._written[version] = after
-        self._folders |= set(written.values())
-        if self.keep is not None:
-            self.vacuum(spark, self.keep)
-
-    def changed_since(self, spark: SparkSession, version: int) -> list[int]:
-        """Buckets that an update after ``version`` wrote."""
-        latest = self.latest(spark)
-        folders = latest[1] if latest else {}
-        return sorted(int(b) for b, f in folders.items() if int(f.split("/")[1].split("-")[0]) > version)
-
-    def vacuum(self, spark: SparkSession, keep: int) -> list[int]:
-        """Remove all but the newest ``keep`` versions, with the files only they use.
-
-        Takes only versions and files that this object wrote; those of earlier runs
-        stay, and so does the newest version. Returns the removed versions.
-        """
-        own = sorted(self._written)
-        removed = own[: -max(keep, 1)]
-        for version, following in zip(removed, own[1:]):
-            commits.remove(spark, self._commits, version)
-            folders = self._written.pop(version)
-            for folder in set(folders.values()) - set(self._written[following].values()):
-                if folder in self._folders:
-                    path, fs = commits.hadoop_path(spark, f"{self.root}/{folder}")
-                    fs.delete(path, True)
-                    self._folders.discard(folder)
-        return removed
+        stored = self.read(rows.sparkSession, rows.schema)
+        if stored is not None:
+            stored = stored.filter(F.col(BUCKET).isin(touched)).drop(BUCKET, UPDATE)
+        merged = merge(stored, rows).withColumns({UPDATE: F.lit(name), BUCKET: self.bucket()})
+        overwrite_partitions(merged.hint("rebalance", BUCKET), self.root, BUCKET)
 
 
 def entries_to_rows(

@@ -2,8 +2,7 @@
 
 The topic is read as a stream; each micro-batch is routed against the
 contract in ``foreachBatch``. Accepted rows go to the raw history and the
-current-state store, rejected rows to dead letters with their reason, and a
-running count of rejections per reason is kept beside them.
+current-state store, rejected rows to dead letters with their reason.
 
 Every sink is keyed by the batch id (and a tag of the checkpoint), so a
 batch replayed after a failure never adds rows twice. The stream's offsets and commits live in the
@@ -24,12 +23,13 @@ from pyspark.sql import functions as F
 from quotelake.contract import Contract
 from quotelake.operators import upsert, validate
 from quotelake.sources import raw
-from quotelake.sources.state import KeyedStore
+from quotelake.sources.state import StateStore
 from quotelake.sources.topic import read_topic_stream
 
 POSITION_COLUMNS = ["msg_partition", "msg_offset", "msg_time"]
 DEAD_LETTER_COLUMNS = [*POSITION_COLUMNS, "value", "reason", "columns"]
 FALLBACK_SUFFIX = "Fallback"
+SEED = "seed"
 
 # Takes a trigger's rejected messages (topic, value, reason) and the trigger's name.
 FallbackSink = Callable[[DataFrame, str], None]
@@ -72,10 +72,6 @@ class Zones:
     def state(self) -> str:
         return f"{self.root}/state"
 
-    @property
-    def reject_counts(self) -> str:
-        return f"{self.root}/reject_counts"
-
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -90,7 +86,6 @@ class IngestJob:
     judges every row alone. ``presence`` adds the legacy rule that every
     contract key must appear. ``fallback`` is handed every rejected message
     besides the dead letters, for example to send it to another topic.
-    The newest ``keep_versions`` versions of the current state stay readable.
     """
 
     contract: Contract
@@ -105,11 +100,9 @@ class IngestJob:
     files_per_trigger: int = 64
     tag: str = field(default="")
     fallback: FallbackSink | None = None
-    keep_versions: int = 100
 
     def __post_init__(self) -> None:
-        self.state_store = KeyedStore(self.zones.state, self.key, keep=self.keep_versions)
-        self.count_store = KeyedStore(self.zones.reject_counts, "reason", buckets=1, keep=self.keep_versions)
+        self.state_store = StateStore(self.zones.state, self.key)
         if not self.tag:
             self.tag = hashlib.sha1(self.zones.checkpoint.encode()).hexdigest()[:8]
 
@@ -147,11 +140,10 @@ class IngestJob:
                 sinks.append(
                     lambda: raw.append_raw(accepted.select(*self.contract.names), self.zones.raw, name, self.partition_by)
                 )
-                sinks.append(lambda: self._update_state(accepted, batch_id))
+                sinks.append(lambda: self.update_state(accepted, name))
             if totals["bad"] > 0:
                 rejected = judged.where(~F.col("accepted"))
                 sinks.append(lambda: self._write_dead_letters(rejected, name))
-                sinks.append(lambda: self._update_counts(rejected, batch_id))
                 if self.fallback:
                     messages = rejected.select(F.concat("topic", F.lit(FALLBACK_SUFFIX)).alias("topic"), "value", "reason")
                     sinks.append(lambda: self.fallback(messages, name))
@@ -165,25 +157,15 @@ class IngestJob:
     def _merge_state(self, stored: DataFrame | None, rows: DataFrame) -> DataFrame:
         return upsert.merge_current(stored, rows, self.key, self.contract.names)
 
-    def _update_state(self, accepted: DataFrame, batch_id: int) -> None:
+    def update_state(self, accepted: DataFrame, name: str) -> None:
+        """Merge accepted messages into the current state, as update ``name``."""
         rows = upsert.with_order(accepted.select(*POSITION_COLUMNS, *self.contract.names), upsert.MESSAGE_SOURCE)
-        self.state_store.update(rows, self._merge_state, batch_id + 1)
-
-    def _update_counts(self, rejected: DataFrame, batch_id: int) -> None:
-        counts = rejected.groupBy("reason").agg(
-            F.count(F.lit(1)).alias("messages"), F.max("msg_time").alias("last_seen")
-        )
-
-        def merge(stored: DataFrame | None, added: DataFrame) -> DataFrame:
-            both = added if stored is None else stored.unionByName(added)
-            return both.groupBy("reason").agg(F.sum("messages").alias("messages"), F.max("last_seen").alias("last_seen"))
-
-        self.count_store.update(counts, merge, batch_id + 1)
+        self.state_store.update(rows.select(*self.contract.names, upsert.ORDER), self._merge_state, name)
 
     def seed_state(self, rows: DataFrame) -> None:
-        """Start the current state from existing typed rows (version 0)."""
+        """Start the current state from existing typed rows."""
         ordered = upsert.with_order(rows.select(*self.contract.names), upsert.STATE_SOURCE)
-        self.state_store.update(ordered, self._merge_state, 0)
+        self.state_store.update(ordered, self._merge_state, SEED)
 
     def run(
         self,
@@ -211,8 +193,6 @@ class IngestJob:
         then carry a null batch column and the whole trigger is judged as
         one batch.
         """
-        self.state_store.refresh()
-        self.count_store.refresh()
         stream = self.route(messages)
         writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.zones.checkpoint)
         if available_now:
@@ -221,18 +201,29 @@ class IngestJob:
             return query
         return writer.trigger(processingTime=f"{trigger_seconds} seconds").start()
 
-    def raw_history(self, spark: SparkSession) -> DataFrame:
+    def raw_history(self, spark: SparkSession, batches: bool = False) -> DataFrame:
+        """The landed rows, with the ``batch`` that landed each if asked."""
         if not raw.zone_exists(spark, self.zones.raw):
-            return spark.createDataFrame([], self.contract.nullable_schema())
-        return raw.read_raw(spark, self.zones.raw, self.contract)
+            schema = self.contract.nullable_schema()
+            return spark.createDataFrame([], schema.add(raw.BATCH, "string") if batches else schema)
+        return raw.read_raw(spark, self.zones.raw, self.contract, batches)
 
-    def current_state(self, spark: SparkSession) -> DataFrame | None:
-        return self.state_store.read(spark)
+    def current_state(self, spark: SparkSession) -> DataFrame:
+        """One row per key with its merge order (``_order``); no rows where nothing was accepted yet."""
+        stored = self.state_store.read(spark)
+        if stored is None:
+            return upsert.with_order(spark.createDataFrame([], self.contract.nullable_schema()), upsert.STATE_SOURCE)
+        return stored.select(*self.contract.names, upsert.ORDER)
 
     def dead_letters(self, spark: SparkSession) -> DataFrame | None:
+        """Rejected messages with reason and ``batch``, or None where none was ever rejected."""
         if not raw.zone_exists(spark, self.zones.dead_letters):
             return None
-        return spark.read.parquet(self.zones.dead_letters)
-
-    def reject_counts(self, spark: SparkSession) -> DataFrame | None:
-        return self.count_store.read(spark)
+        return spark.read.parquet(self.zones.dead_letters).filter("reason IS NOT NULL")
+
+    def reject_counts(self, spark: SparkSession) -> DataFrame:
+        """Rejected messages per reason, and when the last one came."""
+        letters = self.dead_letters(spark)
+        if letters is None:
+            return spark.createDataFrame([], "reason string, messages bigint, last_seen timestamp")
+        return letters.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"), F.max("msg_time").alias("last_seen"))

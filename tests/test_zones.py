@@ -14,7 +14,7 @@ from quotelake.plans.zones import state_rows
 from quotelake.presets import stock
 from quotelake.session import run_dir
 from quotelake.sources import raw
-from quotelake.sources.state import KeyedStore
+from quotelake.sources.state import StateStore
 from quotelake.streaming.ingest import IngestJob, Zones
 from quotelake.tables import read_table
 
@@ -47,30 +47,18 @@ def _newest(stored, added):
 
 
 def test_state_update_rewrites_only_touched_buckets(spark):
-    store = KeyedStore(run_dir(spark, "state-test"), "k", buckets=16)
+    store = StateStore(run_dir(spark, "state-test"), "k", buckets=16)
     assert store.read(spark) is None
-    store.update(spark.range(100).select(F.col("id").alias("k"), F.lit(0).alias("v")), _newest, 0)
-    before = store.latest(spark)[1]
+    store.update(spark.range(100).select(F.col("id").alias("k"), F.lit(0).alias("v")), _newest, "first")
+    files = set(store.read(spark).inputFiles())
     change = spark.createDataFrame([(7, 5)], "k long, v int")
-    store.update(change, _newest, 1)
-    store.update(spark.createDataFrame([(7, 9)], "k long, v int"), _newest, 1)  # a replay: applied once
-    after = store.latest(spark)[1]
+    for _ in range(2):  # the second time is a replay
+        store.update(change, _newest, "second")
     touched = change.select(store.bucket()).first()[0]
-    assert [b for b in after if after[b] != before[b]] == [str(touched)]
-    assert store.changed_since(spark, 0) == [touched]
-    again = KeyedStore(store.root, "k", buckets=16)
-    assert {r.k: r.v for r in again.read(spark).collect()} == {k: 5 if k == 7 else 0 for k in range(100)}
-
-
-def test_vacuum_keeps_the_newest_versions_readable(spark):
-    store = KeyedStore(run_dir(spark, "vacuum-test"), "k", buckets=4)
-    for version in range(5):
-        store.update(spark.createDataFrame([(version % 3, version)], "k long, v int"), _newest, version)
-    kept = {v: sorted(map(tuple, store.read(spark, v).collect())) for v in (3, 4)}
-    assert KeyedStore(store.root, "k", buckets=4).vacuum(spark, 1) == []  # not its own versions
-    assert store.vacuum(spark, 2) == [0, 1, 2] and store.vacuum(spark, 2) == []
-    assert store.versions(spark) == [3, 4]
-    assert {v: sorted(map(tuple, store.read(spark, v).collect())) for v in (3, 4)} == kept
+    rows = store.read(spark)
+    assert {r._bucket for r in rows.collect() if r._update == "second"} == {touched}
+    assert all(f"_bucket={touched}/" in name for name in files ^ set(rows.inputFiles()))
+    assert {r.k: r.v for r in rows.collect()} == {k: 5 if k == 7 else 0 for k in range(100)}
 
 
 def test_raw_zone_keeps_empty_tickers_apart_from_null(spark, tables):
