@@ -120,7 +120,8 @@ def _latest_originals(found: DataFrame) -> DataFrame:
 def link_replies(messages: DataFrame) -> DataFrame:
     """The message that each reply answers: (``id``, ``parent``) for messages whose quotes were found.
 
-    Quotes that only one earlier message can have given come before those that
+    A message whose whole text is quoted at the outermost level is the one answered.
+    Else quotes that only one earlier message can have given come before those that
     several share, as greetings and signatures are. Then the outermost quotes decide,
     and among messages quoted at that level: whole texts before single passages, the
     rarest passage, the most passages, the latest message.
@@ -129,7 +130,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
         F.max("kind").alias("kind"), F.min("originals").alias("originals"), F.count("*").alias("passages")
     )
     rank = F.struct(
-        F.col("originals") == 1, -F.col("level"), "kind", -F.col("originals"), "passages", "original_sent_at", "original"
+        (F.col("level") == 1) & (F.col("kind") >= _WHOLE), F.col("originals") == 1, -F.col("level"), "kind", -F.col("originals"), "passages", "original_sent_at", "original"
     )
     return votes.groupBy("id").agg(F.max_by("original", rank).alias("parent"))
 
