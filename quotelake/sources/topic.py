@@ -81,6 +81,20 @@ def land_topic(messages: DataFrame, folder: str) -> None:
     write_messages(messages.select(*MESSAGE_COLUMNS, "landing_file"), folder, one_file=True)
 
 
+def land_by_time(messages: DataFrame, folder: str, slices: int = 6) -> None:
+    """Land topic records in order of ``msg_time``, as a live topic receives them.
+
+    A file stream takes files by age, so each of the ``slices`` of the time span is written
+    after the one before it, as one file.
+    """
+    rows = messages.select(*MESSAGE_COLUMNS)
+    cuts = rows.select(F.percentile_approx("msg_time", [i / slices for i in range(1, slices)], 1000)).first()[0] or []
+    for number, (start, end) in enumerate(zip([None, *cuts], [*cuts, None], strict=True)):
+        part = rows if start is None else rows.filter(F.col("msg_time") > start)
+        part = part if end is None else part.filter(F.col("msg_time") <= end)
+        write_messages(part, folder, f"slice-{number:04d}", one_file=True)
+
+
 def read_topic_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Read a folder topic as a stream from its earliest file, one file per trigger."""
     return (
