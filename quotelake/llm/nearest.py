@@ -77,7 +77,7 @@ def _search_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
             reach = np.full(len(part), -np.inf)
         for row, query in enumerate(part):
             near = np.flatnonzero((upper[row] >= reach[row]) & (ids != asked[at + row]))
-            exact = np.array([np.dot(vectors[i], query) for i in near]) if len(near) < 8 else vectors[near] @ query
+            exact = (vectors[near] * query).sum(axis=1)  # not a matrix product: equal vectors must score alike wherever they lie
             order = np.lexsort((ids[near], -exact))[:k]
             found.append((np.full(len(order), asked[at + row]), ids[near][order], exact[order]))
     columns = [np.concatenate(x) for x in zip(*found, strict=True)]

@@ -7,6 +7,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -110,3 +111,20 @@ def test_windows_cover_whole_texts():
 def test_exact_similarity_of_small_sets():
     sets = [np.arange(0, 100, dtype=np.uint32), np.arange(10, 100, dtype=np.uint32), np.arange(50, 200, dtype=np.uint32)]
     assert np.argwhere(np.triu(near_duplicates._similar(sets, 0), 1)).tolist() == [[0, 1]]  # 90 of 100 in common
+
+
+def test_equal_vectors_come_in_order_of_their_ids():
+    random_vectors = np.random.default_rng(3).standard_normal((515, 64))
+    random_vectors[500:] = random_vectors[500] * 3
+    turn = nearest.rotation(64)
+    codes, factors, errors = nearest.encode(random_vectors, turn)
+    block = pd.DataFrame({
+        "vec_id": np.arange(515), "vector": [v.tobytes() for v in random_vectors], "code": [c.tobytes() for c in codes],
+        "factor": factors.astype(float), "error": errors.astype(float),
+    })
+    asked = np.random.default_rng(4).standard_normal((200, 64)) + random_vectors[500]
+    queries = pd.DataFrame({"vec_id": np.arange(1000, 1200), "vector": [v.tobytes() for v in asked]})
+    found = nearest._search_block(queries, block, 15)
+    equal = found[found.vec_id >= 500]
+    assert len(equal) > 2000
+    assert (equal.groupby("query_id").vec_id.diff().dropna() == 1).all()
