@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,109 +20,140 @@ BLOCK_BYTES = 48 << 20
 _PAIR_REACH = 6
 
 
-def best_fit_bins(sizes: np.ndarray, capacity: int) -> np.ndarray:
-    """Bin of each item: items in falling size go where they leave the least room."""
-    bins = np.empty(len(sizes), np.int64)
-    by_free: dict[int, list[int]] = {}
-    present, opened = 0, 0  # bit r of ``present`` is set while a bin has r places free
+def next_fit_bins(sizes: np.ndarray, capacity: int) -> np.ndarray:
+    """Bin of each item when they are laid down in falling size and a bin closes at the first that it can't take."""
+    bins, place, fill = np.empty(len(sizes), np.int64), 0, 0
     for item in np.argsort(-sizes, kind="stable").tolist():
         size = int(sizes[item])
-        fitting = present >> size
-        if fitting:
-            free = size + (fitting & -fitting).bit_length() - 1
-            place = by_free[free].pop()
-            if not by_free[free]:
-                present ^= 1 << free
-        else:
-            free, place, opened = capacity, opened, opened + 1
+        if fill + size > capacity:
+            place, fill = place + 1, 0
         bins[item] = place
-        by_free.setdefault(free - size, []).append(place)
-        present |= 1 << (free - size)
+        fill += size
     return bins
 
 
-def _best(gains: np.ndarray, rooms: np.ndarray) -> int:
-    """The exchange that shifts the most into a fuller bin without overfilling it, or -1."""
-    gains = np.where((gains > 0) & (gains <= rooms), gains, 0)
-    at = int(gains.argmax()) if len(gains) else -1
-    return at if at >= 0 and gains[at] else -1
+def _handfuls(sizes: Iterable[int]) -> list[tuple[int, ...]]:
+    """Sizes of one item, or of two of like size, that could leave a bin with these items; the largest first."""
+    ordered = sorted(sizes)
+    pairs = {pair for reach in range(1, _PAIR_REACH) for pair in zip(ordered, ordered[reach:], strict=False)}
+    return sorted({(size,) for size in ordered} | pairs, key=lambda taken: (-sum(taken), taken))
+
+
+class _Underfull:
+    """Bins with room, found by the room they would have with none, one or two of their items out."""
+
+    def __init__(self) -> None:
+        self._places: list[dict[int, dict[int, dict[tuple[int, tuple[int, ...]], None]]]] = [{}, {}, {}]
+        self._rooms = [0, 0, 0]  # bit r is set while a bin would have room r
+
+    def add(self, place: int, room: int, sizes: list[int]) -> None:
+        for taken in [(), *_handfuls(sizes)] if room else []:
+            count, whole = len(taken), room + sum(taken)
+            self._places[count].setdefault(whole, {}).setdefault(room, {})[place, taken] = None
+            self._rooms[count] |= 1 << whole
+
+    def remove(self, place: int, room: int, sizes: list[int]) -> None:
+        for taken in [(), *_handfuls(sizes)] if room else []:
+            count, whole = len(taken), room + sum(taken)
+            by_room = self._places[count][whole]
+            del by_room[room][place, taken]
+            if not by_room[room]:
+                del by_room[room]
+            if not by_room:
+                del self._places[count][whole]
+                self._rooms[count] ^= 1 << whole
+
+    def best(self, size: int, count: int, below: int) -> tuple[int, tuple[int, ...]] | None:
+        """The bin that ``size`` fills best once ``count`` items are out, and these items.
+
+        It must become fuller than it was, and keep less room than ``below``.
+        """
+        left, rooms = 0, self._rooms[count] >> size
+        while rooms:
+            step = (rooms & -rooms).bit_length() - 1
+            left, rooms = left + step, rooms >> step
+            if left >= below:
+                return None
+            by_room = self._places[count][size + left]
+            room = max(by_room)
+            if room > left:
+                return next(iter(by_room[room]))
+            left, rooms = left + 1, rooms >> 1
+        return None
+
+
+def _exchange(own: list[int], room: int, others: _Underfull) -> tuple[tuple[int, ...], int, tuple[int, ...]] | None:
+    """What a bin gives, to which other bin, and what it takes back: a move if it can, else a swap."""
+    handfuls = _handfuls(own)
+    for count in range(3):
+        for given in handfuls:
+            if len(given) == 1 or count == 1:
+                found = others.best(sum(given), count, room)
+                if found:
+                    return given, *found
+    return None
 
 
 def improve_bins(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
     """Empty underfull bins by local search.
 
-    The least filled bin gives to fuller ones: it moves an item, or swaps one
-    item for a smaller one, one for two, or two for one. Each exchange raises the
-    sum of squared fills, so the search ends; it stops at the fewest bins that
-    could hold all items, or when no bin can give any more.
+    The least filled bin gives to others: it moves an item, or swaps one for a
+    smaller one, one for two, or two for one, choosing what fills the other bin
+    best. That bin ends up fuller than the giver was, so each exchange raises the
+    sum of squared fills and the search ends. It stops at the fewest bins that
+    could hold all items, or when every bin has given what it can.
     """
-    bins = bins.copy()
-    fill = np.bincount(bins, sizes).astype(np.int64)
-    fewest = -(-int(sizes.sum()) // capacity)
-    used = int((fill > 0).sum())
-    settled = np.zeros(len(fill), bool)
-    while used > fewest:
-        open_bins = np.flatnonzero((fill > 0) & (fill < capacity) & ~settled)
-        if len(open_bins) < 2:
-            break
-        giver = int(open_bins[fill[open_bins].argmin()])
-        items = np.flatnonzero((fill[bins] < capacity) & (bins != giver) & (fill[bins] >= fill[giver]))
-        items = items[np.argsort(bins[items], kind="stable")]
-        while fill[giver]:
-            own = np.flatnonzero(bins == giver)
-            own = own[np.argsort(-sizes[own])]
-            rooms = capacity - fill[bins[items]]
-            done = False
-            for item in own:  # move, or one for one
-                size = sizes[item]
-                free = np.where(rooms >= size, rooms, capacity + 1)
-                if len(items) and free.min() <= capacity:
-                    target, back = bins[items[free.argmin()]], items[:0]
-                else:
-                    at = _best(size - sizes[items], rooms)
-                    if at < 0:
-                        continue
-                    target, back = bins[items[at]], items[at : at + 1]
-                give, done = own[own == item], True
-                break
-            if not done:  # one for two of the same bin, then two for one
-                for reach in range(1, _PAIR_REACH):
-                    left, right = items[:-reach], items[reach:]
-                    same = bins[left] == bins[right]
-                    left, right = left[same], right[same]
-                    for item in own:
-                        at = _best(sizes[item] - sizes[left] - sizes[right], capacity - fill[bins[left]])
-                        if at >= 0:
-                            target, give, back, done = bins[left[at]], own[own == item], np.array([left[at], right[at]]), True
-                            break
-                    if done:
-                        break
-            if not done:
-                for first in range(min(len(own) - 1, _PAIR_REACH)):
-                    pair = own[first : first + 2]
-                    at = _best(sizes[pair].sum() - sizes[items], rooms)
-                    if at >= 0:
-                        target, give, back, done = bins[items[at]], pair, items[at : at + 1], True
-                        break
-            if not done:
-                settled[giver] = True
-                break
-            shift = int(sizes[give].sum() - sizes[back].sum())
-            bins[give], bins[back] = target, giver
-            fill[target] += shift
-            fill[giver] -= shift
-            items = np.concatenate([items[~np.isin(items, back)], give])
-            items = items[fill[bins[items]] < capacity]
-            items = items[np.argsort(bins[items], kind="stable")]
-        used = int((fill > 0).sum())
-    return bins
+    held: list[dict[int, list[int]]] = [{} for _ in range(int(bins.max(initial=-1)) + 1)]  # items by size
+    for item, (place, size) in enumerate(zip(bins.tolist(), sizes.tolist(), strict=True)):
+        held[place].setdefault(size, []).append(item)
+
+    def contents(place: int) -> list[int]:
+        return [size for size, items in held[place].items() for _ in items[:2]]  # no exchange takes a third
+
+    def hand_over(taken: tuple[int, ...], source: int, target: int) -> None:
+        for size in taken:
+            held[target].setdefault(size, []).append(held[source][size].pop())
+            if not held[source][size]:
+                del held[source][size]
+
+    rooms = [capacity - sum(size * len(items) for size, items in own.items()) for own in held]
+    underfull = _Underfull()
+    for place, room in enumerate(rooms):
+        underfull.add(place, room, contents(place))
+    used, fewest = len(held), -(-int(sizes.sum()) // capacity)
+    givers = [(-room, place) for place, room in enumerate(rooms)]
+    heapq.heapify(givers)
+    while used > fewest and givers:
+        room, giver = heapq.heappop(givers)
+        if room != -rooms[giver]:  # filled up since
+            heapq.heappush(givers, (-rooms[giver], giver))
+            continue
+        underfull.remove(giver, rooms[giver], contents(giver))
+        while held[giver] and (found := _exchange(contents(giver), rooms[giver], underfull)):
+            given, target, back = found
+            underfull.remove(target, rooms[target], contents(target))
+            hand_over(given, giver, target)
+            hand_over(back, target, giver)
+            shift = sum(given) - sum(back)
+            rooms[target] -= shift
+            rooms[giver] += shift
+            underfull.add(target, rooms[target], contents(target))
+        if held[giver]:
+            underfull.add(giver, rooms[giver], contents(giver))
+        else:
+            used -= 1
+    improved = np.empty(len(sizes), np.int64)
+    for place, own in enumerate(held):
+        for items in own.values():
+            improved[items] = place
+    return improved
 
 
 def pack_sizes(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Bin and offset in its bin of each item; bins have no gaps and are numbered from 0."""
     if not len(sizes):
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    bins = improve_bins(sizes, best_fit_bins(sizes, capacity), capacity)
+    bins = improve_bins(sizes, next_fit_bins(sizes, capacity), capacity)
     bins = np.unique(bins, return_inverse=True)[1]
     order = np.argsort(bins, kind="stable")
     ends = np.cumsum(sizes[order])
@@ -211,8 +243,9 @@ def pack_documents(
 
     Documents are dealt to tasks by a hash and packed in its order, in blocks of
     thousands of pieces. So each block holds long and short documents as the whole
-    input does, however that is sorted, and wastes less than a sequence or so. The
-    order of the input is not kept.
+    input does, however that is sorted. In each, a local search starts from a plain
+    arrangement and empties sequences by moves and swaps. The order of the input is
+    not kept.
 
     With ``order``, documents are dealt by ranges of these columns instead, and blocks
     follow them: ``sequence_id`` rises from block to block, so training in its order

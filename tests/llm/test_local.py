@@ -45,6 +45,35 @@ def test_local_search_empties_the_bins_of_a_poor_start():
     assert len(np.unique(bins)) <= -(-sizes.sum() // 2048) + 1
 
 
+def _best_fit(sizes, capacity):
+    """Bins that best fit needs when items come in falling size."""
+    rooms = []
+    for size in sorted(sizes.tolist(), reverse=True):
+        fitting = [room for room in rooms if room >= size]
+        if fitting:
+            rooms.remove(min(fitting))
+        rooms.append((min(fitting) if fitting else capacity) - size)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("longest", [60, 900, 2048, 20000])
+def test_local_search_needs_about_as_few_bins_as_best_fit(longest):
+    lengths = np.random.default_rng(1).lognormal(6, 1, 2000).astype(int) % longest + 1
+    sizes = np.where(lengths > 2048, lengths % 2048 + 1, lengths)
+    start = packing.next_fit_bins(sizes, 2048)
+    bins = packing.improve_bins(sizes, start, 2048)
+    assert np.bincount(bins, sizes).max() <= 2048
+    assert len(np.unique(bins)) <= 1.005 * _best_fit(sizes, 2048) + 1
+
+
+def test_each_exchange_leaves_odd_bins_valid():
+    for sizes in ([], [5], [2048, 2048], [1] * 3000, [700] * 50, [2043, 5, 7]):
+        sizes = np.array(sizes, np.int64)
+        bins, _ = packing.pack_sizes(sizes, 2048)
+        assert len(bins) == len(sizes) and np.bincount(bins, sizes, 1).max() <= 2048
+        assert len(np.unique(bins)) == _best_fit(sizes, 2048)
+
+
 def test_bins_are_gapless():
     sizes = np.random.default_rng(0).integers(1, 2048, 500)
     bins, offsets = packing.pack_sizes(sizes, 2048)
