@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from quotelake.llm.files import filesystem, write_file
+from quotelake.llm.files import filesystem, qualified, write_file
 from quotelake.session import run_dir
 from quotelake.tables import read_table
 
@@ -75,33 +75,32 @@ def _answer(messages: Iterable[tuple[int, bytes, bytes]]) -> Iterator[tuple[int,
 
 
 def _receive(folder: str, source: int, answers: Iterable[tuple[bytes, bytes]]) -> int:
-    """Keep a partition's duplicated fingerprints where its next pass finds them."""
+    """Keep a partition's duplicated fingerprints where its next pass finds them; return the partition's number."""
     found = []
     for coded, bitmap in answers:
         values = golomb_decode(coded)
         found.append(values[np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(values)).astype(bool)])
     content = np.sort(np.concatenate(found)).astype("<u8").tobytes()
     write_file(f"{folder}/{source}", lambda stream: stream.write(content))
-    return len(content) // 8
+    return source
 
 
 def _suspects(folder: str, source: int) -> set[int]:
     fs, path = filesystem(f"{folder}/{source}")
-    if not fs.get_file_info(path).is_file:
-        return set()
     with fs.open_input_stream(path, compression=None) as stream:
         return set(np.frombuffer(stream.read(), "<u8").tolist())
 
 
 def mark_suspects(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``_suspect``: false where no other row can have the same text.
+    """Add ``__suspect``: false where no other row can have the same text.
 
     Runs the fingerprint exchange. Both passes over the rows use one RDD, so a
     partition of the second pass is the same as in the first, also when it is
-    computed again after an executor is lost.
+    computed again after an executor is lost. If the fingerprints that a
+    partition was sent can't be found, the job fails.
     """
     spark = docs.sparkSession
-    folder = run_dir(spark, "fingerprints")
+    folder = qualified(spark, run_dir(spark, "fingerprints"))
     hashed = docs.withColumn("__fingerprint", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
     rows = hashed.rdd
     total = max(1, docs.count())
@@ -112,10 +111,10 @@ def mark_suspects(docs: DataFrame, text: str = "text") -> DataFrame:
         return _send(source, (row[-1] for row in partition), bits, owners)
 
     answers = rows.mapPartitionsWithIndex(send).groupByKey(owners).flatMap(lambda owned: _answer(owned[1]))
-    answers.groupByKey(max(1, parts)).map(lambda own: _receive(folder, own[0], own[1])).count()
+    answered = set(answers.groupByKey(max(1, parts)).map(lambda own: _receive(folder, own[0], own[1])).collect())
 
     def mark(source: int, partition: Iterator[Row]) -> Iterator[tuple]:
-        duplicated = _suspects(folder, source)
+        duplicated = _suspects(folder, source) if source in answered else set()
         for row in partition:
             yield (*row[:-1], ((row[-1] % (1 << 64)) >> (64 - bits)) in duplicated)
 

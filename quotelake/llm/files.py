@@ -6,6 +6,13 @@ import re
 import uuid
 
 import pyarrow.fs as pafs
+from pyspark.sql import SparkSession
+
+
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A folder's URI with its file system: without one, Spark means the cluster's default, not the machine's own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def filesystem(uri: str) -> tuple[pafs.FileSystem, str]:

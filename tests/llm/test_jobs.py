@@ -76,6 +76,12 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.near_duplicate_classes(none).count() == 0
 
 
+def test_rows_without_words_stay_when_near_copies_go(spark):
+    rows = [(1, None), (1, None), (2, " "), (2, " "), (None, ""), (3, "the same five words here"), (3, "the same five words here")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter(rows[:6])
+
+
 def test_packing_keeps_every_token(docs, none):
     pieces = packing.pack_documents(docs, vocabulary(), capacity=128).toPandas()
     assert pieces.groupby("sequence_id").length.sum().max() <= 128
