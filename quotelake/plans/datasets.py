@@ -3,24 +3,31 @@
 A spec names the topic, the source and dataset (and so the contract and the
 processed table), the upsert and snapshot key, the raw zone's partition
 column and, optionally, a transform script with arguments that replaces the
-default latest-per-key snapshot.
+default latest-per-key snapshot. A script is a function registered under its
+name, or a Python file in a folder that the caller gives.
 """
 
 from __future__ import annotations
 
+import importlib.util
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.contract import Contract, load_contract
 from quotelake.operators.latest import latest_per_key
 from quotelake.plans import history
-from quotelake.plans.common import raw_quotes, stock_contract
+from quotelake.plans.common import fund_pages, raw_quotes, stock_contract
+from quotelake.plans.scrape import Site, scraped
 from quotelake.plans.streams import ingest
 from quotelake.plans.zones import state_rows
 from quotelake.presets import stock
-from quotelake.sources import catalog
+from quotelake.session import run_dir, use_utc
+from quotelake.sources import catalog, raw, topic
+from quotelake.streaming.ingest import IngestJob, Zones
 from quotelake.tables import read_table
 
 COLUMNS = list(stock.REPORT_COLUMNS)
@@ -98,9 +105,28 @@ def register_transform(script: str) -> Callable[[Callable[..., DataFrame]], Call
     return add
 
 
-def transform_for(spec: DatasetSpec) -> Callable[[DataFrame], DataFrame]:
-    """The spec's snapshot transform with its arguments bound."""
-    fn = latest_snapshot if spec.script is None else TRANSFORMS[spec.script]
+def load_script(folder: str, script: str) -> Callable[..., DataFrame]:
+    """The function ``transform`` of a Python file in ``folder``, called as registered transforms are."""
+    path = Path(folder, script)
+    if path.resolve().parent != Path(folder).resolve():
+        raise ValueError(f"script {script} lies outside {folder}")
+    found = importlib.util.spec_from_file_location(path.stem, path)
+    module = importlib.util.module_from_spec(found)
+    found.loader.exec_module(module)
+    return module.transform
+
+
+def transform_for(spec: DatasetSpec, scripts: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """The spec's snapshot transform with its arguments bound.
+
+    A file of the script's name in the folder ``scripts`` comes before a registered transform.
+    """
+    if spec.script is None:
+        fn = latest_snapshot
+    elif scripts and Path(scripts, spec.script).is_file():
+        fn = load_script(scripts, spec.script)
+    else:
+        fn = TRANSFORMS[spec.script]
     kwargs = parse_arguments(spec.script_arguments)
     return lambda rows: fn(rows, spec.key, **kwargs)
 
@@ -110,6 +136,12 @@ def table_name(spec: DatasetSpec) -> str:
     return spec.dataset if spec.script is None else spec.spec_name.replace("-", "_")
 
 
+def publish_snapshot(spark: SparkSession, spec: DatasetSpec, rows: DataFrame, scripts: str | None = None) -> DataFrame:
+    """Replace the spec's processed table with its snapshot of the raw history, and read it back."""
+    catalog.publish_table(transform_for(spec, scripts)(rows), spec.source, table_name(spec), history.warehouse(spark))
+    return catalog.read_table_by_name(spark, spec.source, table_name(spec), COLUMNS)
+
+
 def run_dataset(spark: SparkSession, tables_dir: str, spec_name: str = "stock-ingest") -> DataFrame:
     """Ingest the topic into a raw zone and current state seeded with the existing
     history and store, then snapshot the raw zone into the processed table."""
@@ -125,15 +157,50 @@ def run_dataset(spark: SparkSession, tables_dir: str, spec_name: str = "stock-in
         key=spec.key,
         partition_by=spec.partition_by,
     )
-    snapshot = transform_for(spec)(job.raw_history(spark))
-    catalog.publish_table(snapshot, spec.source, table_name(spec), history.warehouse(spark))
-    return catalog.read_table_by_name(spark, spec.source, table_name(spec), COLUMNS)
+    return publish_snapshot(spark, spec, job.raw_history(spark))
 
 
-def custom_transform(spark: SparkSession, tables_dir: str, spec_name: str = "stock-by-sector") -> DataFrame:
+def refresh(
+    spark: SparkSession, spec: DatasetSpec, contract: Contract, requests: DataFrame, site: Site, history_rows: DataFrame, scripts: str | None = None
+) -> tuple[DataFrame, IngestJob]:
+    """Scrape ``requests``, publish and ingest the messages, and replace the processed table.
+
+    The raw zone starts as ``history_rows``. Each message is judged alone: rejected
+    ones go to dead letters and stop no other. Returns the new table and the ingest
+    job with its zones. Running the job again on its topic lands nothing twice.
+    """
+    root = run_dir(spark, f"refresh-{spec.spec_name}")
+    position = F.monotonically_increasing_id()  # fixed once the messages are written
+    messages = scraped(requests.where(F.col("kafka_topic") == spec.kafka_topic), contract, site).select(
+        "topic", F.lit(0).alias("msg_partition"), position.alias("msg_offset"), F.current_timestamp().alias("msg_time"),
+        F.lit(None).cast("string").alias("msg_key"), "value",
+    )
+    folder = f"{root}/topic/{spec.kafka_topic}"
+    topic.write_messages(messages, folder, "scrape")
+    namespace = f"{spec.source}:{spec.dataset}"
+    job = IngestJob(contract, Zones(f"{root}/zones"), namespace, spec.key, spec.partition_by, "record")
+    raw.append_raw(history_rows.select(*contract.names), job.zones.raw, "seed", spec.partition_by)
+    job.run(spark, folder)
+    return publish_snapshot(spark, spec, job.raw_history(spark), scripts), job
+
+
+def scrape_to_table(spark: SparkSession, tables_dir: str, spec_name: str = "stock-ingest", site: Site | None = None) -> DataFrame:
+    """The processed table after one run from ticker lists over pages, topic and raw zone.
+
+    Without ``site``, the fetch log among the tables answers.
+    """
+    use_utc(spark)
+    spec = load_spec(spark, tables_dir, spec_name)
+    contract = load_contract(read_table(spark, tables_dir, "dataset_contracts"), spec.source, spec.dataset)
+    requests = read_table(spark, tables_dir, "scrape_requests")
+    site = site or (lambda wanted: fund_pages(spark, tables_dir))
+    return refresh(spark, spec, contract, requests, site, raw_quotes(spark, tables_dir))[0]
+
+
+def custom_transform(
+    spark: SparkSession, tables_dir: str, spec_name: str = "stock-by-sector", scripts: str | None = None
+) -> DataFrame:
     """Snapshot the raw history with the transform script and arguments a spec names."""
     spec = load_spec(spark, tables_dir, spec_name)
     rows = history.raw_history(spark, tables_dir, stock_contract(spark, tables_dir, spec.dataset))
-    snapshot = transform_for(spec)(rows)
-    catalog.publish_table(snapshot, spec.source, table_name(spec), history.warehouse(spark))
-    return catalog.read_table_by_name(spark, spec.source, table_name(spec), COLUMNS)
+    return publish_snapshot(spark, spec, rows, scripts)

@@ -16,6 +16,19 @@ from quotelake.tables import read_table
 
 #: Sketches with 2**13 registers: the standard error is below 1 %.
 SKETCH_BITS = 13
+#: Groups of equal size that stocks are sorted into by their price-earnings ratio.
+RATIO_GROUPS = 5
+RATIO = "indicadores_fundamentalistas_pl"
+VALUE_BACKTEST_SQL = f"""
+WITH panel AS ({history.MONTHLY_PANEL_SQL}),
+     n AS (SELECT *, lead(return_pct) OVER (PARTITION BY papel ORDER BY month) AS next_return FROM panel),
+     b AS (SELECT *, 1 + 5 * (rank() OVER (PARTITION BY month ORDER BY {RATIO}) - 1) // count(*) OVER (PARTITION BY month) AS bucket
+           FROM n WHERE {RATIO} > 0 AND month < (SELECT max(month) FROM panel)),
+     g AS (SELECT month, bucket, count(*) AS tickers, avg({RATIO}) AS avg_pl, avg(next_return) AS next_return_pct
+           FROM b GROUP BY month, bucket)
+SELECT *, 100 * (coalesce(product(1 + next_return_pct / 100) OVER (PARTITION BY bucket ORDER BY month), 1) - 1) AS growth_pct
+FROM g
+"""
 #: Minutes without a message after which a scrape run is over.
 RUN_GAP = 5
 
@@ -39,6 +52,33 @@ def rolling_risk(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFr
     return rows.withColumn("drawdown_pct", F.try_divide(100 * (price - high), high))
 
 
+def value_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether cheap stocks beat dear ones: the next month's return of each fifth by price-earnings ratio.
+
+    Bucket 1 holds a month's cheapest stocks; equal ratios share a bucket, and ratios
+    of zero or less take no part. ``growth_pct`` compounds a bucket's returns up to the
+    month. Stocks are first counted by month and ratio, so ranking a month sorts its
+    distinct ratios, not its stocks.
+    """
+    by_month = Window.partitionBy(stock.KEY).orderBy("month")
+    panel = history.monthly_panel(spark, tables_dir).select(
+        "month", F.col(RATIO).alias("ratio"), F.lead("return_pct").over(by_month).alias("next"), F.lead("month").over(by_month).alias("later")
+    )
+    ratios = panel.filter("ratio > 0 AND later IS NOT NULL").groupBy("month", "ratio").agg(
+        F.count(F.lit(1)).alias("tickers"), F.sum("next").alias("returns"), F.count("next").alias("known")
+    )
+    month = Window.partitionBy("month")
+    cheaper = F.sum("tickers").over(month.orderBy("ratio")) - F.col("tickers")
+    ranked = ratios.withColumns({"cheaper": cheaper, "all": F.sum("tickers").over(month)})
+    groups = ranked.groupBy("month", F.expr(f"int(1 + {RATIO_GROUPS} * cheaper div all)").alias("bucket")).agg(
+        F.sum("tickers").alias("tickers"),
+        (F.sum(F.col("ratio").cast("double") * F.col("tickers")) / F.sum("tickers")).alias("avg_pl"),
+        F.try_divide(F.sum("returns"), F.sum("known")).alias("next_return_pct"),
+    )
+    so_far = F.product(1 + F.col("next_return_pct") / 100).over(Window.partitionBy("bucket").orderBy("month"))
+    return groups.withColumn("growth_pct", 100 * (F.coalesce(so_far, F.lit(1.0)) - 1))
+
+
 def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """What turns table ``old`` into ``new``: rows to add and to remove, with how many copies.
 
