@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pyarrow as pa
+
 from quotelake.contract import contract_from_json
 from quotelake.operators import extract, treat
 from quotelake.presets import stock
@@ -58,6 +60,15 @@ def test_page_cells_positions():
     assert not any("Ignored" in c["spans"] for c in cells)
 
 
+def test_cells_are_handed_on_a_few_pages_at_a_time():
+    count = 3 * extract.PAGES_AT_ONCE + 1
+    batch = pa.RecordBatch.from_arrays([pa.array(range(count)), pa.array([0] * count), pa.array([PAGE] * count)], ["page_id", "fetched_us", "html"])
+    parts = list(extract.parsed_batches(iter([batch])))
+    assert max(part.num_rows for part in parts) == extract.PAGES_AT_ONCE
+    assert [i for part in parts for i in part.column(0).to_pylist()] == list(range(count))
+    assert {part.column(2)[0].as_py() for part in parts} == {5}
+
+
 def test_page_record_and_typing(spark):
     pages = spark.createDataFrame(
         [(1, PAGE, dt.datetime(2020, 10, 9, 12, 0, 0, 500000)), (2, "<p>not found</p>", dt.datetime(2020, 10, 9))],
