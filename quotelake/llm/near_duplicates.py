@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.llm.components import connected_components
@@ -252,6 +252,42 @@ def _exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in out], ["a", "b", "links"])
 
 
+def _far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of ``path``, ``id``, ``tokens`` and the bucket's ``first`` tokens, the sets whose estimate keeps them apart from the first."""
+    for batch in batches:
+        if batch.num_rows:
+            alike = (_matrix(batch.column(2)) == _matrix(batch.column(3))).sum(axis=1)
+            yield batch.select(["path", "id"]).filter(pa.array(alike < (SIMILARITY - _MARGIN) * TOKENS))
+
+
+def _large_meetings(large: DataFrame, tokens: DataFrame, folder: str) -> DataFrame:
+    """Small buckets that connect all that a comparison of each pair in a large one would.
+
+    ``large`` holds the sets (``id``) of the buckets (``path``) with their ``count``. Sets close to the
+    first of their bucket are connected through it: each part of the bucket meets the
+    first. Every other set meets the whole bucket, part by part.
+    """
+    spark = large.sparkSession
+    parts = F.ceil(F.col("count") / SMALL)
+    first = large.groupBy("path", "count").agg(F.min("id").alias("id"))
+    leading = first.join(tokens, "id").select("path", F.col("tokens").alias("first"))
+    compared = large.join(tokens, "id").join(leading, "path").select("path", "id", "tokens", "first")
+    compared.mapInArrow(_far, "path long, id long").write.parquet(f"{folder}/far")
+    far = spark.read.parquet(f"{folder}/far")
+
+    def every(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    dealt = large.withColumn("part", F.pmod(F.xxhash64("id", "path"), parts))
+    beside = first.withColumn("part", every(parts)).select("id", "path", "part").unionByName(dealt.select("id", "path", "part"))
+    sizes = far.groupBy("path").agg(F.ceil(F.count("*") / SMALL).alias("far_parts")).join(first.select("path", "count"), "path")
+    rest = far.join(sizes, "path").withColumn("far_part", F.pmod(F.xxhash64("path", "id"), "far_parts")).withColumn("part", every(parts))
+    whole = dealt.drop("count").join(sizes, "path").withColumn("far_part", every(F.col("far_parts")))
+    tiles = rest.select("id", "path", "part", "far_part").unionByName(whole.select("id", "path", "part", "far_part"))
+    met = beside.withColumn("far_part", F.lit(-1).cast("long")).unionByName(tiles).distinct()
+    return met.select("id", F.xxhash64("path", "part", "far_part").alias("path"))
+
+
 def _meetings(sets: DataFrame, folder: str, runs: int) -> DataFrame:
     """Buckets (``path``, ``id``) of sets that chose the same tokens, small enough to compare directly."""
     spark = sets.sparkSession
@@ -263,13 +299,8 @@ def _meetings(sets: DataFrame, folder: str, runs: int) -> DataFrame:
         counts = placed.groupBy("path").count().filter("count > 1")
         met = placed.join(counts, "path")
         if depth == DEEPEST:
-            # What is still large here is alike. It is dealt into small buckets that share the first set.
-            parts = F.ceil(F.col("count") / SMALL)
-            first = counts.filter(F.col("count") > SMALL).join(placed, "path").groupBy("path", "count").agg(F.min("id").alias("id"))
-            dealt = met.withColumn("part", F.pmod(F.xxhash64("id", "path"), parts))
-            shared = first.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
-            small = dealt.select("id", "path", "part").unionByName(shared.select("id", "path", "part")).distinct()
-            small = small.select("id", F.when(F.col("part") == 0, F.col("path")).otherwise(F.xxhash64("path", "part")).alias("path"))
+            small = met.filter(F.col("count") <= SMALL).select("id", "path")
+            small = small.unionByName(_large_meetings(met.filter(F.col("count") > SMALL), tokens, folder))
         else:
             small = met.filter(F.col("count") <= SMALL).select("id", "path")
         found = small if found is None else found.unionByName(small)

@@ -252,3 +252,18 @@ def test_overlapping_threads_stay_apart(spark):
     assert parents == {
         "a": None, "b": None, "whole": "a", "between": "a", "part": "a", "yes-a": "a", "yes-b": "b", "after-yes-a": "yes-a",
     }
+
+
+def test_all_close_sets_of_a_large_bucket_meet(spark, monkeypatch):
+    """Made-up bucket: sets 0 to 19 are near copies of the first, every later one is close to its partner alone."""
+    monkeypatch.setattr(near_duplicates, "SMALL", 4)
+    kinds = [0] * 20 + [1 + i // 2 for i in range(20)]
+    tokens = [(i, np.full(near_duplicates.TOKENS, kind, np.uint32).tobytes()) for i, kind in enumerate(kinds)]
+    sets = spark.createDataFrame(tokens, "id long, tokens binary")
+    large = sets.select("id", F.lit(7).cast("long").alias("path"), F.lit(len(kinds)).cast("long").alias("count"))
+    buckets = defaultdict(set)
+    for row in near_duplicates._large_meetings(large, sets, run_dir(spark, "large-bucket")).collect():
+        buckets[row.path].add(row.id)
+    assert all(any({i, i + 1} <= ids for ids in buckets.values()) for i in range(20, 40, 2))
+    assert all(any({0, i} <= ids for ids in buckets.values()) for i in range(20))
+    assert max(map(len, buckets.values())) < len(kinds)
