@@ -4,18 +4,24 @@ Layout: ``<root>/<partition_by>_dir=<value>/batch=<batch id>/part-*.parquet``.
 The files hold the key too, as a directory name can't tell an empty text from
 null. Each append names its batch; an append is a dynamic partition overwrite of
 the ``(value, batch)`` directories it touches, so replaying a batch replaces
-its own files and never duplicates rows. Readers scan the root with the
-contract's schema.
+its own files and never duplicates rows. Batches appended together share a
+directory per key value, as a file for each would hold few rows; their rows name
+their batch. Readers scan the root with the contract's schema.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.contract import Contract
 
 BATCH = "batch"
+#: Names the batch of each row where batches were appended together.
+ROW_BATCH = "_row_batch"
 
 
 def append_raw(
@@ -29,12 +35,29 @@ def append_raw(
 
     Rows are rebalanced by the partition column before writing, so each
     directory gets few files while adaptive execution splits a hot key over
-    several writers.
+    several writers. A batch appended again replaces itself if it comes the same
+    way, alone or among others, and then with the same columns.
     """
-    staged = rows if batch is None else rows.withColumn(BATCH, F.lit(batch))
     folder = f"{partition_by}_dir"
-    staged = staged.withColumns({BATCH: F.col(BATCH).cast("string"), folder: F.col(partition_by)})
-    overwrite_partitions(staged.hint("rebalance", partition_by, BATCH), root, folder, BATCH)
+    staged = rows.withColumn(folder, F.nullif(F.col(partition_by).cast("string"), F.lit("")))
+    if batch is None:
+        batch = f"together-{hashlib.sha1(repr(sorted(rows.columns)).encode()).hexdigest()[:8]}"
+        staged = staged.withColumn(ROW_BATCH, F.col(BATCH).cast("string")).drop(BATCH)
+        staged = staged.unionByName(_other_batches(staged, root, batch, folder))
+    overwrite_partitions(staged.withColumn(BATCH, F.lit(batch)).hint("rebalance", folder), root, folder, BATCH)
+
+
+def _other_batches(staged: DataFrame, root: str, directory: str, folder: str) -> DataFrame:
+    """Stored rows of the directories that ``staged`` falls into, without the batches it brings again."""
+    spark = staged.sparkSession
+    if not zone_exists(spark, root):
+        return staged.limit(0)
+    stored = spark.read.schema(StructType([*staged.schema.fields]).add(BATCH, "string")).parquet(root)
+    stored = stored.filter(F.col(BATCH) == directory).drop(BATCH)
+    for column, kind in ((folder, "left_semi"), (ROW_BATCH, "left_anti")):
+        brought = staged.select(F.col(column).alias("_brought")).distinct()
+        stored = stored.join(brought, stored[column].eqNullSafe(brought["_brought"]), kind)
+    return stored
 
 
 def replace_batch(rows: DataFrame, root: str, batch: str) -> None:
@@ -56,7 +79,7 @@ def read_raw(spark: SparkSession, root: str, contract: Contract, batches: bool =
     """
     schema, names = contract.nullable_schema(), contract.names
     if batches:
-        schema, names = schema.add(BATCH, "string"), [*names, BATCH]
+        schema, names = schema.add(BATCH, "string").add(ROW_BATCH, "string"), [*names, F.coalesce(ROW_BATCH, BATCH).alias(BATCH)]
     return spark.read.schema(schema).parquet(root).select(*names)
 
 

@@ -122,3 +122,14 @@ def test_stream_sinks_survive_a_replay(spark, tables):
     assert once == rows_of(validate.accepted_rows(quote_messages(spark, folder), contract))
     dead = job.dead_letters(spark)
     assert dead.count() == routed.where(~F.col("accepted")).count()
+
+
+def test_batches_appended_together_share_a_file_and_replace_themselves(spark):
+    root = f"{run_dir(spark, 'together')}/raw"
+    rows = [(key, batch, version) for key in ("A", "", None) for batch in ("b1", "b2", None) for version in (1, 2)]
+    frame = spark.createDataFrame(rows, "papel string, batch string, version int")
+    for part in (frame, frame, frame.filter("batch = 'b1' AND papel = 'A'")):
+        raw.append_raw(part.coalesce(1), root, None)
+    stored = spark.read.parquet(root)
+    assert Counter((r.papel, r._row_batch, r.version) for r in stored.collect()) == Counter(rows)
+    assert len(stored.inputFiles()) == 2  # one for A, one for keys without text
