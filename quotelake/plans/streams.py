@@ -21,7 +21,7 @@ COLUMNS = list(stock.REPORT_COLUMNS)
 
 
 def landed_topic(spark: SparkSession, tables_dir: str, folder: str, table: str = "quote_messages") -> str:
-    """Restore the landed topic files from a table of messages, one file per landing_file."""
+    """Restore the landed topic from a table of messages."""
     topic.land_topic(read_table(spark, tables_dir, table), folder)
     return folder
 
@@ -132,7 +132,7 @@ def read_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_dir(spark, "read-topic")
     folder = landed_topic(spark, tables_dir, f"{root}/topic/{stock.TOPIC}")
-    stream = topic.read_topic_stream(spark, folder).select("msg_partition", "msg_offset", "msg_time", "value")
+    stream = topic.read_topic_stream(spark, folder, None).select("msg_partition", "msg_offset", "msg_time", "value")
     query = (
         stream.writeStream.format("parquet")
         .option("path", f"{root}/sink")
