@@ -13,7 +13,7 @@ from quotelake.plans.common import quote_messages, stock_contract
 from quotelake.plans.zones import state_rows
 from quotelake.presets import stock
 from quotelake.session import run_dir
-from quotelake.sources import raw
+from quotelake.sources import raw, topic
 from quotelake.sources.state import StateStore
 from quotelake.streaming.ingest import IngestJob, Zones
 from quotelake.tables import read_table
@@ -133,3 +133,15 @@ def test_batches_appended_together_share_a_file_and_replace_themselves(spark):
     stored = spark.read.parquet(root)
     assert Counter((r.papel, r._row_batch, r.version) for r in stored.collect()) == Counter(rows)
     assert len(stored.inputFiles()) == 2  # one for A, one for keys without text
+
+
+def test_a_backlog_is_ingested_in_one_trigger(spark, tables):
+    messages = read_table(spark, tables("sf0.001"), "topic_runs").limit(100)
+    contract = stock_contract(spark, tables("sf0.001"))
+    root = run_dir(spark, "backlog")
+    landed = messages.withColumn("landing_file", F.concat_ws("-", "msg_partition", "msg_offset"))
+    assert landed.select("landing_file").distinct().count() > 64
+    topic.land_topic(landed, f"{root}/topic")
+    job = IngestJob(contract, Zones(f"{root}/zones"), "quotesrc:stock", policy="record")
+    job.run(spark, f"{root}/topic")
+    assert job.raw_history(spark, batches=True).select("batch").distinct().count() == 1
