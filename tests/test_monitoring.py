@@ -12,6 +12,8 @@ from quotelake.operators.asof import last_before
 from quotelake.operators.intervals import overlapping
 from quotelake.plans import monitoring
 from quotelake.plans.common import quote_messages
+from quotelake.sources.topic import read_topic_stream
+from quotelake.streaming import alerts
 
 START = datetime(2020, 1, 1)
 
@@ -91,6 +93,19 @@ def test_resends_are_dropped_once_seen(spark, tables, scale):
     assert len(expected) < len(rows)
 
 
+def test_resends_need_no_state_for_each_text(spark, tmp_path):
+    # made-up messages: every text comes again after half an hour and after two more hours
+    texts = 3 * alerts.TEXT_GROUPS
+    rows = [("stock", 0, texts * part + i, START + timedelta(hours=h), f"text {i}") for part, h in enumerate([0, 0.5, 2.5]) for i in range(texts)]
+    spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset long, msg_time timestamp, value string").write.parquet(f"{tmp_path}/topic")
+    passed = alerts.without_resends(read_topic_stream(spark, f"{tmp_path}/topic", None)).writeStream.format("parquet")
+    query = passed.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start(f"{tmp_path}/sink")
+    query.awaitTermination()
+    assert 0 < max(state["numRowsTotal"] for step in query.recentProgress for state in step["stateOperators"]) <= alerts.TEXT_GROUPS
+    offsets = sorted(r.msg_offset for r in spark.read.parquet(f"{tmp_path}/sink").collect())
+    assert offsets == [*range(texts), *range(2 * texts, 3 * texts)]
+
+
 def test_scraped_prices_follow_their_history(spark, tables):
     rows = monitoring.scraped_price_check(spark, tables("sf0.01"))
     assert rows.count() == monitoring.pages.scrape_to_topic(spark, tables("sf0.01")).count()
