@@ -21,8 +21,6 @@ from quotelake.tables import read_table
 
 #: Features are hashed into so many places.
 BUCKETS = 1 << 14
-#: Labelled documents that the target model learns from, at most; chosen by a hash of their id.
-LABELLED = 20_000
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Weights are whole multiples of this, so that sums don't depend on their order.
 _STEP = 2.0**-20
@@ -56,8 +54,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_weights(docs: DataFrame, good: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
     """Log ratio of the target and raw models for each feature place, in whole steps.
 
-    ``docs`` is counted whole. ``good`` lists ids of target documents; their
-    number must be bounded, as they are sent to every task.
+    ``docs`` is counted whole. ``good`` lists ids of target documents; only these
+    are sent to every task, so that no text is moved.
     """
     wanted = good.select(F.col(doc_id).alias("__good")).dropna().distinct()
     flagged = docs.join(F.broadcast(wanted), docs[doc_id] == wanted["__good"], "left").select(
@@ -137,11 +135,10 @@ def select_quality(
     doc_id: str = "doc_id",
     text: str = "text",
     lost: float = 0.001,
-    labelled: int = LABELLED,
 ) -> DataFrame:
     """Sample the documents that look like those labelled good.
 
-    Three quarters of at most ``labelled`` good documents (``quality`` 1) make the
+    Three quarters of the good documents (``quality`` 1) make the
     target model; all documents make the raw one. The rest of the good ones set
     the sample's size: as many documents as reach the weight that all but a part
     ``lost`` of them reach. The sample is then the Gumbel top-k of the whole corpus.
@@ -153,13 +150,7 @@ def select_quality(
     table gives no rows. Columns named like the new ones are replaced.
     """
     part = F.pmod(F.xxhash64(F.lit(7), F.col(doc_id)), F.lit(4))
-    good = (
-        labels.filter((F.col("quality") == 1) & F.col(doc_id).isNotNull())
-        .select(doc_id)
-        .distinct()
-        .orderBy(F.xxhash64(doc_id), doc_id)
-        .limit(labelled)
-    )
+    good = labels.filter((F.col("quality") == 1) & F.col(doc_id).isNotNull()).select(doc_id).distinct()
     weights = fit_weights(docs, good.filter(part != 0), doc_id, text)
     known = good.filter(part == 0).select(F.col(doc_id).alias("__good"))
     keys = run_dir(docs.sparkSession, "importance")

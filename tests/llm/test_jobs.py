@@ -170,6 +170,19 @@ def test_quality_sample_drops_what_looks_bad(spark, none):
     assert importance.select_quality(rows, rows.filter("quality = 0")).count() == rows.count()
 
 
+def test_quality_model_learns_from_every_good_document(spark, monkeypatch):
+    fit, learned = importance.fit_weights, []
+
+    def counting(docs, good, *names):
+        learned.append(good.count())
+        return fit(docs, good, *names)
+
+    monkeypatch.setattr(importance, "fit_weights", counting)
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    assert importance.select_quality(docs, docs.select("doc_id", F.lit(1).alias("quality"))).count() == 40_000
+    assert 29_000 < learned[0] < 31_000  # three quarters; the others set the sample's size
+
+
 def test_kth_largest(spark):
     values = [0.5, -3e5, 7.0, 7.0, 7.0, 1e-9, 2e-9, 9e4]
     column = spark.createDataFrame([(v,) for v in values], "v double")
