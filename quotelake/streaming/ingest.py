@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quotelake.contract import Contract
 from quotelake.operators import upsert, validate
+from quotelake.operators.payload import typed_rows
 from quotelake.sources import raw
 from quotelake.sources.state import StateStore
 from quotelake.sources.topic import read_topic_stream
@@ -113,9 +114,13 @@ class IngestJob:
         return f"{self.tag}-{batch_id:012d}"
 
     def route(self, messages: DataFrame) -> DataFrame:
-        """Route topic rows (a stream or a static frame) against the contract."""
+        """Route topic rows (a stream or a static frame) against the contract.
+
+        Only key and version are typed here; the other columns are read from the text of those
+        messages that are landed.
+        """
         keep = [c for c in ["topic", *POSITION_COLUMNS, "value", self.batch_col] if c in messages.columns]
-        return validate.routed(messages, self.contract, keep=keep, presence=self.presence)
+        return validate.routed(messages, self.contract, keep, [self.key, self.version], self.presence)
 
     def judge(self, routed: DataFrame) -> DataFrame:
         """Apply the batch policy: every landed file is accepted or rejected whole.
@@ -139,9 +144,7 @@ class IngestJob:
             sinks = []
             if totals["bad"] < totals["rows"]:
                 accepted = judged.where("accepted")
-                sinks.append(
-                    lambda: raw.append_raw(accepted.select(*self.contract.names), self.zones.raw, name, self.partition_by)
-                )
+                sinks.append(lambda: self._append_raw(accepted, name))
                 sinks.append(lambda: self.update_state(accepted, name))
             if totals["bad"] > 0:
                 rejected = judged.where(~F.col("accepted"))
@@ -153,6 +156,10 @@ class IngestJob:
         finally:
             cached.unpersist()
 
+    def _append_raw(self, accepted: DataFrame, name: str) -> None:
+        rows = typed_rows(accepted, self.contract, [self.key, self.version])
+        raw.append_raw(rows.select(*self.contract.names), self.zones.raw, name, self.partition_by)
+
     def _write_dead_letters(self, rejected: DataFrame, name: str) -> None:
         raw.replace_batch(rejected.select(*DEAD_LETTER_COLUMNS), self.zones.dead_letters, name)
 
@@ -160,13 +167,18 @@ class IngestJob:
         return upsert.merge_current(stored, rows, self.key, self.contract.names)
 
     def update_state(self, accepted: DataFrame, name: str) -> None:
-        """Merge accepted messages into the current state, as update ``name``."""
-        rows = upsert.with_order(accepted.select(*POSITION_COLUMNS, *self.contract.names), upsert.MESSAGE_SOURCE)
+        """Merge accepted messages into the current state, as update ``name``.
+
+        Each key's newest message is found first, and only that one is typed in full.
+        """
+        ordered = upsert.with_order(accepted, upsert.MESSAGE_SOURCE, self.version)
+        newest = upsert.merge_current(None, ordered, self.key, [self.key, "value"])
+        rows = typed_rows(newest, self.contract, [self.key, upsert.ORDER])
         self.state_store.update(rows.select(*self.contract.names, upsert.ORDER), self._merge_state, name)
 
     def seed_state(self, rows: DataFrame) -> None:
         """Start the current state from existing typed rows."""
-        ordered = upsert.with_order(rows.select(*self.contract.names), upsert.STATE_SOURCE)
+        ordered = upsert.with_order(rows.select(*self.contract.names), upsert.STATE_SOURCE, self.version)
         self.state_store.update(ordered, self._merge_state, SEED)
 
     def run(

@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql.types import DecimalType, LongType, TimestampType
 
+from quotelake.operators import validate
 from quotelake.plans import quotes
 from quotelake.plans.common import stock_contract
 from quotelake.presets import stock
@@ -135,3 +136,12 @@ def test_parse_payload_keeps_keys_and_values(spark, tables, scale):
         for k, v in obj.items():
             assert _same_value(fields[k], v), (k, fields[k], v)
     assert count == quotes.parse_payload(spark, folder).count()
+
+
+def test_routing_types_the_named_columns_alone(spark, tables):
+    messages, contract = read_table(spark, tables("odd"), "quote_messages"), stock_contract(spark, tables("odd"))
+    place = ["msg_partition", "msg_offset"]
+    some = validate.routed(messages, contract, keep=place, typed=["papel", "nro_acoes"])
+    assert set(some.columns) == {*place, "accepted", "reason", "columns", "papel", "nro_acoes"}
+    every = validate.routed(messages, contract, keep=place).select(*some.columns)
+    assert Counter(map(str, some.collect())) == Counter(map(str, every.collect()))

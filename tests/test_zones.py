@@ -145,3 +145,10 @@ def test_a_backlog_is_ingested_in_one_trigger(spark, tables):
     job = IngestJob(contract, Zones(f"{root}/zones"), "quotesrc:stock", policy="record")
     job.run(spark, f"{root}/topic")
     assert job.raw_history(spark, batches=True).select("batch").distinct().count() == 1
+
+
+def test_ingest_types_only_what_it_lands(spark, tables):
+    contract = stock_contract(spark, tables("sf0.001"))
+    job = IngestJob(contract, Zones(f"{run_dir(spark, 'narrow')}/zones"), "quotesrc:stock")
+    routed = job.route(quote_messages(spark, tables("sf0.001")))
+    assert set(contract.names) & set(routed.columns) == {"papel", "process_date"}
