@@ -1,9 +1,10 @@
 """The raw zone: an append-only Parquet history, one directory per key value.
 
-Layout: ``<root>/<partition_by>_dir=<value>/batch=<batch id>/part-*.parquet``.
+Layout: ``<root>/batch=<batch id>/<partition_by>_dir=<value>/part-*.parquet``. The batch comes
+first, as a commit then makes one new parent directory, not one for each key value.
 The files hold the key too, as a directory name can't tell an empty text from
 null. Each append names its batch; an append is a dynamic partition overwrite of
-the ``(value, batch)`` directories it touches, so replaying a batch replaces
+the ``(batch, value)`` directories it touches, so replaying a batch replaces
 its own files and never duplicates rows. Batches appended together share a
 directory per key value, as a file for each would hold few rows; their rows name
 their batch. Readers scan the root with the contract's schema.
@@ -44,7 +45,7 @@ def append_raw(
         batch = f"together-{hashlib.sha1(repr(sorted(rows.columns)).encode()).hexdigest()[:8]}"
         staged = staged.withColumn(ROW_BATCH, F.col(BATCH).cast("string")).drop(BATCH)
         staged = staged.unionByName(_other_batches(staged, root, batch, folder))
-    overwrite_partitions(staged.withColumn(BATCH, F.lit(batch)).hint("rebalance", folder), root, folder, BATCH)
+    overwrite_partitions(staged.withColumn(BATCH, F.lit(batch)).hint("rebalance", folder), root, BATCH, folder)
 
 
 def _other_batches(staged: DataFrame, root: str, directory: str, folder: str) -> DataFrame:

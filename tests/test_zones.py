@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -152,3 +153,11 @@ def test_ingest_types_only_what_it_lands(spark, tables):
     job = IngestJob(contract, Zones(f"{run_dir(spark, 'narrow')}/zones"), "quotesrc:stock")
     routed = job.route(quote_messages(spark, tables("sf0.001")))
     assert set(contract.names) & set(routed.columns) == {"papel", "process_date"}
+
+
+def test_a_batch_is_one_directory_below_the_raw_zone(spark):
+    root = f"{run_dir(spark, 'one-directory')}/raw"
+    rows = spark.createDataFrame([("A", 1), ("B", 2)], "papel string, version int")
+    raw.append_raw(rows, root, "b1")
+    assert [d.name for d in Path(root).iterdir() if d.is_dir()] == ["batch=b1"]
+    assert sorted(d.name for d in Path(root, "batch=b1").iterdir()) == ["papel_dir=A", "papel_dir=B"]
