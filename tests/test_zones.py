@@ -161,3 +161,15 @@ def test_a_batch_is_one_directory_below_the_raw_zone(spark):
     raw.append_raw(rows, root, "b1")
     assert [d.name for d in Path(root).iterdir() if d.is_dir()] == ["batch=b1"]
     assert sorted(d.name for d in Path(root, "batch=b1").iterdir()) == ["papel_dir=A", "papel_dir=B"]
+
+
+def test_a_landed_topic_has_files_for_every_core(spark):
+    folder = f"{run_dir(spark, 'even-topic')}/topic"
+    landed = spark.range(300).selectExpr(
+        "'stock' AS topic", "0 AS msg_partition", "id AS msg_offset", "current_timestamp() AS msg_time",
+        "CAST(NULL AS string) AS msg_key", "'{}' AS value", "concat('file-', id) AS landing_file",
+    )
+    topic.land_topic(landed, folder)
+    stored = spark.read.parquet(folder)
+    assert stored.count() == 300
+    assert len(stored.inputFiles()) > spark.sparkContext.defaultParallelism
