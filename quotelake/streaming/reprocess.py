@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.contract import Contract
 from quotelake.operators import validate
+from quotelake.operators.payload import typed_rows
 from quotelake.session import run_dir
 from quotelake.sources import raw
 from quotelake.streaming.ingest import DEAD_LETTER_COLUMNS, POSITION_COLUMNS, IngestJob
@@ -33,13 +34,14 @@ def reprocess(spark: SparkSession, job: IngestJob, contract: Contract) -> Ingest
         return wider
     folder = f"{run_dir(spark, 'reprocess')}/judged"
     keep = [*POSITION_COLUMNS, "value", raw.BATCH]
-    validate.routed(letters.select(*keep), contract, keep=keep).write.parquet(folder)
+    validate.routed(letters.select(*keep), contract, keep, [job.key, job.version]).write.parquet(folder)
     judged = spark.read.parquet(folder)
     accepted = judged.filter("accepted")
     if accepted.isEmpty():
         return wider
     rules = hashlib.sha1(contract.schema.json().encode()).hexdigest()[:8]
-    landed = accepted.withColumn(raw.BATCH, F.concat(F.lit(f"{RECOVERED}{rules}-"), raw.BATCH))
+    typed = typed_rows(accepted, contract, [job.key, job.version, raw.BATCH])
+    landed = typed.withColumn(raw.BATCH, F.concat(F.lit(f"{RECOVERED}{rules}-"), raw.BATCH))
     raw.append_raw(landed.select(*contract.names, raw.BATCH), wider.zones.raw, None, wider.partition_by)
     wider.update_state(accepted, f"{RECOVERED}{rules}")
     # an overwrite can't leave a directory empty: a row without a reason stands for its batch
