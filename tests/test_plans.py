@@ -38,6 +38,7 @@ def test_each_message_is_parsed_once(spark, tables):
 
 def test_page_records_need_one_shuffle_and_one_parse(spark, tables):
     plan = plan_text(pages.extract_records(spark, tables("sf0.001")))
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
-    assert plan.count("MapInPandas") == 1
+    assert plan.count("MapInArrow") == 1 and "MapInPandas" not in plan
+    # besides the one that spreads the pages before the parse
+    assert [part.count("Exchange hashpartitioning") for part in plan.split("MapInArrow")] == [1, 1]
     assert "ArrowEvalPython" not in plan
