@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql.types import DecimalType, LongType, TimestampType
 
+from quotelake.contract import contract_from_json
 from quotelake.operators import validate
 from quotelake.plans import quotes
 from quotelake.plans.common import stock_contract
@@ -138,10 +139,21 @@ def test_parse_payload_keeps_keys_and_values(spark, tables, scale):
     assert count == quotes.parse_payload(spark, folder).count()
 
 
-def test_routing_types_the_named_columns_alone(spark, tables):
-    messages, contract = read_table(spark, tables("odd"), "quote_messages"), stock_contract(spark, tables("odd"))
-    place = ["msg_partition", "msg_offset"]
-    some = validate.routed(messages, contract, keep=place, typed=["papel", "nro_acoes"])
-    assert set(some.columns) == {*place, "accepted", "reason", "columns", "papel", "nro_acoes"}
-    every = validate.routed(messages, contract, keep=place).select(*some.columns)
+def test_routing_types_the_named_columns_alone(spark):
+    fields = [("papel", "string", False), ("cotacao", "decimal(10,2)", False), ("nro_acoes", "long", True), ("setor", "string", True)]
+    schema = {"type": "struct", "fields": [{"name": n, "type": t, "nullable": o, "metadata": {}} for n, t, o in fields]}
+    contract = contract_from_json("made", "up", json.dumps(schema))
+    # messages made up for the test
+    values = [
+        '{"papel":"A","cotacao":1.005,"nro_acoes":"7","setor":"S"}', '{"papel":"A","cotacao":"x","nro_acoes":7}',
+        '{"papel":null,"nro_acoes":7}', '{"papel":"A","cotacao":1,"z":1,"b":2}', '{"papel":"A"', None,
+    ]
+    messages = spark.createDataFrame([(v,) for v in values], "value string")
+    some = validate.routed(messages, contract, typed=["papel", "nro_acoes"])
+    assert set(some.columns) == {"value", "accepted", "reason", "columns", "papel", "nro_acoes"}
+    every = validate.routed(messages, contract).select(*some.columns)
     assert Counter(map(str, some.collect())) == Counter(map(str, every.collect()))
+    assert [(r.reason, r.columns) for r in some.collect()] == [
+        (None, []), ("cast_failed", ["cotacao"]), ("required_null", ["cotacao", "papel"]),
+        ("unexpected_column", ["b", "z"]), ("malformed", []), ("malformed", []),
+    ]

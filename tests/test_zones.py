@@ -151,7 +151,7 @@ def test_a_backlog_is_ingested_in_one_trigger(spark, tables):
 def test_ingest_types_only_what_it_lands(spark, tables):
     contract = stock_contract(spark, tables("sf0.001"))
     job = IngestJob(contract, Zones(f"{run_dir(spark, 'narrow')}/zones"), "quotesrc:stock")
-    routed = job.route(quote_messages(spark, tables("sf0.001")))
+    routed = job.route(spark.createDataFrame([("{}",)], "value string"))
     assert set(contract.names) & set(routed.columns) == {"papel", "process_date"}
 
 
